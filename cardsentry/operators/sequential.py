@@ -30,12 +30,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.config import KM_PER_STATUTE_MILE, NAUTICAL_MILES_PER_DEGREE, STATUTE_MILES_PER_NAUTICAL_MILE, RuleParams
+from cardsentry.functions.geo import great_circle_km
 from cardsentry.operators.enrich import with_movement
+from cardsentry.operators.ordering import checked_broadcast
 from cardsentry.operators.rules import low_score, over_ucl, too_fast, unusable, verdict
 from cardsentry.tasks import ship_with_tasks
 
@@ -128,6 +130,7 @@ def _chain_fold(max_speed):
         first = pdf.iloc[0]
         state = tuple(float(first[f"p_{s}"]) if pd.notna(first[f"p_{s}"]) else math.nan for s in _STATE)
         rows = []
+        last_chunk = pdf["fold_chunk"].iloc[-1]
         for r in pdf.itertuples(index=False):
             incoming = state
             dirty = False
@@ -138,9 +141,9 @@ def _chain_fold(max_speed):
                     out = tuple(_f(getattr(r, f"ovo_{s}")) for s in _STATE)
             else:
                 out = incoming
-            rows.append((r.card_id, r.fold_chunk, dirty, *incoming, *out))
+            rows.append((r.card_id, r.fold_chunk, dirty, r.fold_chunk != last_chunk, *incoming, *out))
             state = out
-        return pd.DataFrame(rows, columns=["card_id", "fold_chunk", "dirty", *[f"in_{s}" for s in _STATE],
+        return pd.DataFrame(rows, columns=["card_id", "fold_chunk", "dirty", "has_next", *[f"in_{s}" for s in _STATE],
                                            *[f"assumed_{s}" for s in _STATE]])
 
     return run
@@ -172,6 +175,14 @@ def _refold(max_speed, schema):
     return run
 
 
+def _fires_col(state: str, row: str, max_speed: float):
+    """Column form of :func:`_fires` over ``<state>dt/lat/lon`` and ``<row>dt/lat/lon`` columns."""
+    hours = F.abs(F.col(f"{row}dt") - F.col(f"{state}dt")) / F.lit(3600.0)
+    km = great_circle_km(F.col(f"{state}lat"), F.col(f"{state}lon"), F.col(f"{row}lat"), F.col(f"{row}lon"))
+    speed = F.when(hours.isNull() | (hours == 0), F.lit(-1.0)).otherwise(km / hours)
+    return F.coalesce(speed > F.lit(max_speed), F.lit(False))
+
+
 def _f(v) -> float:
     return math.nan if v is None or (isinstance(v, float) and math.isnan(v)) or pd.isna(v) else float(v)
 
@@ -238,7 +249,7 @@ def fold_verdict_states(
 
     chain_schema = T.StructType(
         [T.StructField("card_id", T.StringType()), T.StructField("fold_chunk", T.IntegerType()),
-         T.StructField("dirty", T.BooleanType())]
+         T.StructField("dirty", T.BooleanType()), T.StructField("has_next", T.BooleanType())]
         + _state_struct("in_") + _state_struct("assumed_")
     )
     ov_fields = [T.StructField("card_id", T.StringType()), T.StructField("fold_chunk", T.IntegerType())] + \
@@ -250,21 +261,44 @@ def fold_verdict_states(
         + [x for s in _STATE for x in (T.StructField(f"_st_{s}", T.DoubleType()), T.StructField(f"out_{s}", T.DoubleType()))]
     )
     spec_cols = spec.columns
+    in_cols = [f"in_{s}" for s in _STATE]
+
+    # Most cards sit in one chunk: their chunk starts from the profile state, so
+    # plain column expressions settle them.  Only cards cut across chunks (at
+    # most one per chunk boundary) need the ordered walk over their chunks.
+    counted = summaries.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("card_id")))
+    single = counted.where(F.col("_n") == 1)
+    single_chain = single.select(
+        "card_id", "fold_chunk",
+        (F.col("has_cand") & _fires_col("p_", "fc_", max_speed)).alias("dirty"),
+        F.lit(False).alias("has_next"),
+        *[F.col(f"p_{s}").alias(f"in_{s}") for s in _STATE],
+        *[F.when(F.col("has_cand"), F.col(f"so_{s}")).otherwise(F.col(f"p_{s}")).alias(f"assumed_{s}")
+          for s in _STATE],
+    )
+    multi = counted.where(F.col("_n") > 1).drop("_n")
 
-    for _ in range(max_rounds):
-        inputs = summaries.join(overrides.withColumn("has_ov", F.lit(True)), ["card_id", "fold_chunk"], "left")
+    def chain_for(ov: DataFrame) -> DataFrame:
+        inputs = multi.join(ov.withColumn("has_ov", F.lit(True)), ["card_id", "fold_chunk"], "left")
         inputs = inputs.withColumn("has_ov", F.coalesce("has_ov", F.lit(False)))
-        chain = inputs.groupBy("card_id").applyInPandas(_chain_fold(max_speed), chain_schema).checkpoint(eager=True)
+        walked = inputs.groupBy("card_id").applyInPandas(_chain_fold(max_speed), chain_schema)
+        return single_chain.unionByName(walked).checkpoint(eager=True)
+
+    chain = chain_for(overrides)
+    redone = None
+    for _ in range(max_rounds):
         dirty = chain.where("dirty")
-        redo_in = spec.join(dirty.select("card_id", "fold_chunk", *[f"in_{s}" for s in _STATE]), ["card_id", "fold_chunk"])
-        redone = redo_in.groupBy("card_id", "fold_chunk").applyInArrow(_refold(max_speed, refold_schema), refold_schema)
-        redone = redone.checkpoint(eager=True)
+        if dirty.isEmpty():
+            redone = None
+            break
+        redo_in = spec.join(dirty.select("card_id", "fold_chunk", *in_cols), ["card_id", "fold_chunk"])
+        redone = redo_in.groupBy("card_id", "fold_chunk").applyInArrow(
+            _refold(max_speed, refold_schema), refold_schema).checkpoint(eager=True)
         outs = redone.groupBy("card_id", "fold_chunk").agg(*[F.first(f"out_{s}").alias(f"true_{s}") for s in _STATE])
-        check = outs.join(dirty, ["card_id", "fold_chunk"])
-        differs = ~F.lit(True)
+        differs = F.lit(False)
         for s in _STATE:
             differs = differs | ~F.col(f"true_{s}").eqNullSafe(F.col(f"assumed_{s}"))
-        wrong = check.where(differs).select(
+        wrong = outs.join(dirty, ["card_id", "fold_chunk"]).where(differs & F.col("has_next")).select(
             "card_id", "fold_chunk", *[F.col(f"in_{s}").alias(f"ovi_{s}") for s in _STATE],
             *[F.col(f"true_{s}").alias(f"ovo_{s}") for s in _STATE],
         )
@@ -272,16 +306,27 @@ def fold_verdict_states(
             break
         kept = overrides.join(wrong.select("card_id", "fold_chunk"), ["card_id", "fold_chunk"], "left_anti")
         overrides = kept.unionByName(wrong).checkpoint(eager=True)
+        chain = chain_for(overrides)
     else:
         raise RuntimeError("sequential fold did not settle")
 
-    clean = spec.join(chain.select("card_id", "fold_chunk", "dirty", *[f"in_{s}" for s in _STATE]),
-                      ["card_id", "fold_chunk"]).where(~F.col("dirty"))
+    # Rows after a chunk's first candidate already carry their state; only the
+    # few lead rows per chunk need the chunk's incoming state from the chain.
+    lead = spec.where("_lead").join(chain.select("card_id", "fold_chunk", "dirty", *in_cols),
+                                    ["card_id", "fold_chunk"]).where(~F.col("dirty"))
     for s in _STATE:
-        clean = clean.withColumn(f"_st_{s}", F.when(F.col("_lead"), F.col(f"in_{s}")).otherwise(F.col(f"_st_{s}")))
-    clean = clean.select(*spec_cols)
-    fixed = redone.select(*spec_cols)
-    return clean.unionByName(fixed).drop("fold_chunk", "_seq", "_lead", "_first", "_gen", "_o1", "_o2")
+        lead = lead.withColumn(f"_st_{s}", F.col(f"in_{s}"))
+    rest = spec.where(~F.col("_lead"))
+    parts = [lead.select(*spec_cols)]
+    if redone is not None:
+        dirty_keys = checked_broadcast(chain.where("dirty").select("card_id", "fold_chunk"))
+        rest = rest.join(dirty_keys, ["card_id", "fold_chunk"], "left_anti")
+        parts.append(redone.select(*spec_cols))
+    parts.append(rest.select(*spec_cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.drop("fold_chunk", "_seq", "_lead", "_first", "_gen", "_o1", "_o2")
 
 
 def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: RuleParams = RuleParams(),
