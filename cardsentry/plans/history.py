@@ -67,3 +67,24 @@ def card_member_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_members"), F.sort_array(F.collect_list("member_id")).alias("member_ids")
     )
     return g.where(F.col("n_members") > 1)
+
+
+def fraud_label_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
+    """Fraud probability for held-out history rows from a model trained on the others.
+
+    Rows whose row_id is a multiple of ``holdout_mod`` are held out; the model
+    and its metadata are stored below the session's checkpoint root.
+    """
+    from cardsentry.operators import model as ML
+    from cardsentry.plans.inputs import coordinates
+    from cardsentry.session import new_work_dir
+
+    session(spark)
+    rows = ML.labelled_rows(history(spark, data_dir))
+    feats = ML.point_in_time_features(rows, S.member_scores(spark, data_dir), coordinates(spark, data_dir))
+    feats = feats.checkpoint(eager=True)
+    held = (F.col("row_id") % holdout_mod) == 0
+    training = feats.where(~held)
+    model = ML.train(training)
+    ML.save_model(model, new_work_dir(spark, "fraud-model"), training)
+    return ML.predict(model, feats.where(held))
