@@ -77,8 +77,12 @@ def type_history(numbered: DataFrame) -> DataFrame:
 
 
 def load_history(lines: DataFrame) -> DataFrame:
-    """Accepted history lines as numbered, typed ledger rows."""
-    return type_history(number_history(parse_history(lines)))
+    """Accepted history lines as numbered, typed ledger rows.
+
+    Numbering reads the accepted lines twice (block sizes, then positions), so
+    they are checkpointed once instead of splitting every line twice.
+    """
+    return type_history(number_history(parse_history(lines).checkpoint(eager=True)))
 
 
 def label_stats(history: DataFrame) -> DataFrame:

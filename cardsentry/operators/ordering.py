@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per numbering block; a block is the largest group any one task sorts.
-DEFAULT_BLOCK_SIZE = 1 << 20
+DEFAULT_BLOCK_SIZE = 1 << 17
 # Reference tables are broadcast only below this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
 

@@ -29,7 +29,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -215,6 +215,11 @@ def fold_verdict_states(
     max_speed = params.max_speed_kmh
     o1, o2 = order
     fold_in = rows.withColumn("_o1", F.col(o1).cast("long")).withColumn("_o2", F.col(o2).cast("long"))
+    # Range partitioning samples its input before shuffling it, which would
+    # evaluate the parse and joins upstream twice.  The input is deterministic,
+    # so it is persisted for the two passes (a lost block is recomputed
+    # identically) and released once the speculative pass is checkpointed.
+    fold_in = fold_in.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = fold_in.repartitionByRange(n_chunks, "card_id", "_o1", "_o2").sortWithinPartitions(
         "card_id", "_o1", "_o2"
     )
@@ -232,6 +237,7 @@ def fold_verdict_states(
     # Chunk ids come from the range partitioning, so the speculative pass is
     # checkpointed to the shared folder: a lost executor cannot re-cut chunks.
     spec = ranged.mapInArrow(_speculative_fold(max_speed), spec_schema).checkpoint(eager=True)
+    fold_in.unpersist()
 
     summaries = spec.groupBy("card_id", "fold_chunk").agg(
         F.max("_cand").alias("has_cand"),

@@ -72,7 +72,8 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     exactly, against a broadcast of the candidate list, whose size is bounded
     by partitions / share.
     """
-    keyed = rows.where(F.col(key).isNotNull()).select(key)
+    # The key column alone is materialised once; both passes below read it.
+    keyed = rows.where(F.col(key).isNotNull()).select(key).checkpoint(eager=True)
     candidates = keyed.mapInArrow(_local_heavy(key, share), T.StructType([T.StructField(key, T.StringType())]))
     candidates = candidates.distinct()
     n = keyed.count()

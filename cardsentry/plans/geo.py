@@ -106,3 +106,50 @@ def history_hops(spark: SparkSession, data_dir: str) -> DataFrame:
         GF.great_circle_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")).alias("distance_km"),
         GF.elapsed_hours(F.col("transaction_dt"), F.col("prev_transaction_dt")).alias("hours"),
     )
+
+
+# DuckDB SQL stating the gazetteer results, over the raw table registered as a view.
+GAZETTEER_LINES_TYPED_SQL = """
+SELECT line_no,
+       CAST(trunc(TRY_CAST(zip AS DOUBLE)) AS INTEGER) AS postcode,
+       CASE WHEN lower(trim(lat)) IN ('', 'nan') OR isnan(TRY_CAST(lat AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(lat AS DOUBLE) END AS lat,
+       CASE WHEN lower(trim(lon)) IN ('', 'nan') OR isnan(TRY_CAST(lon AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(lon AS DOUBLE) END AS lon
+FROM gazetteer_rows
+"""
+
+GAZETTEER_FIRST_LINE_SQL = f"""
+WITH typed AS ({GAZETTEER_LINES_TYPED_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY line_no) AS rn FROM typed
+           WHERE postcode IS NOT NULL)
+SELECT postcode, line_no, lat, lon FROM ranked WHERE rn = 1
+"""
+
+GAZETTEER_USABLE_COORDINATES_SQL = f"""
+WITH first AS ({GAZETTEER_FIRST_LINE_SQL}),
+checked AS (SELECT postcode, lat, lon,
+                   coalesce(lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90
+                            AND lon BETWEEN -180 AND 180, false) AS valid FROM first)
+SELECT postcode, valid, CASE WHEN valid THEN lat END AS lat, CASE WHEN valid THEN lon END AS lon FROM checked
+"""
+
+GAZETTEER_TABLE_SQL = f"""
+WITH first AS ({GAZETTEER_FIRST_LINE_SQL})
+SELECT postcode, lat, lon,
+       coalesce(lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180,
+                false) AS valid
+FROM first
+"""
+
+GAZETTEER_ISSUES_SQL = f"""
+WITH typed AS ({GAZETTEER_LINES_TYPED_SQL}),
+firsts AS (SELECT postcode, min(line_no) AS first_line FROM typed WHERE postcode IS NOT NULL GROUP BY postcode),
+tagged AS (
+  SELECT t.line_no, t.postcode,
+         CASE WHEN f.first_line IS NOT NULL AND t.line_no > f.first_line THEN 'repeat'
+              WHEN t.lat IS NULL OR t.lat NOT BETWEEN -90 AND 90 THEN 'bad_lat'
+              WHEN t.lon IS NULL OR t.lon NOT BETWEEN -180 AND 180 THEN 'bad_lon' END AS issue
+  FROM typed t LEFT JOIN firsts f ON t.postcode = f.postcode)
+SELECT line_no, postcode, issue FROM tagged WHERE issue IS NOT NULL
+"""

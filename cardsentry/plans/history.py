@@ -88,3 +88,10 @@ def fraud_label_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5)
     model = ML.train(training)
     ML.save_model(model, new_work_dir(spark, "fraud-model"), training)
     return ML.predict(model, feats.where(held))
+
+
+# DuckDB SQL stating the header filter, over the raw table registered as a view.
+HISTORY_WITHOUT_HEADERS_SQL = """
+SELECT file_name, line_no, line FROM history_lines
+WHERE split_part(regexp_replace(line, '\\s+$', ''), ',', 1) <> 'card_id'
+"""

@@ -147,3 +147,20 @@ def member_score_ingest(spark: SparkSession, data_dir: str, num_ranges: int = 8)
 
     session(spark)
     return read_in_ranges(S.member_scores(spark, data_dir), "member_id", num_ranges)
+
+
+# DuckDB SQL stating the key normalisation and the score extract, over the raw tables as views.
+PROFILE_CARD_KEYS_SQL = """
+SELECT DISTINCT card_id AS raw_card_id,
+       CASE WHEN ends_with(card_id, '.0') THEN left(card_id, length(card_id) - 2) ELSE card_id END AS card_id
+FROM lookup_rows WHERE card_id IS NOT NULL
+"""
+
+MEMBER_SCORES_SQL = "SELECT member_id, score, updated_at FROM member_scores"
+
+PROFILE_VERSION_ORDER_SQL = """
+SELECT load_file, line_no,
+       CASE WHEN ends_with(card_id, '.0') THEN left(card_id, length(card_id) - 2) ELSE card_id END AS card_id,
+       row_number() OVER (ORDER BY loaded_at, line_no) AS version
+FROM lookup_rows
+"""

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cardsentry.config import ERROR, FRAUD, GENUINE
 from cardsentry.plans.inputs import sequential, session, typed
 
-_IS_FRAUD = F.col("status") == FRAUD
+
+
+def _is_fraud():
+    return F.col("status") == FRAUD
 
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +19,7 @@ def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     session(spark)
     s = sequential(spark, data_dir).withColumn("day", F.to_date("transaction_dt"))
     g = s.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_total"), F.count_if(_IS_FRAUD).alias("n_fraud"),
+        F.count(F.lit(1)).alias("n_total"), F.count_if(_is_fraud()).alias("n_fraud"),
         F.count_if(F.col("status") == GENUINE).alias("n_genuine"),
         F.count_if(F.col("status") == ERROR).alias("n_error"),
     )
@@ -30,7 +33,7 @@ def card_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = sequential(spark, data_dir).where(F.col("card_id").isNotNull())
     last = F.max(F.when(F.col("transaction_dt").isNotNull(), F.struct("transaction_dt", "txn_id", "status")))
     g = s.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("n_txn"), F.count_if(_IS_FRAUD).alias("n_fraud"),
+        F.count(F.lit(1)).alias("n_txn"), F.count_if(_is_fraud()).alias("n_fraud"),
         F.count_if(F.col("status") == ERROR).alias("n_error"),
         F.coalesce(F.sum(F.when(F.col("status") == GENUINE, F.col("amount"))), F.lit(0)).cast("long")
         .alias("genuine_amount"),
@@ -43,7 +46,7 @@ def card_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rate_by(s: DataFrame, key: str, cards_name: str = "n_cards") -> DataFrame:
     g = s.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_txn"), F.count_distinct("card_id").alias(cards_name),
-        F.count_if(_IS_FRAUD).alias("n_fraud"),
+        F.count_if(_is_fraud()).alias("n_fraud"),
     )
     return g.withColumn("fraud_rate", F.col("n_fraud") / F.col("n_txn"))
 
@@ -73,7 +76,7 @@ def top_fraud_cards(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     """The ``k`` cards with the most FRAUD verdicts (ties broken by card id)."""
     session(spark)
     s = sequential(spark, data_dir).where(F.col("card_id").isNotNull())
-    g = s.groupBy("card_id").agg(F.count_if(_IS_FRAUD).alias("n_fraud"), F.count(F.lit(1)).alias("n_txn")) \
+    g = s.groupBy("card_id").agg(F.count_if(_is_fraud()).alias("n_fraud"), F.count(F.lit(1)).alias("n_txn")) \
         .where(F.col("n_fraud") > 0)
     # A global top-k: Spark plans it as a per-partition top-k followed by a merge of k rows each.
     top = g.orderBy(F.desc("n_fraud"), F.asc("card_id")).limit(k)

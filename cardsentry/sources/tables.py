@@ -34,14 +34,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has.
+
+    Parsing payloads and CSV lines is per-row work done before any shuffle, so
+    its parallelism is the number of scan splits.  Large inputs have plenty;
+    a few large row groups would leave most cores idle, so those rows are
+    dealt round-robin to as many partitions as there are cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def card_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transaction topic: one row per record with its Kafka coordinates."""
-    return read_table(spark, data_dir, CARD_MESSAGES).select(*CARD_MESSAGE_COLUMNS)
+    return spread_scan(read_table(spark, data_dir, CARD_MESSAGES).select(*CARD_MESSAGE_COLUMNS))
 
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of the history CSV exports, identified by file and line number."""
-    return read_table(spark, data_dir, HISTORY_LINES).select(*HISTORY_LINE_COLUMNS)
+    return spread_scan(read_table(spark, data_dir, HISTORY_LINES).select(*HISTORY_LINE_COLUMNS))
 
 
 def lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
