@@ -20,7 +20,7 @@ from cardsentry.operators.ledger import scored_ledger_rows
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.operators.profiles import latest_profiles, parse_profiles
 from cardsentry.operators.scoring import enrich_transactions, gazetteer_coordinates, score_sequential, score_snapshot
-from cardsentry.sinks.tables import path_exists, read_table, replace_table, write_batch_partition
+from cardsentry.sinks.tables import mark_done, path_exists, read_table, replace_table, write_batch_partition
 from cardsentry.streaming.scoring import STATE_SCHEMA
 
 VERDICT_COLUMNS = ["txn_id", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt", "status"]
@@ -77,6 +77,7 @@ def run_backfill(
     layout: BackfillLayout,
     slice_seconds: int = 86_400,
     params: RuleParams = RuleParams(),
+    rows_per_chunk: int = 1_000_000,
 ) -> DataFrame:
     """Score every record slice by slice (resuming finished work) and return all verdicts."""
     spark = messages.sparkSession
@@ -91,16 +92,19 @@ def run_backfill(
         replace_table(latest_profiles(parse_profiles(lookup_rows)).drop("version"), layout.loaded_profiles)
     coords = gazetteer_coordinates(gazetteer_rows)
     inputs = spark.read.parquet(layout.inputs)
-    # One small number per slice comes back to drive the loop.
-    slice_ids = [r[0] for r in inputs.select("slice_id").distinct().orderBy("slice_id").collect()]
-    for slice_id in slice_ids:
+    # One small row per slice (its id and size) comes back to drive the loop.
+    sizes = {r[0]: r[1] for r in inputs.groupBy("slice_id").count().collect()}
+    max_chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for slice_id in sorted(sizes):
         if path_exists(spark, layout.done(slice_id)):
             continue
         state = _state_before(spark, layout, slice_id)
         rows = inputs.where(F.col("slice_id") == slice_id).drop("slice_id")
         enriched = enrich_transactions(rows, state, coords)
+        # A slice within the per-task bound is folded card by card directly.
+        small = sizes[slice_id] <= rows_per_chunk
         scored = score_snapshot(enriched, params) if slice_id == _NO_TIME_SLICE else \
-            score_sequential(enriched, params)
+            score_sequential(enriched, params, num_chunks=max_chunks, bounded_input=small)
         target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, slice_id)
         verdicts = spark.read.parquet(target)
         write_batch_partition(scored_ledger_rows(verdicts), layout.ledger, slice_id)
@@ -111,5 +115,5 @@ def run_backfill(
         advanced = last.join(state.select("card_id", "score", "ucl", "malformed"), "card_id").select(
             "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed")
         write_batch_partition(advanced, layout.state, slice_id)
-        spark.createDataFrame([(slice_id,)], "slice_id long").write.mode("overwrite").parquet(layout.done(slice_id))
+        mark_done(spark, layout.done(slice_id))
     return spark.read.parquet(layout.verdicts).select(*VERDICT_COLUMNS)

@@ -40,12 +40,13 @@ def score_snapshot(enriched: DataFrame, params: RuleParams = RuleParams()) -> Da
 
 
 def score_sequential(enriched: DataFrame, params: RuleParams = RuleParams(),
-                     num_chunks: int | None = None) -> DataFrame:
+                     num_chunks: int | None = None, bounded_input: bool = False) -> DataFrame:
     """Score each card's rows in (transaction_dt, txn_id) order, null times last, with feedback."""
     keyed = enriched.withColumn(
         "_order_time", F.coalesce(F.unix_seconds("transaction_dt"), F.lit(_LAST).cast("long"))
     )
-    return score_with_feedback(keyed, ("_order_time", "txn_id"), params, num_chunks).drop("_order_time")
+    return score_with_feedback(keyed, ("_order_time", "txn_id"), params, num_chunks,
+                               bounded_input).drop("_order_time")
 
 
 def score_arrival_order(enriched: DataFrame, params: RuleParams = RuleParams(),

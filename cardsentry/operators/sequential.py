@@ -122,6 +122,33 @@ def _speculative_fold(max_speed):
     return run
 
 
+def _direct_fold(max_speed):
+    """Per partition holding whole cards: fold each card from its profile state."""
+
+    def run(batches):
+        card = None
+        state = None
+        for rb in batches:
+            n = rb.num_rows
+            cards = rb.column("card_id").to_pylist()
+            cand = _np(rb.column("_cand"), bool)
+            dt, lat, lon, pc = (_np(rb.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
+            start = [_np(rb.column(f"p_{s}")) for s in _STATE]
+            st = np.full((4, n), np.nan)
+            for i in range(n):
+                if cards[i] != card:
+                    card = cards[i]
+                    state = tuple(start[k][i] for k in range(4))
+                st[:, i] = state
+                if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
+                    state = (pc[i], dt[i], lat[i], lon[i])
+            extra = [pa.array(st[k], mask=np.isnan(st[k])) for k in range(4)]
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + extra,
+                                             names=list(rb.schema.names) + [f"_st_{s}" for s in _STATE])
+
+    return run
+
+
 def _chain_fold(max_speed):
     """Per card: walk its chunk summaries in order to find each chunk's incoming state."""
 
@@ -201,6 +228,7 @@ def fold_verdict_states(
     num_chunks: int | None = None,
     params: RuleParams = RuleParams(),
     max_rounds: int = 50,
+    bounded_input: bool = False,
 ) -> DataFrame:
     """Attach to every row the state it is scored against under sequential feedback.
 
@@ -209,12 +237,21 @@ def fold_verdict_states(
     the card's starting state ``p_pc``, ``p_dt``, ``p_lat``, ``p_lon``.  ``order``
     names two non-null long columns giving the scoring order within a card.
     The result adds ``_st_pc``, ``_st_dt``, ``_st_lat`` and ``_st_lon``.
+
+    ``bounded_input`` declares that the whole input is small enough for one
+    task (a backfill slice, say); whole cards are then folded directly.
     """
     spark = rows.sparkSession
     n_chunks = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     max_speed = params.max_speed_kmh
     o1, o2 = order
     fold_in = rows.withColumn("_o1", F.col(o1).cast("long")).withColumn("_o2", F.col(o2).cast("long"))
+    if bounded_input:
+        # The caller guarantees the whole input fits one task, so no card can
+        # exceed that: whole cards per partition, folded from their profile state.
+        whole = fold_in.repartition(n_chunks, "card_id").sortWithinPartitions("card_id", "_o1", "_o2")
+        schema = T.StructType(whole.schema.fields + _state_struct("_st_"))
+        return whole.mapInArrow(_direct_fold(max_speed), schema).drop("_o1", "_o2")
     # Range partitioning samples its input before shuffling it, which would
     # evaluate the parse and joins upstream twice.  The input is deterministic,
     # so it is persisted for the two passes (a lost block is recomputed
@@ -336,7 +373,7 @@ def fold_verdict_states(
 
 
 def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: RuleParams = RuleParams(),
-                        num_chunks: int | None = None) -> DataFrame:
+                        num_chunks: int | None = None, bounded_input: bool = False) -> DataFrame:
     """Sequential verdicts for profiled transactions with coordinates attached.
 
     ``enriched`` carries the lookup_profile columns (profile state in
@@ -367,7 +404,7 @@ def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: Rul
     fold_rows = fold_rows.select(
         *[F.unix_micros(c).alias(c) if c in time_cols else F.col(c) for c in fold_rows.columns]
     )
-    folded = fold_verdict_states(fold_rows, order, num_chunks, params)
+    folded = fold_verdict_states(fold_rows, order, num_chunks, params, bounded_input=bounded_input)
     folded = folded.select(
         *[F.timestamp_micros(c).alias(c) if c in time_cols else F.col(c) for c in folded.columns]
     )

@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (idempotent)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def write_batch_partition(df: DataFrame, root: str, batch_id: int) -> str:
     """Write ``df`` as partition ``batch_id`` of ``root``, replacing that partition only.
 
