@@ -88,3 +88,14 @@ def test_stream_dedup_keeps_first_copies(spark, tiny_dir, replay, scratch):
     got = spark.read.parquet(scratch + "/d").where(F.col("value").isNotNull()).select("msg_id")
     want = M.collapse_retries(S.card_messages(spark, tiny_dir)).select("msg_id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_rows_are_reported_not_dropped(spark, tiny_dir, replay, scratch):
+    from cardsentry.streaming import late as L
+
+    L.start_late_rows(replayed_message_stream(spark, replay), scratch + "/late", scratch + "/lc", "1 hour") \
+        .awaitTermination()
+    late = spark.read.parquet(scratch + "/late/late")
+    assert late.where(F.col("transaction_dt") >= F.col("watermark")).count() == 0
+    progress = spark.read.parquet(scratch + "/late/progress").orderBy("batch_id").collect()
+    assert len(progress) >= 4

@@ -39,3 +39,21 @@ def test_history_load_round_trip(spark, tiny_dir, scratch):
     L.load_history(lines, scratch + "/ledger", scratch + "/aside")
     assert read_table(spark, scratch + "/ledger").exceptAll(H.load_history(lines)).count() == 0
     assert read_table(spark, scratch + "/aside").count() == H.quarantine_history(lines).count()
+
+
+def test_appended_profile_versions_become_current(spark, tiny_dir, scratch):
+    import datetime as dt
+
+    root = scratch + "/appended"
+    rows = S.lookup_rows(spark, tiny_dir)
+    L.load_profile_files(spark, rows, root)
+    card = L.current_profiles(spark, root).first().card_id
+    moved = spark.createDataFrame(
+        [(card, 650.0, 1234.0, 10001, dt.datetime(2024, 1, 30), False)],
+        "card_id string, score double, ucl double, last_postcode int, last_transaction_dt timestamp, "
+        "malformed boolean")
+    L.append_profile_versions(spark, root, moved, "stream-advance-1")
+    L.append_profile_versions(spark, root, moved, "stream-advance-1")
+    cur = {r.card_id: r for r in L.current_profiles(spark, root).collect()}
+    assert cur[card].last_transaction_dt == dt.datetime(2024, 1, 30) and cur[card].score == 650.0
+    assert read_table(spark, root).where(F.col("load_file") == "stream-advance-1").count() == 1
