@@ -38,7 +38,9 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos_arc))
     km = F.degrees(F.acos(clamped)) * F.lit(KM_PER_DEGREE)
     present = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-    return F.when(present, km)
+    # The same point is exactly 0 km away; rounding in acos would leave about 1e-4.
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return F.when(present, F.when(same, F.lit(0.0)).otherwise(km))
 
 
 def elapsed_hours(later: Column, earlier: Column) -> Column:

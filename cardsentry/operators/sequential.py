@@ -62,6 +62,8 @@ def _fires(state, dt, lat, lon, max_speed):
         return False
     if math.isnan(slat) or math.isnan(slon) or math.isnan(lat) or math.isnan(lon):
         return False
+    if slat == lat and slon == lon:
+        return False
     p1, p2 = math.radians(slat), math.radians(lat)
     c = math.sin(p1) * math.sin(p2) + math.cos(p1) * math.cos(p2) * math.cos(math.radians(slon - lon))
     km = math.degrees(math.acos(max(-1.0, min(1.0, c)))) * _KM_PER_DEGREE
