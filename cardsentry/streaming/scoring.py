@@ -86,13 +86,22 @@ class ScoringLayout:
 def publish_loaded_profiles(lookup_rows: DataFrame, layout: ScoringLayout) -> None:
     """Store the current profiles of the profile loads as the stream's starting state."""
     current = latest_profiles(parse_profiles(lookup_rows)).drop("version")
-    replace_table(current, layout.loaded_profiles)
+    replace_table(current.withColumn("through_batch", F.lit(-1).cast("long")), layout.loaded_profiles)
 
 
 def state_before(spark: SparkSession, layout: ScoringLayout, batch_id: int) -> DataFrame:
-    """Current profile per card as batch ``batch_id`` must see it: loads, then earlier batches."""
-    loaded = read_table(spark, layout.loaded_profiles).withColumn("batch_id", F.lit(-1).cast("long"))
-    streamed = read_batches_before(spark, layout.stream_profiles, batch_id, STATE_SCHEMA)
+    """Current profile per card as batch ``batch_id`` must see it: loads, then earlier batches.
+
+    The loaded snapshot already holds every batch up to its ``through_batch``,
+    so only later batches' versions are read.
+    """
+    loaded = read_table(spark, layout.loaded_profiles)
+    # One number: the last batch the snapshot folds in.
+    through = loaded.agg(F.max("through_batch")).first()[0]
+    through = -1 if through is None else int(through)
+    loaded = loaded.withColumn("batch_id", F.lit(-1).cast("long"))
+    streamed = read_batches_before(spark, layout.stream_profiles, batch_id, STATE_SCHEMA).where(
+        F.col("batch_id") > F.lit(through))
     both = loaded.select(*STATE_SCHEMA.names).unionByName(streamed.select(*STATE_SCHEMA.names))
     cols = ["score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
     return both.groupBy("card_id").agg(F.max(F.struct("batch_id", *cols)).alias("_s")).select(
@@ -100,6 +109,16 @@ def state_before(spark: SparkSession, layout: ScoringLayout, batch_id: int) -> D
     )
 
 
+def compact_stream_state(spark: SparkSession, layout: ScoringLayout, through_batch: int) -> None:
+    """Fold the versions of batches up to ``through_batch`` into a new loaded snapshot.
+
+    Run it between micro-batches (or from the batch function) to keep each
+    batch's state read bounded; it publishes a new snapshot and deletes nothing.
+    """
+    state = state_before(spark, layout, through_batch + 1)
+    replace_table(state.withColumn("through_batch", F.lit(through_batch).cast("long")), layout.loaded_profiles)
+
+
 def advanced_state(verdicts: DataFrame, state: DataFrame) -> DataFrame:
     """New profile versions: each card's last GENUINE row in arrival order moves its place and time."""
     last = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(

@@ -99,3 +99,15 @@ def test_late_rows_are_reported_not_dropped(spark, tiny_dir, replay, scratch):
     assert late.where(F.col("transaction_dt") >= F.col("watermark")).count() == 0
     progress = spark.read.parquet(scratch + "/late/progress").orderBy("batch_id").collect()
     assert len(progress) >= 4
+
+
+def test_state_compaction_keeps_current_state(spark, tiny_dir, replay, scratch):
+    layout = SS.ScoringLayout(scratch + "/compact")
+    q = SS.start_stream_scoring(replayed_message_stream(spark, replay), S.lookup_rows(spark, tiny_dir),
+                                S.gazetteer_rows(spark, tiny_dir), layout)
+    q.awaitTermination()
+    last = spark.read.parquet(layout.verdicts).agg(F.max("batch_id")).first()[0]
+    before = SS.state_before(spark, layout, last + 1)
+    SS.compact_stream_state(spark, layout, last - 1)
+    after = SS.state_before(spark, layout, last + 1)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
