@@ -22,7 +22,9 @@ MESSAGE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType(), True) for f in TRANSACTION_FIELDS]
     + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Strict JSON: Spark otherwise accepts single-quoted strings and NaN/Infinity tokens.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
 TYPED_COLUMNS = ["txn_id", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt"]
 

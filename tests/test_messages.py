@@ -27,10 +27,12 @@ def test_parse_variants(spark):
         b'{"card_id": 4000000000000002, "amount": 1.2345E+04, "member_id": null}',
         None,
         b"\xff\xfe\xfd",
+        b"{'card_id': '4000000000000003'}",
+        b'{"Card_id": "4000000000000004", "amount": NaN}',
     ]
     rows = {r.txn_id: r for r in M.with_parsed_fields(messages(spark, values)).collect()}
     assert [rows[i].parsed for i in range(len(values))] == [True, True, False, True, False, False, True, True,
-                                                            False, False]
+                                                            False, False, False, False]
     assert rows[7].card_id == "4000000000000002" and rows[7].member_id is None
     typed = {r.txn_id: r for r in M.typed_transactions(messages(spark, values)).collect()}
     assert typed[7].amount == 12345
