@@ -357,8 +357,11 @@ def fold_verdict_states(
 
     # Rows after a chunk's first candidate already carry their state; only the
     # few lead rows per chunk need the chunk's incoming state from the chain.
-    lead = spec.where("_lead").join(chain.select("card_id", "fold_chunk", "dirty", *in_cols),
-                                    ["card_id", "fold_chunk"]).where(~F.col("dirty"))
+    # Null card ids form one group of unknown cards, so this join is null-safe.
+    c = chain.select(F.col("card_id").alias("_c_card"), F.col("fold_chunk").alias("_c_chunk"), "dirty", *in_cols)
+    leads = spec.where("_lead")
+    lead = leads.join(c, leads["card_id"].eqNullSafe(c["_c_card"]) & (leads["fold_chunk"] == c["_c_chunk"]))
+    lead = lead.where(~F.col("dirty"))
     for s in _STATE:
         lead = lead.withColumn(f"_st_{s}", F.col(f"in_{s}"))
     rest = spec.where(~F.col("_lead"))
@@ -390,11 +393,10 @@ def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: Rul
         .withColumn("is_error", unusable(F.col("amount"), F.col("transaction_dt"), F.col("malformed")))
         .withColumn("_cand", ~F.col("is_error") & ~F.col("over_ucl") & ~F.col("low_score"))
     )
-    # Cards that can never produce a GENUINE verdict keep their profile state throughout.
-    never = ~F.col("matched") | F.col("low_score") | F.coalesce(F.col("malformed"), F.lit(False))
-    fixed = df.where(never)
-    movable = df.where(~never)
-    fold_rows = movable.select(
+    # Every row goes through the fold: rows of cards that can never be genuine
+    # (unknown, low score, malformed) are never candidates and keep the profile
+    # state, and one pass avoids evaluating the parse and joins twice.
+    fold_rows = df.select(
         "*",
         F.unix_seconds("transaction_dt").cast("double").alias("_dt"),
         F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("postcode").cast("double").alias("_pc"),
@@ -418,8 +420,7 @@ def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: Rul
         .drop("_dt", "_lat", "_lon", "_pc", "p_pc", "p_dt", "p_lat", "p_lon", "_st_pc", "_st_dt", "_st_lat",
               "_st_lon")
     )
-    both = fixed.unionByName(folded.select(*fixed.columns))
-    out = with_movement(both).withColumn("too_fast", too_fast(F.col("speed"), params))
+    out = with_movement(folded.select(*df.columns)).withColumn("too_fast", too_fast(F.col("speed"), params))
     return out.withColumn(
         "status", verdict(F.col("is_error"), F.col("over_ucl"), F.col("low_score"), F.col("too_fast"))
     ).drop("_cand")
