@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from cardsentry.config import GENUINE, RuleParams
 from cardsentry.operators.ledger import scored_ledger_rows
 from cardsentry.operators.messages import typed_transactions
-from cardsentry.operators.profiles import latest_profiles, parse_profiles
-from cardsentry.operators.scoring import enrich_transactions, gazetteer_coordinates, score_sequential, score_snapshot
+from cardsentry.operators.scoring import enrich_transactions, score_sequential, score_snapshot
 from cardsentry.sinks.tables import mark_done, path_exists, read_table, replace_table, write_batch_partition
 from cardsentry.streaming.scoring import STATE_SCHEMA
 
@@ -72,14 +71,18 @@ def _state_before(spark: SparkSession, layout: BackfillLayout, slice_id: int) ->
 
 def run_backfill(
     messages: DataFrame,
-    lookup_rows: DataFrame,
-    gazetteer_rows: DataFrame,
+    starting_profiles: DataFrame,
+    coords: DataFrame,
     layout: BackfillLayout,
     slice_seconds: int = 86_400,
     params: RuleParams = RuleParams(),
     rows_per_chunk: int = 1_000_000,
 ) -> DataFrame:
-    """Score every record slice by slice (resuming finished work) and return all verdicts."""
+    """Score every record slice by slice (resuming finished work) and return all verdicts.
+
+    ``starting_profiles`` is the current profile per card before the range;
+    ``coords`` holds usable (postcode, lat, lon).
+    """
     spark = messages.sparkSession
     if not path_exists(spark, f"{layout.inputs}/_SUCCESS"):
         typed = typed_transactions(messages).withColumn(
@@ -89,8 +92,8 @@ def run_backfill(
         )
         typed.write.mode("overwrite").partitionBy("slice_id").parquet(layout.inputs)
     if not path_exists(spark, layout.loaded_profiles):
-        replace_table(latest_profiles(parse_profiles(lookup_rows)).drop("version"), layout.loaded_profiles)
-    coords = gazetteer_coordinates(gazetteer_rows)
+        cols = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
+        replace_table(starting_profiles.select(*cols), layout.loaded_profiles)
     inputs = spark.read.parquet(layout.inputs)
     # One small row per slice (its id and size) comes back to drive the loop.
     sizes = {r[0]: r[1] for r in inputs.groupBy("slice_id").count().collect()}

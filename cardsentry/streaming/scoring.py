@@ -22,7 +22,7 @@ from cardsentry.config import FRAUD, GENUINE, RuleParams
 from cardsentry.operators.ledger import scored_ledger_rows
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.operators.profiles import latest_profiles, parse_profiles
-from cardsentry.operators.scoring import enrich_transactions, gazetteer_coordinates, score_arrival_order
+from cardsentry.operators.scoring import enrich_transactions, score_arrival_order
 from cardsentry.sinks.tables import path_exists, read_batches_before, read_table, replace_table, write_batch_partition
 
 KAFKA_COLUMNS = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -83,10 +83,15 @@ class ScoringLayout:
         return f"{self.root}/checkpoint"
 
 
+def publish_starting_profiles(current: DataFrame, layout: ScoringLayout) -> None:
+    """Store current profiles (one row per card) as the stream's starting state."""
+    cols = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
+    replace_table(current.select(*cols).withColumn("through_batch", F.lit(-1).cast("long")), layout.loaded_profiles)
+
+
 def publish_loaded_profiles(lookup_rows: DataFrame, layout: ScoringLayout) -> None:
-    """Store the current profiles of the profile loads as the stream's starting state."""
-    current = latest_profiles(parse_profiles(lookup_rows)).drop("version")
-    replace_table(current.withColumn("through_batch", F.lit(-1).cast("long")), layout.loaded_profiles)
+    """Store the current profiles of the raw profile loads as the stream's starting state."""
+    publish_starting_profiles(latest_profiles(parse_profiles(lookup_rows)), layout)
 
 
 def state_before(spark: SparkSession, layout: ScoringLayout, batch_id: int) -> DataFrame:
@@ -187,19 +192,23 @@ def score_batch_fn(layout: ScoringLayout, coords: DataFrame, params: RuleParams
 
 def start_stream_scoring(
     messages: DataFrame,
-    lookup_rows: DataFrame,
-    gazetteer_rows: DataFrame,
+    starting_profiles: DataFrame,
+    coords: DataFrame,
     layout: ScoringLayout,
     params: RuleParams = RuleParams(),
     available_now: bool = True,
     sink_format: str | None = None,
     sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start scoring the message stream; profiles are published first if not yet present."""
+    """Start scoring the message stream.
+
+    ``starting_profiles`` (current profile per card) is published as the
+    starting state on the first start only; a restart continues from the
+    stored state.  ``coords`` holds usable (postcode, lat, lon).
+    """
     spark = messages.sparkSession
     if not path_exists(spark, layout.loaded_profiles):
-        publish_loaded_profiles(lookup_rows, layout)
-    coords = gazetteer_coordinates(gazetteer_rows)
+        publish_starting_profiles(starting_profiles, layout)
     writer = messages.writeStream.foreachBatch(
         score_batch_fn(layout, coords, params, sink_format, sink_options)
     ).option("checkpointLocation", layout.checkpoint).outputMode("append")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from builders import T0, gazetteer, lookup, messages, payload, profile_row
 from cardsentry.operators import scoring as SC

@@ -25,6 +25,13 @@ def replay(spark, tiny_dir):
     return folder
 
 
+def _start(spark, tiny_dir):
+    from cardsentry.operators.profiles import latest_profiles, parse_profiles
+
+    return (latest_profiles(parse_profiles(S.lookup_rows(spark, tiny_dir))),
+            SC.gazetteer_coordinates(S.gazetteer_rows(spark, tiny_dir)))
+
+
 def _batch_verdicts(spark, tiny_dir):
     e = SC.enriched_messages(S.card_messages(spark, tiny_dir), S.lookup_rows(spark, tiny_dir),
                              S.gazetteer_rows(spark, tiny_dir), keep=SS.KAFKA_COLUMNS)
@@ -33,7 +40,7 @@ def _batch_verdicts(spark, tiny_dir):
 
 def test_stream_scoring_equals_batch_and_survives_restart(spark, tiny_dir, replay, scratch):
     layout = SS.ScoringLayout(scratch + "/live")
-    lookup, gaz = S.lookup_rows(spark, tiny_dir), S.gazetteer_rows(spark, tiny_dir)
+    lookup, gaz = _start(spark, tiny_dir)
     q = SS.start_stream_scoring(replayed_message_stream(spark, replay), lookup, gaz, layout)
     q.awaitTermination()
     first = {r.txn_id: r.status for r in SS.read_verdicts(spark, layout).collect()}
@@ -103,8 +110,7 @@ def test_late_rows_are_reported_not_dropped(spark, tiny_dir, replay, scratch):
 
 def test_state_compaction_keeps_current_state(spark, tiny_dir, replay, scratch):
     layout = SS.ScoringLayout(scratch + "/compact")
-    q = SS.start_stream_scoring(replayed_message_stream(spark, replay), S.lookup_rows(spark, tiny_dir),
-                                S.gazetteer_rows(spark, tiny_dir), layout)
+    q = SS.start_stream_scoring(replayed_message_stream(spark, replay), *_start(spark, tiny_dir), layout)
     q.awaitTermination()
     last = spark.read.parquet(layout.verdicts).agg(F.max("batch_id")).first()[0]
     before = SS.state_before(spark, layout, last + 1)
