@@ -50,6 +50,8 @@ _NEVER = np.iinfo(np.int64).max
 _FOLD_INPUT = ["card_id", "_o1", "_o2", "_cand", "_dt", "_lat", "_lon", "_pc"]
 # State columns: postcode, epoch seconds, latitude, longitude of the last genuine row.
 _STATE = ["pc", "dt", "lat", "lon"]
+# Marks "no card seen yet" in a partition; a null card id is a real group key.
+_NO_CARD = object()
 
 
 def _fires(state, dt, lat, lon, max_speed):
@@ -83,7 +85,7 @@ def _speculative_fold(max_speed):
     def run(batches):
         chunk = TaskContext.get().partitionId()
         seq = 0
-        card = None
+        card = _NO_CARD
         state = None
         for rb in batches:
             n = rb.num_rows
@@ -128,7 +130,7 @@ def _direct_fold(max_speed):
     """Per partition holding whole cards: fold each card from its profile state."""
 
     def run(batches):
-        card = None
+        card = _NO_CARD
         state = None
         for rb in batches:
             n = rb.num_rows
