@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", required=True)
     p.add_argument("--tables", required=True)
     p.add_argument("--console", action="store_true", help="also print every verdict batch")
+    p.add_argument("--max-offsets", type=int, default=1_000_000, help="records per micro-batch at most")
     p = sub.add_parser("backfill")
     p.add_argument("--messages", required=True, help="stored topic records (Parquet)")
     p.add_argument("--tables", required=True)
@@ -84,12 +85,13 @@ def main(argv: list[str] | None = None) -> None:
         from cardsentry.streaming.source import kafka_message_stream
 
         query = live.start_stream_scoring(
-            kafka_message_stream(spark, args.kafka, args.topic),
+            kafka_message_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets),
             loads.current_profiles(spark, t["profiles"]),
             loads.stored_coordinates(spark, t["gazetteer"]),
             live.ScoringLayout(t["live"]),
             available_now=False,
             sink_format="console" if args.console else None,
+            bounded_batches=True,
         )
         query.awaitTermination()
     elif args.command == "backfill":

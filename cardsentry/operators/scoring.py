@@ -50,7 +50,8 @@ def score_sequential(enriched: DataFrame, params: RuleParams = RuleParams(),
 
 
 def score_arrival_order(enriched: DataFrame, params: RuleParams = RuleParams(),
-                        num_chunks: int | None = None) -> DataFrame:
+                        num_chunks: int | None = None, bounded_input: bool = False) -> DataFrame:
     """Score each card's rows in arrival order (kafka_ts, msg_id), as the stream sees them."""
     keyed = enriched.withColumn("_arrival", F.unix_micros("kafka_ts"))
-    return score_with_feedback(keyed, ("_arrival", "txn_id"), params, num_chunks).drop("_arrival")
+    return score_with_feedback(keyed, ("_arrival", "txn_id"), params, num_chunks,
+                               bounded_input).drop("_arrival")

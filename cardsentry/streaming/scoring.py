@@ -169,14 +169,21 @@ def emit_rows(rows: DataFrame, layout: ScoringLayout, batch_id: int, sink_format
 
 
 def score_batch_fn(layout: ScoringLayout, coords: DataFrame, params: RuleParams = RuleParams(),
-                   sink_format: str | None = None, sink_options: dict[str, str] | None = None):
-    """The ``foreachBatch`` function: score one micro-batch and write its partitions."""
+                   sink_format: str | None = None, sink_options: dict[str, str] | None = None,
+                   bounded_batches: bool = False):
+    """The ``foreachBatch`` function: score one micro-batch and write its partitions.
+
+    ``bounded_batches`` declares that the source caps each micro-batch (for
+    example Kafka's maxOffsetsPerTrigger) at a size one task can fold, so
+    whole cards are folded directly in one pass.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = state_before(spark, layout, batch_id)
         txns = typed_transactions(batch, KAFKA_COLUMNS)
-        scored = score_arrival_order(enrich_transactions(txns, state, coords), params)
+        scored = score_arrival_order(enrich_transactions(txns, state, coords), params,
+                                     bounded_input=bounded_batches)
         # The verdicts are written first and read back, so every later write of
         # this batch derives from one materialised result.
         target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, batch_id)
@@ -199,6 +206,7 @@ def start_stream_scoring(
     available_now: bool = True,
     sink_format: str | None = None,
     sink_options: dict[str, str] | None = None,
+    bounded_batches: bool = False,
 ) -> StreamingQuery:
     """Start scoring the message stream.
 
@@ -210,7 +218,7 @@ def start_stream_scoring(
     if not path_exists(spark, layout.loaded_profiles):
         publish_starting_profiles(starting_profiles, layout)
     writer = messages.writeStream.foreachBatch(
-        score_batch_fn(layout, coords, params, sink_format, sink_options)
+        score_batch_fn(layout, coords, params, sink_format, sink_options, bounded_batches)
     ).option("checkpointLocation", layout.checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -68,6 +68,15 @@ def test_replayed_batch_leaves_outputs_unchanged(spark, tiny_dir, scratch):
     assert sorted(map(tuple, spark.read.parquet(layout.ledger).collect())) == sorted(map(tuple, before))
 
 
+def test_bounded_batches_give_the_same_verdicts(spark, tiny_dir, replay, scratch):
+    layout = SS.ScoringLayout(scratch + "/bounded")
+    q = SS.start_stream_scoring(replayed_message_stream(spark, replay), *_start(spark, tiny_dir), layout,
+                                bounded_batches=True)
+    q.awaitTermination()
+    got = {r.txn_id: r.status for r in SS.read_verdicts(spark, layout).collect()}
+    assert got == _batch_verdicts(spark, tiny_dir)
+
+
 def test_window_spend_partials_equal_batch(spark, tiny_dir, replay, scratch):
     W.start_window_spend(replayed_message_stream(spark, replay), W.WindowSpec("1 hour"), scratch + "/w",
                          scratch + "/wc").awaitTermination()
