@@ -12,7 +12,7 @@ from cardsentry.operators.ordering import checked_broadcast
 def coordinate_lookup(usable: DataFrame) -> DataFrame:
     """The (postcode, lat, lon) lookup side, broadcast when its size is within bounds.
 
-    The gazetteer is reference data of fixed size (one row per postcode), so
+    The gazetteer is lookup data of fixed size (one row per postcode), so
     broadcasting it avoids shuffling the transactions; the row count is checked
     first and a shuffle join is used beyond the limit.
     """

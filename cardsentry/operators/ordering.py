@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Rows per numbering block; a block is the largest group any one task sorts.
 DEFAULT_BLOCK_SIZE = 1 << 17
-# Reference tables are broadcast only below this many rows.
+# Lookup tables are broadcast only below this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -48,7 +48,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     Beyond the limit the join falls back to a shuffle join chosen by Catalyst.
-    Use it for reference tables whose size does not grow with the transactions.
+    Use it for lookup tables whose size does not grow with the transactions.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -1,4 +1,4 @@
-"""A plain-Python sequential fold, used as the brute-force reference in tests."""
+"""A plain-Python sequential fold, used as the brute-force answer in tests."""
 
 from __future__ import annotations
 

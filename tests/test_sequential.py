@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import scoring as SC
 from cardsentry.sources import tables as S
-from reference_fold import fold
+from brute_force import fold
 
 COLS = ["txn_id", "card_id", "matched", "amount", "ucl", "score", "malformed", "transaction_dt", "lat", "lon",
         "last_transaction_dt", "last_lat", "last_lon", "kafka_ts"]
@@ -31,19 +31,19 @@ def expected(enriched):
 
 
 @pytest.mark.parametrize("chunks", [1, 8, 61])
-def test_event_order_matches_reference(enriched, expected, chunks):
+def test_event_order_matches_brute_force(enriched, expected, chunks):
     got = {r.txn_id: r.status for r in SC.score_sequential(enriched, num_chunks=chunks).select("txn_id", "status")
            .collect()}
     assert got == expected["event"]
 
 
-def test_bounded_input_fold_matches_reference(enriched, expected):
+def test_bounded_input_fold_matches_brute_force(enriched, expected):
     got = {r.txn_id: r.status for r in SC.score_sequential(enriched, num_chunks=5, bounded_input=True)
            .select("txn_id", "status").collect()}
     assert got == expected["event"]
 
 
-def test_arrival_order_matches_reference(enriched, expected):
+def test_arrival_order_matches_brute_force(enriched, expected):
     got = {r.txn_id: r.status for r in SC.score_arrival_order(enriched, num_chunks=23).select("txn_id", "status")
            .collect()}
     assert got == expected["arrival"]
