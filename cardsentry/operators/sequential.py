@@ -5,21 +5,23 @@ transaction, so verdicts feed back into later ones and no lag() or as-of join
 gives the right answer.  The fold is exact and keeps every task bounded even
 when one card carries a large share of all rows:
 
-1. Rows are range-partitioned on (card, order key), so a hot card is cut into
-   several contiguous chunks, one per partition, and each partition is folded
-   in Arrow batches.  A chunk does not know the state it starts from, so it
-   assumes its first candidate row (one the amount and score rules let through)
-   is genuine.  That assumption only fails when the incoming state makes the
-   first candidate impossibly far away.
-2. One small summary per chunk (first candidate, last genuine row) is folded per
-   card, in chunk order, to find the state each chunk really starts from and
-   which chunks had a failed assumption ("dirty" chunks).
-3. Dirty chunks are folded again from their true incoming state.  If that
-   changes the state a chunk hands on, step 2 runs again with the correction,
-   until nothing changes.  Normally the first pass settles everything.
-
-Rows of cards that can never be genuine (unknown cards, low scores, malformed
-profiles) skip the fold: their state is the profile's, unchanged.
+1. Rows are range-partitioned on (card, order key), so a busy card is cut into
+   contiguous pieces on several partitions.  Within a partition, every card
+   segment except the first starts in that partition, so it is folded exactly
+   from the card's profile state.  Only the first segment may continue a card
+   from the previous partition; it is folded assuming its first candidate row
+   (one the amount and score rules let through) is genuine.
+2. One summary row per partition (its first card, first candidate and the
+   state its last segment hands on) is walked in partition order, in one small
+   task, to find the true state each first segment starts from.  A first
+   segment is "dirty" when that state makes its first candidate impossibly far.
+3. A final pass over the partitions, with the per-partition table broadcast,
+   fills in the starting state of first segments and refolds dirty ones.  Only
+   when a dirty segment fills its whole partition can its refold change what
+   the next partition sees; then step 2 runs again with the correction.
+
+Inputs known to be small (a backfill slice, a capped micro-batch) skip all
+this: whole cards are hashed to partitions and folded directly.
 """
 
 from __future__ import annotations
@@ -30,24 +32,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.config import KM_PER_STATUTE_MILE, NAUTICAL_MILES_PER_DEGREE, STATUTE_MILES_PER_NAUTICAL_MILE, RuleParams
-from cardsentry.functions.geo import great_circle_km
 from cardsentry.operators.enrich import with_movement
-from cardsentry.operators.ordering import checked_broadcast
 from cardsentry.operators.rules import low_score, over_ucl, too_fast, unusable, verdict
 from cardsentry.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _KM_PER_DEGREE = NAUTICAL_MILES_PER_DEGREE * STATUTE_MILES_PER_NAUTICAL_MILE * KM_PER_STATUTE_MILE
-_NEVER = np.iinfo(np.int64).max
 
-# Columns the fold reads (besides the pass-through ones).
-_FOLD_INPUT = ["card_id", "_o1", "_o2", "_cand", "_dt", "_lat", "_lon", "_pc"]
 # State columns: postcode, epoch seconds, latitude, longitude of the last genuine row.
 _STATE = ["pc", "dt", "lat", "lon"]
 # Marks "no card seen yet" in a partition; a null card id is a real group key.
@@ -79,147 +76,163 @@ def _np(col, dtype=float):
     return np.asarray(pa.compute.cast(col, pa.float64()).to_numpy(zero_copy_only=False), dtype=float)
 
 
-def _speculative_fold(max_speed):
-    """Per partition: fold each card's contiguous rows assuming its first candidate is genuine."""
+def _masked(values: np.ndarray) -> pa.Array:
+    return pa.array(values, mask=np.isnan(values))
+
+
+def _row_inputs(rb):
+    cand = _np(rb.column("_cand"), bool)
+    dt, lat, lon, pc = (_np(rb.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
+    return cand, dt, lat, lon, pc
+
+
+def _direct_fold(max_speed):
+    """Per partition holding whole cards: fold each card from its profile state."""
 
     def run(batches):
-        chunk = TaskContext.get().partitionId()
-        seq = 0
         card = _NO_CARD
         state = None
         for rb in batches:
             n = rb.num_rows
             cards = rb.column("card_id").to_pylist()
-            cand = _np(rb.column("_cand"), bool)
-            dt, lat, lon, pc = (_np(rb.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
-            lead = np.zeros(n, dtype=bool)
-            first = np.zeros(n, dtype=bool)
-            gen = np.zeros(n, dtype=bool)
+            cand, dt, lat, lon, pc = _row_inputs(rb)
+            start = [_np(rb.column(f"p_{s}")) for s in _STATE]
             st = np.full((4, n), np.nan)
             for i in range(n):
                 if cards[i] != card:
-                    card, state = cards[i], None
-                if state is None:
-                    lead[i] = True
-                    if cand[i]:
-                        first[i] = gen[i] = True
-                        state = (pc[i], dt[i], lat[i], lon[i])
-                    continue
+                    card = cards[i]
+                    state = tuple(start[k][i] for k in range(4))
                 st[:, i] = state
                 if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                    gen[i] = True
                     state = (pc[i], dt[i], lat[i], lon[i])
-            extra = {
-                "fold_chunk": pa.array(np.full(n, chunk, dtype=np.int32)),
-                "_seq": pa.array(np.arange(seq, seq + n, dtype=np.int64)),
-                "_lead": pa.array(lead),
-                "_first": pa.array(first),
-                "_gen": pa.array(gen),
-            }
-            for k, name in enumerate(_STATE):
-                extra[f"_st_{name}"] = pa.array(st[k], mask=np.isnan(st[k]))
-            seq += n
-            yield pa.RecordBatch.from_arrays(
-                list(rb.columns) + list(extra.values()), names=list(rb.schema.names) + list(extra.keys())
-            )
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + [_masked(st[k]) for k in range(4)],
+                                             names=list(rb.schema.names) + [f"_st_{s}" for s in _STATE])
 
     return run
 
 
-def _direct_fold(max_speed):
-    """Per partition holding whole cards: fold each card from its profile state."""
+def _segment_fold(max_speed):
+    """Per range partition: fold every card segment; the first one speculatively."""
 
     def run(batches):
-        card = _NO_CARD
-        state = None
+        part = TaskContext.get().partitionId()
+        seq, seg, card, state = 0, -1, _NO_CARD, None
         for rb in batches:
             n = rb.num_rows
             cards = rb.column("card_id").to_pylist()
-            cand = _np(rb.column("_cand"), bool)
-            dt, lat, lon, pc = (_np(rb.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
+            cand, dt, lat, lon, pc = _row_inputs(rb)
             start = [_np(rb.column(f"p_{s}")) for s in _STATE]
+            segs = np.zeros(n, dtype=np.int32)
+            lead = np.zeros(n, dtype=bool)
+            first = np.zeros(n, dtype=bool)
+            known = np.zeros(n, dtype=bool)
             st = np.full((4, n), np.nan)
+            after = np.full((4, n), np.nan)
             for i in range(n):
                 if cards[i] != card:
-                    card = cards[i]
-                    state = tuple(start[k][i] for k in range(4))
-                st[:, i] = state
-                if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                    state = (pc[i], dt[i], lat[i], lon[i])
-            extra = [pa.array(st[k], mask=np.isnan(st[k])) for k in range(4)]
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + extra,
-                                             names=list(rb.schema.names) + [f"_st_{s}" for s in _STATE])
+                    card, seg = cards[i], seg + 1
+                    # Later segments start here, from the profile; the first may continue a card.
+                    state = None if seg == 0 else tuple(start[k][i] for k in range(4))
+                segs[i] = seg
+                if state is None:
+                    lead[i] = True
+                    if cand[i]:
+                        first[i] = True
+                        state = (pc[i], dt[i], lat[i], lon[i])
+                else:
+                    st[:, i] = state
+                    if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
+                        state = (pc[i], dt[i], lat[i], lon[i])
+                if state is not None:
+                    known[i] = True
+                    after[:, i] = state
+            extra = [pa.array(np.full(n, part, dtype=np.int32)), pa.array(np.arange(seq, seq + n, dtype=np.int64)),
+                     pa.array(segs), pa.array(lead), pa.array(first), pa.array(known)]
+            extra += [_masked(st[k]) for k in range(4)] + [_masked(after[k]) for k in range(4)]
+            seq += n
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + extra, names=list(rb.schema.names) + _SPEC_EXTRA)
 
     return run
 
 
-def _chain_fold(max_speed):
-    """Per card: walk its chunk summaries in order to find each chunk's incoming state."""
+_SPEC_EXTRA = (["_part", "_seq", "_seg", "_lead", "_first", "_known"] + [f"_st_{s}" for s in _STATE]
+               + [f"_after_{s}" for s in _STATE])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("fold_chunk")
-        first = pdf.iloc[0]
-        state = tuple(float(first[f"p_{s}"]) if pd.notna(first[f"p_{s}"]) else math.nan for s in _STATE)
-        rows = []
-        last_chunk = pdf["fold_chunk"].iloc[-1]
-        for r in pdf.itertuples(index=False):
-            incoming = state
-            dirty = False
-            if r.has_cand:
-                dirty = _fires(incoming, _f(r.fc_dt), _f(r.fc_lat), _f(r.fc_lon), max_speed)
-                out = tuple(_f(getattr(r, f"so_{s}")) for s in _STATE)
-                if dirty and bool(r.has_ov) and _same(incoming, tuple(_f(getattr(r, f"ovi_{s}")) for s in _STATE)):
-                    out = tuple(_f(getattr(r, f"ovo_{s}")) for s in _STATE)
-            else:
-                out = incoming
-            rows.append((r.card_id, r.fold_chunk, dirty, r.fold_chunk != last_chunk, *incoming, *out))
-            state = out
-        return pd.DataFrame(rows, columns=["card_id", "fold_chunk", "dirty", "has_next", *[f"in_{s}" for s in _STATE],
-                                           *[f"assumed_{s}" for s in _STATE]])
 
-    return run
+def _f(v) -> float:
+    return math.nan if v is None or pd.isna(v) else float(v)
 
 
-def _refold(max_speed, schema):
-    """Fold one dirty chunk again from its true incoming state, emitting ``schema``."""
-
-    def run(tbl: pa.Table) -> pa.Table:
-        tbl = tbl.sort_by("_seq")
-        n = tbl.num_rows
-        cand = _np(tbl.column("_cand"), bool)
-        dt, lat, lon, pc = (_np(tbl.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
-        state = tuple(_np(tbl.column(f"in_{s}"))[0] for s in _STATE)
-        gen = np.zeros(n, dtype=bool)
-        st = np.full((4, n), np.nan)
-        for i in range(n):
-            st[:, i] = state
-            if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                gen[i] = True
-                state = (pc[i], dt[i], lat[i], lon[i])
-        cols = {"_lead": pa.array(np.zeros(n, dtype=bool)), "_gen": pa.array(gen)}
-        for k, name in enumerate(_STATE):
-            cols[f"_st_{name}"] = pa.array(st[k], mask=np.isnan(st[k]))
-            cols[f"out_{name}"] = pa.array(np.full(n, state[k]), mask=np.full(n, math.isnan(state[k])))
-        arrays = [cols[f.name] if f.name in cols else tbl.column(f.name) for f in schema.fields]
-        return pa.table(arrays, names=[f.name for f in schema.fields])
+def _same(a, b) -> bool:
+    return all((math.isnan(x) and math.isnan(y)) or x == y for x, y in zip(a, b))
 
-    return run
 
+def _chain(max_speed):
+    """Walk the per-partition summaries in order: each first segment's incoming state."""
 
-def _fires_col(state: str, row: str, max_speed: float):
-    """Column form of :func:`_fires` over ``<state>dt/lat/lon`` and ``<row>dt/lat/lon`` columns."""
-    hours = F.abs(F.col(f"{row}dt") - F.col(f"{state}dt")) / F.lit(3600.0)
-    km = great_circle_km(F.col(f"{state}lat"), F.col(f"{state}lon"), F.col(f"{row}lat"), F.col(f"{row}lon"))
-    speed = F.when(hours.isNull() | (hours == 0), F.lit(-1.0)).otherwise(km / hours)
-    return F.coalesce(speed > F.lit(max_speed), F.lit(False))
+    def run(pdfs):
+        parts = list(pdfs)
+        pdf = pd.concat(parts, ignore_index=True).sort_values("part_id") if parts else None
+        carry_card, carry = _NO_CARD, None
+        rows = []
+        for r in ([] if pdf is None else pdf.itertuples(index=False)):
+            profile = tuple(_f(getattr(r, f"fp_{s}")) for s in _STATE)
+            continues = carry is not None and carry_card == r.first_card
+            incoming = carry if continues else profile
+            fc = (_f(r.fc_dt), _f(r.fc_lat), _f(r.fc_lon))
+            dirty = bool(r.has_first) and _fires(incoming, *fc, max_speed)
+            spec_out = tuple(_f(getattr(r, f"la_{s}")) for s in _STATE)
+            single = int(r.last_seg) == 0
+            if not single:
+                out = spec_out
+            elif not bool(r.last_known):
+                out = incoming
+            elif not dirty:
+                out = spec_out
+            else:
+                ov_in = tuple(_f(getattr(r, f"ovi_{s}")) for s in _STATE)
+                out = tuple(_f(getattr(r, f"ovo_{s}")) for s in _STATE) if bool(r.has_ov) and _same(ov_in, incoming) \
+                    else spec_out
+            rows.append((int(r.part_id), dirty, single and dirty, *incoming, *out))
+            carry_card, carry = r.last_card, out
+        yield pd.DataFrame(rows, columns=["part_id", "dirty", "check", *[f"in_{s}" for s in _STATE],
+                                          *[f"assumed_{s}" for s in _STATE]])
 
+    return run
 
-def _f(v) -> float:
-    return math.nan if v is None or (isinstance(v, float) and math.isnan(v)) or pd.isna(v) else float(v)
 
+def _fill(max_speed, names):
+    """Final pass: starting state for first segments; dirty ones folded again from it."""
 
-def _same(a, b) -> bool:
-    return all((math.isnan(x) and math.isnan(y)) or x == y for x, y in zip(a, b))
+    def run(batches):
+        state = None
+        for rb in batches:
+            n = rb.num_rows
+            cand, dt, lat, lon, pc = _row_inputs(rb)
+            segs = rb.column("_seg").to_numpy(zero_copy_only=False)
+            lead = _np(rb.column("_lead"), bool)
+            dirty = _np(rb.column("dirty"), bool)
+            inc = [_np(rb.column(f"in_{s}")) for s in _STATE]
+            st = np.vstack([_np(rb.column(f"_st_{s}")) for s in _STATE])
+            after = np.vstack([_np(rb.column(f"_after_{s}")) for s in _STATE])
+            for i in range(n):
+                if segs[i] != 0:
+                    continue
+                if not dirty[i]:
+                    if lead[i]:
+                        st[:, i] = [inc[k][i] for k in range(4)]
+                    continue
+                if state is None:
+                    state = tuple(inc[k][i] for k in range(4))
+                st[:, i] = state
+                if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
+                    state = (pc[i], dt[i], lat[i], lon[i])
+                after[:, i] = state
+            cols = {f"_st_{s}": _masked(st[k]) for k, s in enumerate(_STATE)}
+            cols.update({f"_after_{s}": _masked(after[k]) for k, s in enumerate(_STATE)})
+            yield pa.RecordBatch.from_arrays([cols[c] if c in cols else rb.column(c) for c in names], names=names)
+
+    return run
 
 
 def _state_struct(prefix: str) -> list[T.StructField]:
@@ -259,124 +272,79 @@ def fold_verdict_states(
     # Range partitioning samples its input before shuffling it, which would
     # evaluate the parse and joins upstream twice.  The input is deterministic,
     # so it is persisted for the two passes (a lost block is recomputed
-    # identically) and released once the speculative pass is checkpointed.
+    # identically) and released once the segment pass is checkpointed.
     fold_in = fold_in.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = fold_in.repartitionByRange(n_chunks, "card_id", "_o1", "_o2").sortWithinPartitions(
-        "card_id", "_o1", "_o2"
-    )
+        "card_id", "_o1", "_o2")
     spec_schema = T.StructType(
         ranged.schema.fields
-        + [
-            T.StructField("fold_chunk", T.IntegerType(), False),
-            T.StructField("_seq", T.LongType(), False),
-            T.StructField("_lead", T.BooleanType(), False),
-            T.StructField("_first", T.BooleanType(), False),
-            T.StructField("_gen", T.BooleanType(), False),
-        ]
-        + _state_struct("_st_")
+        + [T.StructField("_part", T.IntegerType(), False), T.StructField("_seq", T.LongType(), False),
+           T.StructField("_seg", T.IntegerType(), False), T.StructField("_lead", T.BooleanType(), False),
+           T.StructField("_first", T.BooleanType(), False), T.StructField("_known", T.BooleanType(), False)]
+        + _state_struct("_st_") + _state_struct("_after_")
     )
-    # Chunk ids come from the range partitioning, so the speculative pass is
-    # checkpointed to the shared folder: a lost executor cannot re-cut chunks.
-    spec = ranged.mapInArrow(_speculative_fold(max_speed), spec_schema).checkpoint(eager=True)
+    # Partition ids are part of the result (they tie segments to neighbours),
+    # so the pass is checkpointed to the shared folder: a lost executor cannot
+    # re-cut the ranges.  Its partitions stay in range order when read back.
+    spec = ranged.mapInArrow(_segment_fold(max_speed), spec_schema).checkpoint(eager=True)
     fold_in.unpersist()
 
-    summaries = spec.groupBy("card_id", "fold_chunk").agg(
-        F.max("_cand").alias("has_cand"),
+    # One row per non-empty partition.
+    summary = spec.groupBy("_part").agg(
+        F.min(F.struct("_seq", "card_id", "p_pc", "p_dt", "p_lat", "p_lon")).alias("_f"),
         F.min(F.when(F.col("_first"), F.struct("_seq", "_dt", "_lat", "_lon"))).alias("_fc"),
-        F.max(F.when(F.col("_gen"), F.struct("_seq", "_pc", "_dt", "_lat", "_lon"))).alias("_so"),
-        F.first("p_pc").alias("p_pc"), F.first("p_dt").alias("p_dt"),
-        F.first("p_lat").alias("p_lat"), F.first("p_lon").alias("p_lon"),
+        F.max(F.struct("_seq", "card_id", "_seg", "_known", *[f"_after_{s}" for s in _STATE])).alias("_l"),
     ).select(
-        "card_id", "fold_chunk", "has_cand",
+        F.col("_part").alias("part_id"), F.col("_f.card_id").alias("first_card"),
+        *[F.col(f"_f.p_{s}").alias(f"fp_{s}") for s in _STATE],
+        F.col("_fc").isNotNull().alias("has_first"),
         F.col("_fc._dt").alias("fc_dt"), F.col("_fc._lat").alias("fc_lat"), F.col("_fc._lon").alias("fc_lon"),
-        F.col("_so._pc").alias("so_pc"), F.col("_so._dt").alias("so_dt"),
-        F.col("_so._lat").alias("so_lat"), F.col("_so._lon").alias("so_lon"),
-        *[F.col(f"p_{s}").cast("double").alias(f"p_{s}") for s in _STATE],
+        F.col("_l.card_id").alias("last_card"), F.col("_l._seg").alias("last_seg"),
+        F.col("_l._known").alias("last_known"), *[F.col(f"_l._after_{s}").alias(f"la_{s}") for s in _STATE],
     ).checkpoint(eager=True)
 
     chain_schema = T.StructType(
-        [T.StructField("card_id", T.StringType()), T.StructField("fold_chunk", T.IntegerType()),
-         T.StructField("dirty", T.BooleanType()), T.StructField("has_next", T.BooleanType())]
-        + _state_struct("in_") + _state_struct("assumed_")
-    )
-    ov_fields = [T.StructField("card_id", T.StringType()), T.StructField("fold_chunk", T.IntegerType())] + \
-        _state_struct("ovi_") + _state_struct("ovo_")
-    overrides = spark.createDataFrame([], T.StructType(ov_fields))
-    refold_schema = T.StructType(
-        [f for f in spec_schema.fields if f.name not in {"_lead", "_gen"} and not f.name.startswith("_st_")]
-        + [T.StructField("_lead", T.BooleanType()), T.StructField("_gen", T.BooleanType())]
-        + [x for s in _STATE for x in (T.StructField(f"_st_{s}", T.DoubleType()), T.StructField(f"out_{s}", T.DoubleType()))]
-    )
-    spec_cols = spec.columns
-    in_cols = [f"in_{s}" for s in _STATE]
-
-    # Most cards sit in one chunk: their chunk starts from the profile state, so
-    # plain column expressions settle them.  Only cards cut across chunks (at
-    # most one per chunk boundary) need the ordered walk over their chunks.
-    counted = summaries.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("card_id")))
-    single = counted.where(F.col("_n") == 1)
-    single_chain = single.select(
-        "card_id", "fold_chunk",
-        (F.col("has_cand") & _fires_col("p_", "fc_", max_speed)).alias("dirty"),
-        F.lit(False).alias("has_next"),
-        *[F.col(f"p_{s}").alias(f"in_{s}") for s in _STATE],
-        *[F.when(F.col("has_cand"), F.col(f"so_{s}")).otherwise(F.col(f"p_{s}")).alias(f"assumed_{s}")
-          for s in _STATE],
-    )
-    multi = counted.where(F.col("_n") > 1).drop("_n")
-
-    def chain_for(ov: DataFrame) -> DataFrame:
-        inputs = multi.join(ov.withColumn("has_ov", F.lit(True)), ["card_id", "fold_chunk"], "left")
-        inputs = inputs.withColumn("has_ov", F.coalesce("has_ov", F.lit(False)))
-        walked = inputs.groupBy("card_id").applyInPandas(_chain_fold(max_speed), chain_schema)
-        return single_chain.unionByName(walked).checkpoint(eager=True)
+        [T.StructField("part_id", T.IntegerType()), T.StructField("dirty", T.BooleanType()),
+         T.StructField("check", T.BooleanType())] + _state_struct("in_") + _state_struct("assumed_"))
+    ov_schema = T.StructType([T.StructField("part_id", T.IntegerType())] + _state_struct("ovi_") + _state_struct("ovo_"))
+    overrides = spark.createDataFrame([], ov_schema)
+    names = spec.columns + ["dirty", *[f"in_{s}" for s in _STATE]]
+    fill_schema = T.StructType(spec_schema.fields + [T.StructField("dirty", T.BooleanType())] + _state_struct("in_"))
+
+    def fill(chain: DataFrame) -> DataFrame:
+        # The per-partition table has at most one row per partition, so it is broadcast.
+        side = F.broadcast(chain.select(F.col("part_id").alias("_part"), "dirty", *[f"in_{s}" for s in _STATE]))
+        return spec.join(side, "_part", "left").select(*names).mapInArrow(_fill(max_speed, names), fill_schema)
 
-    chain = chain_for(overrides)
-    redone = None
     for _ in range(max_rounds):
-        dirty = chain.where("dirty")
-        if dirty.isEmpty():
-            redone = None
+        inputs = summary.join(F.broadcast(overrides.withColumn("has_ov", F.lit(True))), "part_id", "left")
+        inputs = inputs.withColumn("has_ov", F.coalesce("has_ov", F.lit(False)))
+        chain = inputs.coalesce(1).mapInPandas(_chain(max_speed), chain_schema).checkpoint(eager=True)
+        checks = chain.where("check")
+        if checks.isEmpty():
             break
-        redo_in = spec.join(dirty.select("card_id", "fold_chunk", *in_cols), ["card_id", "fold_chunk"])
-        redone = redo_in.groupBy("card_id", "fold_chunk").applyInArrow(
-            _refold(max_speed, refold_schema), refold_schema).checkpoint(eager=True)
-        outs = redone.groupBy("card_id", "fold_chunk").agg(*[F.first(f"out_{s}").alias(f"true_{s}") for s in _STATE])
+        # A dirty first segment that fills its partition: refold it to see what it hands on.
+        parts = checks.select(F.col("part_id").alias("_part"))
+        refolded = fill(chain).join(F.broadcast(parts), "_part", "left_semi")
+        truth = refolded.groupBy(F.col("_part").alias("part_id")).agg(
+            F.max(F.struct("_seq", *[f"_after_{s}" for s in _STATE])).alias("_t"))
+        cmp = truth.join(checks, "part_id")
         differs = F.lit(False)
         for s in _STATE:
-            differs = differs | ~F.col(f"true_{s}").eqNullSafe(F.col(f"assumed_{s}"))
-        wrong = outs.join(dirty, ["card_id", "fold_chunk"]).where(differs & F.col("has_next")).select(
-            "card_id", "fold_chunk", *[F.col(f"in_{s}").alias(f"ovi_{s}") for s in _STATE],
-            *[F.col(f"true_{s}").alias(f"ovo_{s}") for s in _STATE],
-        )
+            differs = differs | ~F.col(f"_t._after_{s}").eqNullSafe(F.col(f"assumed_{s}"))
+        wrong = cmp.where(differs).select(
+            "part_id", *[F.col(f"in_{s}").alias(f"ovi_{s}") for s in _STATE],
+            *[F.col(f"_t._after_{s}").alias(f"ovo_{s}") for s in _STATE])
         if wrong.isEmpty():
             break
-        kept = overrides.join(wrong.select("card_id", "fold_chunk"), ["card_id", "fold_chunk"], "left_anti")
-        overrides = kept.unionByName(wrong).checkpoint(eager=True)
-        chain = chain_for(overrides)
+        overrides = overrides.join(wrong.select("part_id"), "part_id", "left_anti").unionByName(wrong).checkpoint(
+            eager=True)
     else:
         raise RuntimeError("sequential fold did not settle")
 
-    # Rows after a chunk's first candidate already carry their state; only the
-    # few lead rows per chunk need the chunk's incoming state from the chain.
-    # Null card ids form one group of unknown cards, so this join is null-safe.
-    c = chain.select(F.col("card_id").alias("_c_card"), F.col("fold_chunk").alias("_c_chunk"), "dirty", *in_cols)
-    leads = spec.where("_lead")
-    lead = leads.join(c, leads["card_id"].eqNullSafe(c["_c_card"]) & (leads["fold_chunk"] == c["_c_chunk"]))
-    lead = lead.where(~F.col("dirty"))
-    for s in _STATE:
-        lead = lead.withColumn(f"_st_{s}", F.col(f"in_{s}"))
-    rest = spec.where(~F.col("_lead"))
-    parts = [lead.select(*spec_cols)]
-    if redone is not None:
-        dirty_keys = checked_broadcast(chain.where("dirty").select("card_id", "fold_chunk"))
-        rest = rest.join(dirty_keys, ["card_id", "fold_chunk"], "left_anti")
-        parts.append(redone.select(*spec_cols))
-    parts.append(rest.select(*spec_cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("fold_chunk", "_seq", "_lead", "_first", "_gen", "_o1", "_o2")
+    helper = ["_part", "_seq", "_seg", "_lead", "_first", "_known", "dirty", "_o1", "_o2",
+              *[f"in_{s}" for s in _STATE], *[f"_after_{s}" for s in _STATE]]
+    return fill(chain).drop(*helper)
 
 
 def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: RuleParams = RuleParams(),
