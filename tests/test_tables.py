@@ -57,3 +57,18 @@ def test_appended_profile_versions_become_current(spark, tiny_dir, scratch):
     cur = {r.card_id: r for r in L.current_profiles(spark, root).collect()}
     assert cur[card].last_transaction_dt == dt.datetime(2024, 1, 30) and cur[card].score == 650.0
     assert read_table(spark, root).where(F.col("load_file") == "stream-advance-1").count() == 1
+
+
+def test_member_scores_ingest_and_compaction(spark, tiny_dir, scratch):
+    src = S.member_scores(spark, tiny_dir)
+    L.ingest_member_scores(src, scratch + "/scores", num_ranges=5)
+    stored = read_table(spark, scratch + "/scores")
+    assert stored.count() == src.count() and stored.exceptAll(src).count() == 0
+    root = scratch + "/compact"
+    rows = S.lookup_rows(spark, tiny_dir)
+    L.load_profile_files(spark, rows, root)
+    before = L.current_profiles(spark, root).collect()
+    L.compact_profiles(spark, root, keep=1)
+    after = L.current_profiles(spark, root).collect()
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+    assert read_table(spark, root).groupBy("card_id").count().where("count > 1").count() == 0
