@@ -1,56 +1,57 @@
 """Dropping producer retries from the live stream.
 
 A retry carries the same key and the same payload bytes as its first copy.
-Within a micro-batch the earliest copy by (kafka_ts, msg_id) is kept; copies
-of payloads kept by earlier batches are dropped by an anti-join against the
-kept rows of those batches.  Tombstones (null payloads) pass unchanged.
+Records are grouped by (msg_key, payload) in Spark's streaming state store: the
+first micro-batch that sees a group emits its earliest copy by (kafka_ts,
+msg_id) and remembers the group; later copies, even days later, find the
+group in the state store and are dropped.  Each lookup touches one key, so
+the cost per batch does not grow with the history.  Tombstones (null payloads)
+each form their own group and pass unchanged.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cardsentry.sinks.tables import read_batches_before, write_batch_partition
+from cardsentry.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 KEPT_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
 KEPT_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_ts", T.TimestampType()),
     T.StructField("msg_key", T.StringType()), T.StructField("value", T.BinaryType()),
-    T.StructField("batch_id", T.LongType()),
 ])
+SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
-def first_copies(batch: DataFrame) -> DataFrame:
-    """The earliest record per (msg_key, payload bytes) within one batch; tombstones excluded."""
-    keyed = batch.where(F.col("value").isNotNull())
-    first = keyed.groupBy("msg_key", "value").agg(
-        F.min(F.struct("kafka_ts", "msg_id", "kafka_partition", "kafka_offset")).alias("_f")
-    )
-    return first.select(F.col("_f.msg_id").alias("msg_id"), F.col("_f.kafka_partition").alias("kafka_partition"),
-                        F.col("_f.kafka_offset").alias("kafka_offset"), F.col("_f.kafka_ts").alias("kafka_ts"),
-                        "msg_key", "value")
+def _keep_first_copy(key, pdfs, state):
+    """Emit the earliest record of a group the first time the group appears."""
+    if state.exists:
+        for _ in pdfs:
+            pass
+        return
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    state.update((True,))
+    yield batch.sort_values(["kafka_ts", "msg_id"]).head(1)[KEPT_COLUMNS]
 
 
-def drop_seen(first: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of ``first`` whose (key, payload) was not kept before; null keys compare equal."""
-    s = seen.select(F.col("msg_key").alias("_k"), F.col("value").alias("_v"))
-    cond = first["msg_key"].eqNullSafe(s["_k"]) & (first["value"] == s["_v"])
-    return first.join(s, cond, "left_anti")
+def keep_first_copies(messages: DataFrame) -> DataFrame:
+    """The stream without retries: first copies of each keyed payload, and every tombstone."""
+    tomb = F.when(F.col("value").isNull(), F.col("msg_id"))
+    return messages.select(*KEPT_COLUMNS, tomb.alias("_tombstone")).groupBy(
+        "msg_key", "value", "_tombstone").applyInPandasWithState(
+        _keep_first_copy, KEPT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_dedup(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stream the kept records (first copies and tombstones) into ``root``, one partition per batch."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_batches_before(spark, root, batch_id, KEPT_SCHEMA).where(F.col("value").isNotNull())
-        kept = drop_seen(first_copies(batch), seen)
-        tombstones = batch.where(F.col("value").isNull()).select(*KEPT_COLUMNS)
-        write_batch_partition(kept.unionByName(tombstones), root, batch_id)
-
-    w = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    """Stream the kept records into ``root`` (Parquet, exactly once through the checkpoint)."""
+    w = (keep_first_copies(messages).writeStream.format("parquet").option("path", root)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
     return (w.trigger(availableNow=True) if available_now else w).start()
