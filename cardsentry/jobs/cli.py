@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", required=True)
     p.add_argument("--console", action="store_true", help="also print every verdict batch")
     p.add_argument("--max-offsets", type=int, default=1_000_000, help="records per micro-batch at most")
+    p.add_argument("--compact-every", type=int, default=100, help="fold stream state every this many batches")
     p = sub.add_parser("backfill")
     p.add_argument("--messages", required=True, help="stored topic records (Parquet)")
     p.add_argument("--tables", required=True)
@@ -92,6 +93,7 @@ def main(argv: list[str] | None = None) -> None:
             available_now=False,
             sink_format="console" if args.console else None,
             bounded_batches=True,
+            compact_every=args.compact_every,
         )
         query.awaitTermination()
     elif args.command == "backfill":
