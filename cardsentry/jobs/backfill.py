@@ -77,11 +77,13 @@ def run_backfill(
     slice_seconds: int = 86_400,
     params: RuleParams = RuleParams(),
     rows_per_chunk: int = 1_000_000,
+    profile_table: str | None = None,
 ) -> DataFrame:
     """Score every record slice by slice (resuming finished work) and return all verdicts.
 
     ``starting_profiles`` is the current profile per card before the range;
-    ``coords`` holds usable (postcode, lat, lon).
+    ``coords`` holds usable (postcode, lat, lon).  With ``profile_table``, the
+    final card state is appended to that versioned profile table as a new load.
     """
     spark = messages.sparkSession
     if not path_exists(spark, f"{layout.inputs}/_SUCCESS"):
@@ -119,4 +121,10 @@ def run_backfill(
             "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed")
         write_batch_partition(advanced, layout.state, slice_id)
         mark_done(spark, layout.done(slice_id))
+    if profile_table is not None:
+        # The state the last slice handed on becomes one new load of the profile table.
+        from cardsentry.jobs.loads import append_profile_versions
+
+        final = _state_before(spark, layout, max(sizes) + 1)
+        append_profile_versions(spark, profile_table, final, f"backfill-{layout.root.rstrip('/').split('/')[-1]}")
     return spark.read.parquet(layout.verdicts).select(*VERDICT_COLUMNS)

@@ -7,6 +7,8 @@
     python -m cardsentry.jobs.cli score-live       --kafka HOST:PORT --topic TOPIC --tables ROOT [--console]
     python -m cardsentry.jobs.cli backfill         --messages PATH --tables ROOT [--slice-hours 24]
     python -m cardsentry.jobs.cli compact-profiles --tables ROOT
+    python -m cardsentry.jobs.cli refresh-profiles --tables ROOT --name LOAD_NAME
+    python -m cardsentry.jobs.cli quarantine       --messages PATH --tables ROOT
 
 ``--files PATH`` names raw export files (CSV); ``--tables ROOT`` is the shared
 folder of stored tables.  Profiles and the gazetteer must be loaded before
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from cardsentry.session import configure
 
-TABLES = ("ledger", "history_aside", "profiles", "gazetteer", "member_scores", "live", "backfill")
+TABLES = ("ledger", "history_aside", "profiles", "gazetteer", "member_scores", "live", "backfill",
+          "message_aside")
 
 
 def table_paths(root: str) -> dict[str, str]:
@@ -57,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--slice-hours", type=float, default=24.0)
     p = sub.add_parser("compact-profiles")
     p.add_argument("--tables", required=True)
+    p = sub.add_parser("refresh-profiles")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--name", required=True, help="name of the new profile load")
+    p = sub.add_parser("quarantine")
+    p.add_argument("--messages", required=True, help="stored topic records (Parquet)")
+    p.add_argument("--tables", required=True)
     return parser
 
 
@@ -101,9 +110,13 @@ def main(argv: list[str] | None = None) -> None:
 
         run_backfill(spark.read.parquet(args.messages), loads.current_profiles(spark, t["profiles"]),
                      loads.stored_coordinates(spark, t["gazetteer"]), BackfillLayout(t["backfill"]),
-                     int(args.slice_hours * 3600))
+                     int(args.slice_hours * 3600), profile_table=t["profiles"])
     elif args.command == "compact-profiles":
         loads.compact_profiles(spark, t["profiles"])
+    elif args.command == "refresh-profiles":
+        loads.refresh_stored_profiles(spark, t["profiles"], t["ledger"], t["member_scores"], args.name)
+    elif args.command == "quarantine":
+        loads.quarantine_messages(spark.read.parquet(args.messages), t["message_aside"])
 
 
 if __name__ == "__main__":
