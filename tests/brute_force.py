@@ -16,6 +16,8 @@ def _missing(v) -> bool:
 def _km(a, b, c, d):
     if any(_missing(v) for v in (a, b, c, d)):
         return None
+    if a == c and b == d:
+        return 0.0
     p1, p2 = math.radians(a), math.radians(c)
     x = math.sin(p1) * math.sin(p2) + math.cos(p1) * math.cos(p2) * math.cos(math.radians(b - d))
     return math.degrees(math.acos(max(-1.0, min(1.0, x)))) * KM_PER_DEGREE
@@ -43,3 +45,20 @@ def fold(pdf: pd.DataFrame, order: list[str]) -> dict:
             if status == "GENUINE":
                 state = (r.transaction_dt, r.lat, r.lon)
     return out
+
+
+def snapshot(pdf: pd.DataFrame) -> dict:
+    """Status and speed per txn_id, every row scored against its profile state alone."""
+    out = {}
+    for r in pdf.itertuples():
+        error = _missing(r.amount) or _missing(r.transaction_dt) or bool(r.malformed)
+        over = not _missing(r.amount) and not _missing(r.ucl) and r.amount > r.ucl
+        low = not _missing(r.score) and r.score < 200
+        speed = -1.0
+        if not _missing(r.last_transaction_dt) and not _missing(r.transaction_dt):
+            h = abs((r.transaction_dt - r.last_transaction_dt).total_seconds()) / 3600
+            km = _km(r.last_lat, r.last_lon, r.lat, r.lon)
+            speed = -1.0 if h == 0 else (None if km is None else km / h)
+        fast = speed is not None and speed > 900
+        out[r.txn_id] = ("error" if error else ("FRAUD" if (over or low or fast) else "GENUINE"), speed)
+    return out

@@ -65,3 +65,35 @@ def test_history_load_counts(spark, small_dir):
     total = lines.count()
     headers = lines.count() - H.drop_header_lines(lines).count()
     assert len(ids) + H.quarantine_history(lines).count() + headers == total
+
+
+def test_hops_and_rebuilt_profiles_match_pandas(spark, small_dir):
+    import math
+
+    from cardsentry.operators import profiles as P
+    from cardsentry.plans import geo
+    from cardsentry.sources import tables as S
+
+    hist = H.load_history(S.history_lines(spark, small_dir))
+    pdf = hist.toPandas()
+    hops = {r.row_id: r for r in geo.history_hops(spark, small_dir).collect()}
+    ok = pdf.dropna(subset=["card_id", "transaction_dt"]).sort_values(["card_id", "transaction_dt", "row_id"])
+    expected = {}
+    for _, g in ok.groupby("card_id"):
+        rows = list(g.itertuples())
+        for prev, cur in zip(rows, rows[1:]):
+            expected[cur.row_id] = (prev.row_id, (cur.transaction_dt - prev.transaction_dt).total_seconds() / 3600)
+    assert hops.keys() == expected.keys()
+    for k, (prev_id, hours) in expected.items():
+        assert hops[k].prev_row_id == prev_id and math.isclose(hops[k].hours, hours)
+    scores = S.member_scores(spark, small_dir)
+    built = {r.card_id: r for r in P.build_profiles(hist, scores).collect()}
+    sc = {r.member_id: r.score for r in scores.collect()}
+    gen = pdf[(pdf.status == "GENUINE") & pdf.card_id.notna() & pdf.amount.notna() & pdf.transaction_dt.notna()]
+    for card, g in gen.groupby("card_id"):
+        newest = g.sort_values(["transaction_dt", "row_id"]).iloc[-1]
+        b = built[card]
+        assert b.last_transaction_dt == newest.transaction_dt and b.member_id == newest.member_id
+        want_score = sc.get(newest.member_id)
+        assert (b.score is None and (want_score is None or want_score != want_score)) or b.score == want_score
+    assert len(built) == gen.card_id.nunique()

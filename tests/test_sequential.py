@@ -64,3 +64,16 @@ def test_fraud_never_moves_state(enriched):
     states = s.select("card_id", F.col("last_transaction_dt").alias("t")).where(F.col("t").isNotNull())
     assert states.join(genuine_times.unionByName(profile_times).distinct(), ["card_id", "t"], "left_anti").count() == 0
     assert moved.count() >= 0
+
+
+def test_snapshot_matches_brute_force(enriched):
+    from brute_force import snapshot
+
+    pdf = enriched.select(*COLS).toPandas()
+    want = snapshot(pdf)
+    got = {r.txn_id: (r.status, r.speed) for r in SC.score_snapshot(enriched).select("txn_id", "status", "speed")
+           .collect()}
+    assert got.keys() == want.keys()
+    for k, (status, speed) in want.items():
+        assert got[k][0] == status
+        assert (speed is None and got[k][1] is None) or abs(got[k][1] - speed) <= 1e-6 * max(1.0, abs(speed))
