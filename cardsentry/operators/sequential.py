@@ -312,9 +312,19 @@ def fold_verdict_states(
     fill_schema = T.StructType(spec_schema.fields + [T.StructField("dirty", T.BooleanType())] + _state_struct("in_"))
 
     def fill(chain: DataFrame) -> DataFrame:
-        # The per-partition table has at most one row per partition, so it is broadcast.
+        # Rows after a partition's first segment are final already.  Clean first
+        # segments only need their lead rows' starting state (a column
+        # expression); only dirty ones are folded again in Python.  The
+        # per-partition table has at most one row per partition: it is broadcast.
         side = F.broadcast(chain.select(F.col("part_id").alias("_part"), "dirty", *[f"in_{s}" for s in _STATE]))
-        return spec.join(side, "_part", "left").select(*names).mapInArrow(_fill(max_speed, names), fill_schema)
+        first = spec.where(F.col("_seg") == 0).join(side, "_part", "left").select(*names)
+        clean = first.where(~F.col("dirty"))
+        for s in _STATE:
+            clean = clean.withColumn(f"_st_{s}", F.when(F.col("_lead"), F.col(f"in_{s}")).otherwise(F.col(f"_st_{s}")))
+        redone = first.where(F.col("dirty")).mapInArrow(_fill(max_speed, names), fill_schema)
+        rest = spec.where(F.col("_seg") != 0).select(
+            *spec.columns, F.lit(False).alias("dirty"), *[F.lit(None).cast("double").alias(f"in_{s}") for s in _STATE])
+        return rest.unionByName(clean).unionByName(redone)
 
     for _ in range(max_rounds):
         inputs = summary.join(F.broadcast(overrides.withColumn("has_ov", F.lit(True))), "part_id", "left")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsentry.functions.times import exact_seconds_between
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.sinks.tables import read_batches_before, write_batch_partition
+from cardsentry.sources.tables import spread_scan
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType()),
                                 T.StructField("batch_id", T.LongType())])
@@ -28,7 +29,7 @@ def start_late_rows(messages: DataFrame, root: str, checkpoint: str, delay: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = typed_transactions(batch, ("kafka_ts", "kafka_partition", "kafka_offset"))
+        typed = typed_transactions(spread_scan(batch), ("kafka_ts", "kafka_partition", "kafka_offset"))
         seen = read_batches_before(spark, f"{root}/progress", batch_id, PROGRESS_SCHEMA)
         # One scalar: the largest event time of all earlier batches.
         seen_max = seen.agg(F.max("max_event_time")).first()[0]

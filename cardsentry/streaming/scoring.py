@@ -23,6 +23,7 @@ from cardsentry.operators.ledger import scored_ledger_rows
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.operators.profiles import latest_profiles, parse_profiles
 from cardsentry.operators.scoring import enrich_transactions, score_arrival_order
+from cardsentry.sources.tables import spread_scan
 from cardsentry.sinks.tables import path_exists, read_batches_before, read_table, replace_table, write_batch_partition
 
 KAFKA_COLUMNS = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -186,7 +187,7 @@ def score_batch_fn(layout: ScoringLayout, coords: DataFrame, params: RuleParams
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_stream_state(spark, layout, batch_id - 1)
         state = state_before(spark, layout, batch_id)
-        txns = typed_transactions(batch, KAFKA_COLUMNS)
+        txns = typed_transactions(spread_scan(batch), KAFKA_COLUMNS)
         scored = score_arrival_order(enrich_transactions(txns, state, coords), params,
                                      bounded_input=bounded_batches)
         # The verdicts are written first and read back, so every later write of
