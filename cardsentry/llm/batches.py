@@ -14,6 +14,19 @@ ship_with_tasks(__name__)
 SLICE = 1 << 20
 
 
+def slices(texts: list[str | None], size: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of whole texts with about ``size`` characters."""
+    start = held = 0
+    for i, t in enumerate(texts):
+        n = len(t or "")
+        if held and held + n > size:
+            yield start, i
+            start, held = i, 0
+        held += n + 1
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], names: tuple[str, ...] = (), text: str = "text", size: int = SLICE,
 ) -> Iterator[tuple[list, list[str | None]]]:
@@ -24,12 +37,5 @@ def text_slices(
     for batch in batches:
         texts = batch[text].to_pylist()
         keys = list(zip(*(batch[n].to_pylist() for n in names), strict=True)) if names else batch.column(0).to_pylist()
-        start = held = 0
-        for i, t in enumerate(texts):
-            n = len(t or "")
-            if held and held + n > size:
-                yield keys[start:i], texts[start:i]
-                start, held = i, 0
-            held += n + 1
-        if start < len(texts):
-            yield keys[start:], texts[start:]
+        for a, b in slices(texts, size):
+            yield keys[a:b], texts[a:b]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.batches import text_slices
+from cardsentry.llm.batches import slices, text_slices
 from cardsentry.llm.labelled import held_out, training_texts
 from cardsentry.llm.words import split_words
 from cardsentry.tasks import ship_with_tasks
@@ -70,6 +70,13 @@ def features(texts: list[str | None]) -> Features:
     return Features(owner, column, value, dense)
 
 
+def all_features(texts: list[str | None]) -> Features:
+    """``features`` of many texts, worked out slice by slice."""
+    parts = [(a, features(texts[a:b])) for a, b in slices(texts)]
+    return Features(
+        np.concatenate([p.owner + a for a, p in parts]), *(np.concatenate([getattr(p, n) for _, p in parts]) for n in ("column", "value", "dense")))
+
+
 @dataclass
 class FactorisationMachine:
     """Weights of the model; rows of ``linear`` and ``vectors`` are words first, then statistics."""
@@ -107,7 +114,7 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, passes: int = 60, ra
     share of label 1 where the scores will be used.
     """
     rng = np.random.default_rng(seed)
-    x = features(texts)
+    x = all_features(texts or [""])
     y, n, width = labels.astype(np.float64), len(texts), HASHED + len(STATISTICS)
     model = FactorisationMachine(0.0, np.zeros(width), rng.normal(0, 0.02, (width, RANK)),
                                  x.dense.mean(0) if n else np.zeros(len(STATISTICS)), x.dense.std(0) + 1e-6 if n else np.ones(len(STATISTICS)))

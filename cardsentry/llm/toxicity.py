@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.batches import text_slices
+from cardsentry.llm.batches import slices, text_slices
 from cardsentry.llm.labelled import held_out, training_texts
 from cardsentry.tasks import ship_with_tasks
 
@@ -35,14 +35,15 @@ LETTERS, TRIPLES = 32, 32**3
 # Landmark words, words of clean texts in a round, and rounds of picking and learning.
 LANDMARKS, CLEAN_WORDS, PICKS = 300, 25_000, 5
 
-# Letters 1 to 26, other bytes above 127 share 27 to 31; digits read as the letters they stand in for; 0 is dropped.
+# Letters 1 to 26, other bytes above 127 share 27 to 30, 31 opens a word; digits read as the letters they stand in for; 0 is dropped.
 LETTER = np.zeros(256, dtype=np.int64)
 for _b in range(128, 256):
-    LETTER[_b] = 27 + _b % 5
+    LETTER[_b] = 27 + _b % 4
 for _i in range(26):
     LETTER[[65 + _i, 97 + _i]] = 1 + _i
 for _digit, _letter in zip("013457", "oieast", strict=True):
     LETTER[ord(_digit)] = LETTER[ord(_letter)]
+WORD_START = 31
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -57,10 +58,10 @@ class Spelled:
 
 
 def spell(texts: list[str | None]) -> Spelled:
-    """Words of three letters or more, with letters written apart joined."""
+    """Words of three letters or more behind a start mark, with letters written apart joined."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
-    raw = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
-    doc = np.repeat(np.arange(len(parts)), [len(p) + 1 for p in parts])
+    raw = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", dtype=np.uint8)
+    doc = np.repeat(np.arange(-1, len(parts)), [1, *(len(p) + 1 for p in parts)])
     letters = np.where(BLANK[raw], 0, LETTER[raw])
     keep = BLANK[raw] | (letters > 0)
     letters, doc = letters[keep], doc[keep]
@@ -78,7 +79,9 @@ def spell(texts: list[str | None]) -> Spelled:
         letters, doc = letters[stay], doc[stay]
     real = end - start >= 3
     start, end = start[real], end[real]
-    return Spelled(letters, start, end, doc[start] if len(start) else start)
+    owner = doc[start]
+    letters[start - 1] = WORD_START  # the blank before a word
+    return Spelled(letters, start - 1, end, owner)
 
 
 def triples(words: Spelled) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -140,7 +143,7 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
-def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 120, penalty: float = 1e-4) -> np.ndarray:
+def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 120, penalty: float = 1e-3) -> np.ndarray:
     """Squared-hinge linear support vector machine by Newton steps on the active rows; the last column of x is 1."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
@@ -170,22 +173,33 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     rng = np.random.default_rng(seed)
     if len(texts) == 0 or labels.min() == labels.max():
         return Machine(np.zeros(TRIPLES), 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3))))
-    words = spell(texts)
-    spelling = np.array([words.letters[a:b].astype(np.uint8).tobytes() for a, b in zip(words.start, words.end, strict=True)], dtype=object)
-    _, at, which = np.unique(spelling.astype(bytes), return_index=True, return_inverse=True)
-    toxic_doc = labels[words.doc] == 1
-    clean = np.zeros(len(at), bool)
+    known: dict[bytes, int] = {}
+    which, doc = [], []
+    for a, b in slices(texts):
+        words = spell(texts[a:b])
+        letters = words.letters.astype(np.uint8).tobytes()
+        which += [known.setdefault(letters[i:j], len(known)) for i, j in zip(words.start.tolist(), words.end.tolist(), strict=True)]
+        doc.append(words.doc + a)
+    which, doc = np.array(which, dtype=np.int64), np.concatenate(doc)
+    toxic_doc = labels[doc] == 1
+    clean = np.zeros(len(known), bool)
     clean[which[~toxic_doc]] = True
-    distinct = Spelled(words.letters, words.start[at], words.end[at], words.doc[at])
+    end = np.cumsum([len(k) for k in known])
+    distinct = Spelled(np.frombuffer(b"".join(known), np.uint8).astype(np.int64), np.concatenate([[0], end[:-1]]), end, np.arange(len(known)))
     # Words never seen in a clean text, by the number of toxic texts with them.
-    pairs = np.unique(np.stack([which[toxic_doc], words.doc[toxic_doc]]), axis=1)
-    spread = np.bincount(pairs[0], minlength=len(at)) * ~clean
+    pairs = np.unique(np.stack([which[toxic_doc], doc[toxic_doc]]), axis=1)
+    spread = np.bincount(pairs[0], minlength=len(known)) * ~clean
     common = np.argsort(-spread, kind="stable")[: LANDMARKS // 2]
     common = common[spread[common] > 0]
     sampled = rng.permutation(np.flatnonzero(clean))
     landmarks = np.concatenate([common, sampled[: LANDMARKS - len(common)]])
-    word, code, value = vectors(distinct)
-    place = np.full(len(at), -1)
+    # Only landmarks, sampled clean words and words of toxic texts need vectors.
+    wanted = np.zeros(len(known), bool)
+    wanted[landmarks] = wanted[sampled[:CLEAN_WORDS]] = wanted[pairs[0]] = True
+    own = np.flatnonzero(wanted)
+    word, code, value = vectors(Spelled(distinct.letters, distinct.start[own], distinct.end[own], own))
+    word = own[word]
+    place = np.full(len(known), -1)
     place[landmarks] = np.arange(len(landmarks))
     base = np.zeros((len(landmarks), TRIPLES), np.float32)
     mine = place[word] >= 0
@@ -195,16 +209,16 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     to_map = axes[:, use] / np.sqrt(power[use])  # kernel values with the landmarks -> vector
 
     order = np.argsort(word, kind="stable")
-    code, value, edges = code[order], value[order], np.searchsorted(word[order], np.arange(len(at) + 1))
+    code, value, edges = code[order], value[order], np.searchsorted(word[order], np.arange(len(known) + 1))
 
     def mapped(chosen: np.ndarray) -> np.ndarray:
         out = np.empty((len(chosen), int(use.sum()) + 1))
-        for lo in range(0, len(chosen), 2000):
-            some = chosen[lo : lo + 2000]
+        for lo in range(0, len(chosen), 500):
+            some = chosen[lo : lo + 500]
             rows = np.zeros((len(some), TRIPLES), np.float32)
             for i, c in enumerate(some):
                 np.add.at(rows[i], code[edges[c] : edges[c + 1]], value[edges[c] : edges[c + 1]])
-            out[lo : lo + 2000, :-1] = (rows @ base.T) @ to_map
+            out[lo : lo + 500, :-1] = (rows @ base.T) @ to_map
         out[:, -1] = 1
         return out
 
@@ -212,24 +226,43 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     below = mapped(negative)
     maybe = np.unique(pairs[0][~clean[pairs[0]]])
     above = mapped(maybe)
-    row = np.full(len(at), -1)
+    row = np.full(len(known), -1)
     row[maybe] = np.arange(len(maybe))
     pairs = pairs[:, row[pairs[0]] >= 0]
-    # At first every word found only in toxic texts stands for them, the more texts the more.
-    picked, force = np.arange(len(maybe)), spread[maybe].astype(np.float64) ** 2
-    for _ in range(PICKS):
+    at, half = row[pairs[0]], pairs[1] % 2
+
+    def learn(picked: np.ndarray, force: np.ndarray) -> np.ndarray:
         x = np.vstack([above[picked], below])
         y = np.concatenate([np.ones(len(picked)), -np.ones(len(below))])
-        w = _linear_machine(x, y, np.concatenate([force / force.sum(), np.full(len(below), 1 / len(below))]))
-        margin = above @ w
-        by_doc = np.lexsort((-margin[row[pairs[0]]], pairs[1]))
-        best = by_doc[np.concatenate([[True], np.diff(pairs[1][by_doc]) > 0])]
-        picked, times = np.unique(row[pairs[0][best]], return_counts=True)
-        force = times.astype(np.float64)
-    table = (base.T @ (to_map @ w[:-1])).astype(np.float64)
-    machine = Machine(table, 1.0, 0.0)
-    machine.slope, machine.shift = _line(machine.margins(texts), labels.astype(np.float64), prior)
-    return machine
+        return _linear_machine(x, y, np.concatenate([force / force.sum(), np.full(len(below), 1 / len(below))]))
+
+    # Each half of the toxic texts is searched by a machine that learned from the other, so a
+    # word is picked because it resembles other texts' insults, not because it was picked before.
+    # At first every word found only in toxic texts stands for them, the more texts the more.
+    picks = []
+    for h in (0, 1):
+        found, texts_with = np.unique(at[half == h], return_counts=True)
+        picks.append((found, texts_with.astype(np.float64) ** 2))
+    for _ in range(PICKS):
+        machines = [learn(*p) if len(p[0]) else np.zeros(above.shape[1]) for p in picks]
+        margin = np.where(half == 0, (above @ machines[1])[at], (above @ machines[0])[at])
+        order = np.lexsort((-margin, pairs[1]))
+        worst = order[np.diff(pairs[1][order], prepend=-1) > 0]
+        picks = [np.unique(at[worst[half[worst] == h]], return_counts=True) for h in (0, 1)]
+        picks = [(found, times.astype(np.float64)) for found, times in picks]
+
+    def machine(w: np.ndarray) -> Machine:
+        return Machine(base.T @ (to_map @ w[:-1]), 1.0, float(w[-1]))
+
+    # The line to log-odds comes from texts that the half's machine has not learned from.
+    margins = np.empty(len(texts))
+    for h in (0, 1):
+        other, mine = machine(machines[1 - h]), np.flatnonzero(np.arange(len(texts)) % 2 == h)
+        held = [texts[i] for i in mine]
+        margins[mine] = np.concatenate([other.margins(held[a:b]) for a, b in slices(held)]) if held else []
+    result = machine(learn(*(np.concatenate(x) for x in zip(*picks, strict=True))))
+    result.slope, result.shift = _line(margins, labels.astype(np.float64), prior)
+    return result
 
 
 def _score(model):
