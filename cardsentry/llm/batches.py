@@ -11,7 +11,9 @@ from cardsentry.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Characters worked on at once; a longer text is a slice of its own.
-SLICE = 1 << 20
+SLICE = 1 << 18
+# Rows turned into Python strings at a time.
+ROWS = 64
 
 
 def slices(texts: list[str | None], size: int = SLICE) -> Iterator[tuple[int, int]]:
@@ -35,7 +37,17 @@ def text_slices(
     A key is the value of the first column, or a tuple of the columns ``names``.
     """
     for batch in batches:
-        texts = batch[text].to_pylist()
-        keys = list(zip(*(batch[n].to_pylist() for n in names), strict=True)) if names else batch.column(0).to_pylist()
-        for a, b in slices(texts, size):
-            yield keys[a:b], texts[a:b]
+        held_keys, held, chars = [], [], 0
+        for lo in range(0, batch.num_rows, ROWS):
+            part = batch.slice(lo, ROWS)
+            keys = zip(*(part[n].to_pylist() for n in names), strict=True) if names else part.column(0).to_pylist()
+            for key, t in zip(keys, part[text].to_pylist(), strict=True):
+                n = len(t or "")
+                if held and chars + n > size:
+                    yield held_keys, held
+                    held_keys, held, chars = [], [], 0
+                held_keys.append(key)
+                held.append(t)
+                chars += n + 1
+        if held:
+            yield held_keys, held

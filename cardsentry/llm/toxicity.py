@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 SPAN, DECAY = 6, 0.85
 LETTERS, TRIPLES = 32, 32**3
 # Landmark words, words of clean texts in a round, and rounds of picking and learning.
-LANDMARKS, CLEAN_WORDS, PICKS = 300, 25_000, 5
+LANDMARKS, CLEAN_WORDS, PICKS = 200, 20_000, 4
 
 # Letters 1 to 26, other bytes above 127 share 27 to 30, 31 opens a word; digits read as the letters they stand in for; 0 is dropped.
 LETTER = np.zeros(256, dtype=np.int64)
@@ -124,6 +124,13 @@ def vectors(words: Spelled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, code, value / lengths(words)[word]
 
 
+def subset(words: Spelled, chosen: np.ndarray) -> Spelled:
+    """The chosen words alone."""
+    size = (words.end - words.start)[chosen]
+    end = np.cumsum(size)
+    return Spelled(words.letters[np.repeat(words.start[chosen] - end + size, size) + np.arange(size.sum())], end - size, end, chosen)
+
+
 @dataclass
 class Machine:
     """Weight of each triple, and the line from a text's worst word to its log-odds."""
@@ -143,14 +150,14 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
-def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 120, penalty: float = 1e-3) -> np.ndarray:
+def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 25, penalty: float = 1e-3) -> np.ndarray:
     """Squared-hinge linear support vector machine by Newton steps on the active rows; the last column of x is 1."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         active = y * (x @ w) < 1
-        a = x[active] * weight[active, None]
-        new = np.linalg.solve(a.T @ x[active] + penalty * np.eye(len(w)), a.T @ y[active])
-        if np.abs(new - w).max() < 1e-6:
+        rows, pull = x[active], weight[active]
+        new = np.linalg.solve((rows.T * pull) @ rows + penalty * np.eye(len(w)), rows.T @ (pull * y[active]))
+        if np.abs(new - w).max() < 1e-3 * np.abs(new).max():
             break
         w = new
     return w
@@ -193,33 +200,21 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     common = common[spread[common] > 0]
     sampled = rng.permutation(np.flatnonzero(clean))
     landmarks = np.concatenate([common, sampled[: LANDMARKS - len(common)]])
-    # Only landmarks, sampled clean words and words of toxic texts need vectors.
-    wanted = np.zeros(len(known), bool)
-    wanted[landmarks] = wanted[sampled[:CLEAN_WORDS]] = wanted[pairs[0]] = True
-    own = np.flatnonzero(wanted)
-    word, code, value = vectors(Spelled(distinct.letters, distinct.start[own], distinct.end[own], own))
-    word = own[word]
-    place = np.full(len(known), -1)
-    place[landmarks] = np.arange(len(landmarks))
-    base = np.zeros((len(landmarks), TRIPLES), np.float32)
-    mine = place[word] >= 0
-    np.add.at(base, (place[word[mine]], code[mine]), value[mine])
-    power, axes = np.linalg.eigh((base @ base.T).astype(np.float64))
+    word, code, value = vectors(subset(distinct, landmarks))
+    base = np.zeros((TRIPLES, len(landmarks)), np.float32)
+    np.add.at(base, (code, word), value)
+    power, axes = np.linalg.eigh((base.T @ base).astype(np.float64))
     use = power > 1e-4 * power.max()
     to_map = axes[:, use] / np.sqrt(power[use])  # kernel values with the landmarks -> vector
 
-    order = np.argsort(word, kind="stable")
-    code, value, edges = code[order], value[order], np.searchsorted(word[order], np.arange(len(known) + 1))
-
     def mapped(chosen: np.ndarray) -> np.ndarray:
-        out = np.empty((len(chosen), int(use.sum()) + 1))
+        out = np.ones((len(chosen), int(use.sum()) + 1), np.float32)
         for lo in range(0, len(chosen), 500):
-            some = chosen[lo : lo + 500]
-            rows = np.zeros((len(some), TRIPLES), np.float32)
-            for i, c in enumerate(some):
-                np.add.at(rows[i], code[edges[c] : edges[c + 1]], value[edges[c] : edges[c + 1]])
-            out[lo : lo + 500, :-1] = (rows @ base.T) @ to_map
-        out[:, -1] = 1
+            word, code, value = vectors(subset(distinct, chosen[lo : lo + 500]))
+            order = np.argsort(word, kind="stable")
+            alike = base[code[order]] * value[order, None].astype(np.float32)
+            alike = np.add.reduceat(alike, np.searchsorted(word[order], np.arange(word.max() + 1)))
+            out[lo : lo + 500, :-1] = alike @ to_map
         return out
 
     negative = sampled[:CLEAN_WORDS]
@@ -234,7 +229,7 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     def learn(picked: np.ndarray, force: np.ndarray) -> np.ndarray:
         x = np.vstack([above[picked], below])
         y = np.concatenate([np.ones(len(picked)), -np.ones(len(below))])
-        return _linear_machine(x, y, np.concatenate([force / force.sum(), np.full(len(below), 1 / len(below))]))
+        return _linear_machine(x, y, np.concatenate([force / force.sum(), np.full(len(below), 1 / len(below))]).astype(np.float32))
 
     # Each half of the toxic texts is searched by a machine that learned from the other, so a
     # word is picked because it resembles other texts' insults, not because it was picked before.
@@ -252,7 +247,7 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
         picks = [(found, times.astype(np.float64)) for found, times in picks]
 
     def machine(w: np.ndarray) -> Machine:
-        return Machine(base.T @ (to_map @ w[:-1]), 1.0, float(w[-1]))
+        return Machine(base @ (to_map @ w[:-1]), 1.0, float(w[-1]))
 
     # The line to log-odds comes from texts that the half's machine has not learned from.
     margins = np.empty(len(texts))
@@ -273,7 +268,7 @@ def _score(model):
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 3000,
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 1600,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chance that each text is toxic: ``id_col``, held_out, score, predicted.
 
