@@ -149,7 +149,7 @@ def _score(model):
     return run
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample: int = 6000,
+def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample: int = 4000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chance that each text is of good quality: ``id_col``, held_out, score, predicted.
 
