@@ -16,7 +16,7 @@ from cardsentry.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Distinct words a task remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def pack_ids(ids: list[int]) -> bytes:
