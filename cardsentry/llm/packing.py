@@ -77,19 +77,20 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
     left = counts.astype(np.int64).copy()
     plan = []
     solution = configurations(lengths, counts, capacity) if len(lengths) else {}
-    fill = {c: sum(int(lengths[i]) for i in c) for c in solution}
-    for config in sorted(solution, key=lambda c: (-fill[c], c)):
-        kinds, n = np.unique(config, return_counts=True)
-        times = min(int(np.ceil(solution[config])), int((left[kinds] // n).min()))
-        # Loose configurations wait for the last step, which sees all that is left.
-        if times > 0 and fill[config] >= capacity - capacity // 512:
+    covered = np.zeros(len(lengths))
+    for config, times in solution.items():
+        np.add.at(covered, list(config), times)
+    # Rounded down, after configurations of lengths that are covered more than once gave way.
+    spare = counts / np.maximum(covered, counts)
+    for config, amount in solution.items():
+        times = int(amount * min(spare[i] for i in config))
+        if times and sum(int(lengths[i]) for i in config) == capacity:  # the last step does better with loose ones
             plan.append((times, config))
-            left[kinds] -= times * n
+            np.subtract.at(left, list(config), times)
     while left.any():
         room, config = capacity, []
-        sizes, amount = lengths[left > 0], left[left > 0]
-        largest = int(np.flatnonzero(left)[-1])
-        while room >= sizes[0]:
+        smallest = int(lengths[left > 0][0])
+        while room >= smallest:
             i = int(np.searchsorted(lengths, room, side="right")) - 1
             while i >= 0 and left[i] <= config.count(i):
                 i -= 1
@@ -102,7 +103,6 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
         times = int((left[kinds] // n).min())
         plan.append((times, tuple(sorted(config))))
         left[kinds] -= times * n
-        assert largest in config and len(amount)
     return plan
 
 
