@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 _DECIMAL = "decimal(38,18)"
 
 
+# Digits with an optional fraction and exponent; a cast alone would also take '12d', '0x1p3' or 'inf'.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_BLANKS = " \t\n\r\f\v"
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_BLANKS))
+
+
 def truncated_integer(text: Column, to: str = "bigint") -> Column:
     """The number a text spells, truncated toward zero; null when it is not a number.
 
@@ -21,21 +30,16 @@ def truncated_integer(text: Column, to: str = "bigint") -> Column:
 
 def is_missing_text(text: Column) -> Column:
     """True for null, blank or 'nan' (any case): the value is simply absent."""
-    t = F.lower(F.trim(text))
+    t = F.lower(_trimmed(text))
     return text.isNull() | (t == "") | (t == "nan")
 
 
 def lenient_double(text: Column) -> Column:
     """The text as a double; null when missing or not a number, and never NaN."""
-    d = text.try_cast("double")
-    return F.when(is_missing_text(text) | F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    t = _trimmed(text)
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def malformed_number(text: Column) -> Column:
     """True when the text is present but spells no number (for example 'abc')."""
-    return ~is_missing_text(text) & text.try_cast("double").isNull()
-
-
-def nan_to_null(c: Column) -> Column:
-    """Replace NaN by null, since NaN compares greater than any number in SQL."""
-    return F.when(~F.isnan(c), c)
+    return ~is_missing_text(text) & ~_trimmed(text).rlike(_NUMBER)

@@ -56,8 +56,12 @@ class BackfillLayout:
         return f"{self.root}/done/slice={slice_id}"
 
 
+# Slice number of the profiles a run starts from: below every slice, also of days before 1970.
+BEFORE_ALL_SLICES = -(1 << 62)
+
+
 def _state_before(spark: SparkSession, layout: BackfillLayout, slice_id: int) -> DataFrame:
-    loaded = read_table(spark, layout.loaded_profiles).withColumn("batch_id", F.lit(-1).cast("long"))
+    loaded = read_table(spark, layout.loaded_profiles).withColumn("batch_id", F.lit(BEFORE_ALL_SLICES).cast("long"))
     cols = ["score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
     parts = [loaded.select("card_id", *cols, "batch_id")]
     if path_exists(spark, layout.state):

@@ -5,7 +5,7 @@
     python -m cardsentry.jobs.cli load-gazetteer   --files PATH --tables ROOT
     python -m cardsentry.jobs.cli ingest-scores    --jdbc-url URL --jdbc-table TABLE --tables ROOT
     python -m cardsentry.jobs.cli score-live       --kafka HOST:PORT --topic TOPIC --tables ROOT [--console]
-    python -m cardsentry.jobs.cli backfill         --messages PATH --tables ROOT [--slice-hours 24]
+    python -m cardsentry.jobs.cli backfill         --messages PATH --tables ROOT --name RUN [--slice-hours 24]
     python -m cardsentry.jobs.cli compact-profiles --tables ROOT
     python -m cardsentry.jobs.cli refresh-profiles --tables ROOT --name LOAD_NAME
     python -m cardsentry.jobs.cli quarantine       --messages PATH --tables ROOT
@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-offsets", type=int, default=1_000_000, help="records per micro-batch at most")
     p.add_argument("--compact-every", type=int, default=100, help="fold stream state every this many batches")
     p = sub.add_parser("backfill")
+    p.add_argument("--name", required=True, help="name of this run; the same name resumes it, another range needs another name")
     p.add_argument("--messages", required=True, help="stored topic records (Parquet)")
     p.add_argument("--tables", required=True)
     p.add_argument("--slice-hours", type=float, default=24.0)
@@ -109,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
         from cardsentry.jobs.backfill import BackfillLayout, run_backfill
 
         run_backfill(spark.read.parquet(args.messages), loads.current_profiles(spark, t["profiles"]),
-                     loads.stored_coordinates(spark, t["gazetteer"]), BackfillLayout(t["backfill"]),
+                     loads.stored_coordinates(spark, t["gazetteer"]), BackfillLayout(f"{t['backfill']}/{args.name}"),
                      int(args.slice_hours * 3600), profile_table=t["profiles"])
     elif args.command == "compact-profiles":
         loads.compact_profiles(spark, t["profiles"])

@@ -11,8 +11,9 @@ from cardsentry.functions.times import parse_transaction_time
 from cardsentry.operators.ordering import dense_index
 
 HISTORY_FIELDS = ["card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt", "status"]
-# A comma outside double quotes: an even number of quotes follows it.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field behind a comma: quoted up to its closing quote, or else up to the next comma.
+# Nothing is read twice, so the time is linear in the line's length.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _TRAILING_SPACE = r"\s+$"
 HEADER_FIELD = "card_id"
 
@@ -29,7 +30,7 @@ def _unquote(field):
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (CSV fields of the right-trimmed line), ``n_fields`` and ``is_header``."""
     stripped = F.regexp_replace(F.col("line"), _TRAILING_SPACE, "")
-    fields = F.transform(F.split(stripped, _UNQUOTED_COMMA, -1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), stripped), F.lit(_FIELD), 1), _unquote)
     return (
         lines.withColumn("_stripped", stripped)
         .withColumn("fields", fields)

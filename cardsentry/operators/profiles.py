@@ -19,7 +19,7 @@ from cardsentry.functions.times import parse_profile_time
 from cardsentry.operators.ordering import dense_index
 
 PROFILE_COLUMNS = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed", "version"]
-DEFAULT_AS_OF = dt.datetime(2024, 1, 10, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
 
 
 def parse_profiles(rows: DataFrame) -> DataFrame:

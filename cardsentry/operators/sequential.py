@@ -244,7 +244,6 @@ def fold_verdict_states(
     order: tuple[str, str],
     num_chunks: int | None = None,
     params: RuleParams = RuleParams(),
-    max_rounds: int = 50,
     bounded_input: bool = False,
 ) -> DataFrame:
     """Attach to every row the state it is scored against under sequential feedback.
@@ -326,7 +325,8 @@ def fold_verdict_states(
             *spec.columns, F.lit(False).alias("dirty"), *[F.lit(None).cast("double").alias(f"in_{s}") for s in _STATE])
         return rest.unionByName(clean).unionByName(redone)
 
-    for _ in range(max_rounds):
+    # Every round settles at least the first partition that is still open, so this ends.
+    while True:
         inputs = summary.join(F.broadcast(overrides.withColumn("has_ov", F.lit(True))), "part_id", "left")
         inputs = inputs.withColumn("has_ov", F.coalesce("has_ov", F.lit(False)))
         chain = inputs.coalesce(1).mapInPandas(_chain(max_speed), chain_schema).checkpoint(eager=True)
@@ -349,8 +349,6 @@ def fold_verdict_states(
             break
         overrides = overrides.join(wrong.select("part_id"), "part_id", "left_anti").unionByName(wrong).checkpoint(
             eager=True)
-    else:
-        raise RuntimeError("sequential fold did not settle")
 
     helper = ["_part", "_seq", "_seg", "_lead", "_first", "_known", "dirty", "_o1", "_o2",
               *[f"in_{s}" for s in _STATE], *[f"_after_{s}" for s in _STATE]]

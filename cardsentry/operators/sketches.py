@@ -2,37 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from cardsentry.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Below this estimate a day's distinct count is recomputed exactly.
-EXACT_BELOW = 1000
+# Theta sketches keep up to 2**DISTINCT_LOG hashes: exact below that, and within about 1% beyond.
+DISTINCT_LOG = 14
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Keys that the frequent-items sketch follows; counts are off by at most a few rows in this many.
+TRACKED = 10_000
 
 
 def distinct_per_day(rows: DataFrame, key: str, day: str) -> DataFrame:
-    """``est_<key>s``-style estimate per day: HyperLogLog++, exact for small days.
-
-    A day whose estimate is small is counted exactly from its own rows; those
-    rows are few by definition, so the exact pass stays cheap.
-    """
-    est = rows.groupBy(day).agg(F.approx_count_distinct(key, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(day)
-    exact = rows.join(small, day, "left_semi").groupBy(day).agg(F.count_distinct(key).alias("_exact"))
-    return est.join(exact, day, "left").select(
-        day, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
-    )
+    """Estimated distinct keys per day, in one pass."""
+    sketch = F.theta_sketch_agg(key, DISTINCT_LOG)
+    return rows.groupBy(day).agg(F.theta_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def quantiles_per_day(rows: DataFrame, value: str, day: str, qs: list[float]) -> DataFrame:
@@ -43,38 +27,9 @@ def quantiles_per_day(rows: DataFrame, value: str, day: str, qs: list[float]) ->
     return g.select(day, "n", *[F.col("_q")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(qs)])
 
 
-def _local_heavy(key: str, share: float):
-    """Per partition: keys holding at least ``share`` of that partition's rows."""
-
-    def run(batches):
-        counts: Counter = Counter()
-        total = 0
-        for rb in batches:
-            col = rb.column(key)
-            vc = pa.compute.value_counts(col.drop_null())
-            for item in vc.to_pylist():
-                if item["values"] is not None:
-                    counts[item["values"]] += item["counts"]
-            total += rb.num_rows - col.null_count
-        hot = [k for k, c in counts.items() if c >= share * total] if total else []
-        yield pa.RecordBatch.from_arrays([pa.array(hot, type=pa.string())], names=[key])
-
-    return run
-
-
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys carrying at least ``share`` of all non-null rows, with their exact counts.
-
-    A key with a global share of at least ``share`` has at least that share in
-    some partition, so the union of per-partition heavy keys (at most 1/share
-    per partition) contains every answer.  Only those candidates are counted
-    exactly, against a broadcast of the candidate list, whose size is bounded
-    by partitions / share.
-    """
-    # The key column alone is materialised once; both passes below read it.
-    keyed = rows.where(F.col(key).isNotNull()).select(key).checkpoint(eager=True)
-    candidates = keyed.mapInArrow(_local_heavy(key, share), T.StructType([T.StructField(key, T.StringType())]))
-    candidates = candidates.distinct()
-    n = keyed.count()
-    counts = keyed.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    return counts.where(F.col("c") >= F.lit(share * n)).select(key, F.col("c").cast("double").alias("est_count"))
+    """Keys carrying at least ``share`` of all non-null rows, with their estimated counts, in one pass."""
+    top = rows.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({key}, {int(1 / share) + 1}, {TRACKED})").alias("top"))
+    return top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("double").alias("est_count"))

@@ -90,7 +90,7 @@ def card_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     t = typed(spark, data_dir).where(
         F.col("card_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_dt").isNotNull())
     return t.groupBy("card_id", F.to_date("transaction_dt").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_txn"), F.sum("amount").alias("total_amount"), F.max("amount").alias("max_amount"),
+        F.count(F.lit(1)).alias("n_txn"), F.try_sum("amount").alias("total_amount"), F.max("amount").alias("max_amount"),
     )
 
 

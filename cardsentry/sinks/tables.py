@@ -49,18 +49,22 @@ def read_batches_before(spark: SparkSession, root: str, batch_id: int | None, sc
     return df
 
 
-def replace_table(df: DataFrame, root: str) -> str:
+def replace_table(df: DataFrame, root: str, beside: dict[str, DataFrame] | None = None) -> str:
     """Write ``df`` as a new snapshot of table ``root`` and switch readers to it at once.
 
     The snapshot is written in full to a fresh folder; only then is a new
     pointer file naming it created (written aside, then renamed into place).
     Readers follow the newest pointer, so a failed write leaves the previous
     snapshot current, never a half-written table, and nothing is deleted.
+    Tables in ``beside`` belong to the snapshot and are published with it; see
+    ``read_beside``.
     """
     spark = df.sparkSession
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     snap = f"{root}/snapshots/{stamp}"
     df.write.mode("errorifexists").parquet(snap)
+    for name, extra in (beside or {}).items():
+        extra.write.mode("errorifexists").parquet(f"{snap}-{name}")
     fs, final = _fs(spark, f"{root}/{POINTER_PREFIX}{stamp}")
     _, tmp = _fs(spark, f"{root}/.pending-{stamp}")
     out = fs.create(tmp, False)
@@ -93,3 +97,9 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """Read the current snapshot of table ``root``."""
     return spark.read.parquet(current_snapshot(spark, root))
+
+
+def read_beside(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table published as ``name`` with the current snapshot of ``root``, if there is one."""
+    path = f"{current_snapshot(spark, root)}-{name}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
