@@ -7,8 +7,9 @@
    prefix trie.  Matching starts with whole labels and shortens the prefix until
    the chance of finding a pair at the threshold reaches the target recall.
 3. A walk over each sorted tree keeps a few mutually different leaders per
-   prefix and ties every text to all leaders it loosely resembles.  Two texts at
-   the threshold always share a leader, so no pair is listed here.
+   prefix.  Every text is tied to one leader, and leaders that the same text
+   loosely resembles are tied to each other.  Two texts at the threshold resemble
+   a common leader, so they end up together without listing pairs.
 4. The components of these ties are compared exactly, on whole shingle sets, in
    blocks.  Only link counts and a spanning tree of the links leave a block.
 """
@@ -71,44 +72,63 @@ def _signatures(shingle: int):
     return run
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each text of a sorted tree to the leaders of its prefix that it resembles.
+class Leaders:
+    """Mutually different texts of one prefix, and which of them are known to hang together."""
+
+    def __init__(self):
+        self.labels, self.ids, self.root = np.zeros((0, TREES * LABEL), np.uint16), np.zeros(0, np.int64), []
+
+    def _top(self, i: int) -> int:
+        while self.root[i] != i:
+            i = self.root[i]
+        return i
+
+    def tie(self, labels: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tie texts to the leaders they resemble; texts unlike any become leaders.
+
+        Returns one tie per text at most, and one per two groups of leaders that
+        a text brings together.
+        """
+        alike = [(labels == leader).mean(1) for leader in self.labels]
+        covered = np.zeros(len(ids), bool)
+        for a in alike:
+            covered |= a >= NEAR_LEADER
+        new = []
+        while not covered.all():
+            i = int(np.argmin(covered))
+            new.append(i)
+            alike.append((labels == labels[i]).mean(1))
+            covered |= alike[-1] >= NEAR_LEADER
+        self.labels, self.ids = np.vstack([self.labels, labels[new]]), np.concatenate([self.ids, ids[new]])
+        self.root += range(len(self.root), len(self.ids))
+        near = np.stack(alike) >= TIED
+        first = near.argmax(0)
+        left, right = [ids], [self.ids[first]]
+        other, text = np.nonzero(near)
+        for a, b in np.unique(np.stack([first[text], other], 1)[first[text] != other], axis=0).tolist():
+            a, b = self._top(a), self._top(b)
+            if a != b:
+                self.root[max(a, b)] = min(a, b)
+                left.append(self.ids[[a]])
+                right.append(self.ids[[b]])
+        return np.concatenate(left), np.concatenate(right)
 
-    Only the leaders of the current prefix are kept from row to row.
-    """
-    at, leaders, names = None, np.zeros((0, TREES * LABEL), np.uint16), []
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the texts of sorted trees together; only the current prefix's leaders are kept from row to row."""
+    at, leaders = None, Leaders()
     for batch in batches:
-        keys = np.stack([batch["tree"].to_numpy(zero_copy_only=False), batch["prefix"].to_numpy(zero_copy_only=False)])
-        ids = batch["doc"].to_numpy(zero_copy_only=False)
-        sigs = batch["labels"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint16).reshape(len(ids), -1)
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
-        left, right = [], []
+        tree, prefix, ids = (batch[c].to_numpy(zero_copy_only=False) for c in ("tree", "prefix", "doc"))
+        if not len(ids):
+            continue
+        labels = batch["labels"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint16).reshape(len(ids), -1)
+        cuts = np.flatnonzero((tree[1:] != tree[:-1]) | (prefix[1:] != prefix[:-1])) + 1
+        ties = []
         for lo, hi in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            if lo == hi:
-                continue
-            key = (keys[0, lo], keys[1, lo])
-            if key != at:
-                at, leaders, names = key, leaders[:0], []
-            mine, covered = sigs[lo:hi], np.zeros(hi - lo, bool)
-
-            def tie(leader, name, mine=mine, covered=covered, lo=lo):
-                alike = (mine == leader).mean(1)
-                covered |= alike >= NEAR_LEADER
-                near = np.flatnonzero(alike >= TIED)
-                left.append(ids[lo + near])
-                right.append(np.full(len(near), name))
-
-            for leader, name in zip(leaders, names, strict=True):
-                tie(leader, name)
-            new = []
-            while not covered.all():
-                i = int(np.argmin(covered))
-                new.append(i)
-                tie(mine[i], ids[lo + i])
-                covered[i] = True
-            leaders = np.vstack([leaders, mine[new]])
-            names = [*names, *ids[lo + np.array(new, dtype=np.int64)]]
-        a, b = np.concatenate(left), np.concatenate(right)
+            if (tree[lo], prefix[lo]) != at:
+                at, leaders = (tree[lo], prefix[lo]), Leaders()
+            ties.append(leaders.tie(labels[lo:hi], ids[lo:hi]))
+        a, b = (np.concatenate(x) for x in zip(*ties, strict=True))
         yield pa.record_batch({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
 
 
@@ -196,7 +216,7 @@ def similar_documents(
     walk = (
         places.join(shared, ["tree", "prefix"]).join(kept.select("rep", "labels"), "rep")
         .withColumnRenamed("rep", "doc")
-        .repartition("tree", "prefix").sortWithinPartitions("tree", "prefix", "labels", "doc")
+        .repartition("tree", "prefix").sortWithinPartitions("tree", "prefix", "doc")
         .mapInArrow(_walk, "a long, b long")
     )
     clusters = connected_components(walk.distinct())
