@@ -106,6 +106,23 @@ def control_limits(history: DataFrame, params: UclParams = UclParams()) -> DataF
     )
 
 
+def category_limits(history: DataFrame, terminals: DataFrame, params: UclParams = UclParams()) -> DataFrame:
+    """UCL per card and merchant category, from the n newest genuine amounts in each.
+
+    Rows at terminals that are not registered or have no category are left out.
+    """
+    known = terminals.select("pos_id", F.regexp_replace("category", r"^[ \t\r\n]+|[ \t\r\n]+$", "").alias("category"))
+    rows = _eligible_history(history).join(known.where("category <> ''"), "pos_id")
+    w = Window.partitionBy("card_id", "category").orderBy(F.desc("transaction_dt"), F.desc("row_id"))
+    amount = F.col("amount").cast("double")
+    return (
+        rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= params.n)
+        .groupBy("card_id", "category")
+        .agg(F.count(F.lit(1)).cast("int").alias("n_amounts"),
+             (F.avg(amount) + F.lit(params.k) * F.stddev_pop(amount)).alias("ucl"))
+    )
+
+
 def build_profiles(history: DataFrame, scores: DataFrame, params: UclParams = UclParams()) -> DataFrame:
     """Profiles rebuilt from history and member scores, one per card with genuine history.
 

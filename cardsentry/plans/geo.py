@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import geo as GF
+from cardsentry.jobs import loads
 from cardsentry.operators import enrich as E
 from cardsentry.operators import gazetteer as G
 from cardsentry.operators import profiles as P
 from cardsentry.operators.previous import with_previous
 from cardsentry.plans.inputs import coordinates, current_profiles, gazetteer_first, history, session, typed
+from cardsentry.session import new_work_dir
+from cardsentry.sinks.tables import read_table
 from cardsentry.sources import tables as S
 
 
@@ -33,9 +36,11 @@ def filter_valid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gazetteer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postcode-to-coordinates table: first line per postcode, with validity."""
+    """The stored postcode-to-coordinates table: first line per postcode, with validity."""
     session(spark)
-    return G.gazetteer_table(S.gazetteer_rows(spark, data_dir))
+    root = new_work_dir(spark, "gazetteer")
+    loads.load_gazetteer(S.gazetteer_rows(spark, data_dir), root)
+    return read_table(spark, root)
 
 
 def gazetteer_quality(spark: SparkSession, data_dir: str) -> DataFrame:

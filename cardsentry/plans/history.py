@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.jobs import loads
 from cardsentry.operators import history as H
 from cardsentry.plans.inputs import history, session
+from cardsentry.session import new_work_dir
+from cardsentry.sinks.tables import read_table, replace_table
 from cardsentry.sources import tables as S
 
 
@@ -31,15 +34,19 @@ def history_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank and short history lines, set aside with their field count."""
+    """Blank and short history lines, as set aside in their own table with their field count."""
     session(spark)
-    return H.quarantine_history(S.history_lines(spark, data_dir))
+    root = new_work_dir(spark, "history-aside")
+    replace_table(H.quarantine_history(S.history_lines(spark, data_dir)), root)
+    return read_table(spark, root)
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, numbered history ledger."""
+    """The stored ledger after loading the typed, numbered history rows; bad lines are set aside."""
     session(spark)
-    return history(spark, data_dir)
+    root = new_work_dir(spark, "history")
+    loads.load_history(S.history_lines(spark, data_dir), f"{root}/ledger", f"{root}/aside")
+    return read_table(spark, f"{root}/ledger")
 
 
 def history_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +84,6 @@ def fraud_label_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5)
     """
     from cardsentry.operators import model as ML
     from cardsentry.plans.inputs import coordinates
-    from cardsentry.session import new_work_dir
 
     session(spark)
     rows = ML.labelled_rows(history(spark, data_dir))

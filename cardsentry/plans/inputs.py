@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsentry.jobs import loads
 from cardsentry.operators import gazetteer as G
 from cardsentry.operators import history as H
 from cardsentry.operators import messages as M
 from cardsentry.operators import profiles as P
 from cardsentry.operators import scoring as SC
-from cardsentry.session import configure
+from cardsentry.session import configure, new_work_dir
 from cardsentry.sources import tables as S
 
 
@@ -33,6 +34,13 @@ def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.latest_profiles(profile_versions(spark, data_dir))
 
 
+def stored_profile_table(spark: SparkSession, data_dir: str) -> str:
+    """Load every profile file into a new versioned profile table; returns its folder."""
+    root = new_work_dir(spark, "profiles")
+    loads.load_profile_files(spark, S.lookup_rows(spark, data_dir), root)
+    return root
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded, typed and numbered history ledger rows."""
     return H.load_history(S.history_lines(spark, data_dir))

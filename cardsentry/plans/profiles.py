@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from cardsentry.config import GENUINE
 from cardsentry.functions import keys as K
 from cardsentry.functions import times as TM
+from cardsentry.jobs import loads
 from cardsentry.operators import profiles as P
-from cardsentry.plans.inputs import current_profiles, history, sequential, session, typed
+from cardsentry.plans.inputs import current_profiles, history, sequential, session, stored_profile_table, typed
 from cardsentry.plans.inputs import profile_versions as parsed_versions
+from cardsentry.session import new_work_dir
+from cardsentry.sinks.tables import read_table
 from cardsentry.sources import tables as S
 
 _VERSION_COLUMNS = ["card_id", "version", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
 
 
+def _appended(spark: SparkSession, table: str, rows: DataFrame, load_name: str) -> DataFrame:
+    """Append ``rows`` to the stored profile table as one load and read that load back."""
+    loads.append_profile_versions(spark, table, rows, load_name)
+    return read_table(spark, table).where(F.col("load_file") == load_name).select(*rows.columns)
+
+
 def normalize_card_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw card id spelling in the profile files and its normalised key."""
     session(spark)
@@ -52,9 +61,9 @@ def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current profiles after loading every profile file in version order."""
+    """The current profiles of the stored table after loading every profile file into it."""
     session(spark)
-    return current_profiles(spark, data_dir)
+    return loads.current_profiles(spark, stored_profile_table(spark, data_dir))
 
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +81,11 @@ def profile_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = P.DEF
 
 
 def profile_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versioned profile table compacted to each card's five newest versions."""
+    """The stored profile table after compaction to each card's five newest versions."""
     session(spark)
-    return P.newest_versions(parsed_versions(spark, data_dir)).select(*_VERSION_COLUMNS)
+    table = stored_profile_table(spark, data_dir)
+    loads.compact_profiles(spark, table)
+    return read_table(spark, table).select(*_VERSION_COLUMNS)
 
 
 def profile_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +95,11 @@ def profile_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles rebuilt from history and member scores."""
+    """Profiles rebuilt from history and member scores, appended to a profile table as one load."""
     session(spark)
-    return P.build_profiles(history(spark, data_dir), S.member_scores(spark, data_dir))
+    built = P.build_profiles(history(spark, data_dir), S.member_scores(spark, data_dir)).checkpoint()
+    loads.append_profile_versions(spark, new_work_dir(spark, "profiles"), built.withColumn("malformed", F.lit(False)), "build")
+    return built
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +110,12 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current profiles with limits and scores refreshed from history and member scores."""
+    """Profiles refreshed from history and member scores, as appended to the stored table."""
     session(spark)
+    table = stored_profile_table(spark, data_dir)
     built = P.build_profiles(history(spark, data_dir), S.member_scores(spark, data_dir))
-    return P.refresh_profiles(current_profiles(spark, data_dir), built)
+    refreshed = P.refresh_profiles(loads.current_profiles(spark, table), built)
+    return _appended(spark, table, refreshed, "refresh")
 
 
 def lookup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,24 +144,26 @@ def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile state after sequential scoring: last genuine place and time moved forward."""
+    """Last genuine place and time moved forward by sequential scoring, as appended to the stored table."""
     session(spark)
+    table = stored_profile_table(spark, data_dir)
     seq = sequential(spark, data_dir).where(F.col("status") == GENUINE)
     last = seq.groupBy("card_id").agg(
         F.max(F.struct("transaction_dt", "txn_id", "postcode")).alias("_g")
     ).select("card_id", F.col("_g.postcode").alias("last_postcode"), F.col("_g.transaction_dt").alias("last_transaction_dt"))
-    prof = current_profiles(spark, data_dir).select("card_id", "score", "ucl", "malformed")
-    return last.join(prof, "card_id", "inner").select(
+    prof = loads.current_profiles(spark, table).select("card_id", "score", "ucl", "malformed")
+    moved = last.join(prof, "card_id", "inner").select(
         "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"
     )
+    return _appended(spark, table, moved, "advance")
 
 
 def member_score_ingest(spark: SparkSession, data_dir: str, num_ranges: int = 8) -> DataFrame:
-    """The member-score extract read in parallel member_id ranges."""
-    from cardsentry.sources.ranges import read_in_ranges
-
+    """The score table after reading the member-score extract in parallel member_id ranges."""
     session(spark)
-    return read_in_ranges(S.member_scores(spark, data_dir), "member_id", num_ranges)
+    root = new_work_dir(spark, "member-scores")
+    loads.ingest_member_scores(S.member_scores(spark, data_dir), root, num_ranges)
+    return read_table(spark, root)
 
 
 # DuckDB SQL stating the key normalisation and the score extract, over the raw tables as views.

@@ -14,6 +14,8 @@ HISTORY_LINES = "history_lines"
 LOOKUP_ROWS = "lookup_rows"
 GAZETTEER_ROWS = "gazetteer_rows"
 MEMBER_SCORES = "member_scores"
+TERMINALS = "terminals"
+TERMINAL_READS = "terminal_reads"
 
 CARD_MESSAGE_COLUMNS = ["msg_id", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
 HISTORY_LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -66,6 +68,16 @@ def gazetteer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, GAZETTEER_ROWS).select(*GAZETTEER_ROW_COLUMNS)
 
 
+def terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of point-of-sale terminals with their merchant category."""
+    return read_table(spark, data_dir, TERMINALS).select("pos_id", "category")
+
+
+def terminal_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card read that terminals reported, in any order."""
+    return read_table(spark, data_dir, TERMINAL_READS).select("pos_id", "card_id", "read_at")
+
+
 def member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit score per card holder, as extracted from the relational store."""
     return read_table(spark, data_dir, MEMBER_SCORES).select(*MEMBER_SCORE_COLUMNS)
