@@ -102,7 +102,6 @@ def main(argv: list[str] | None = None) -> None:
             live.ScoringLayout(t["live"]),
             available_now=False,
             sink_format="console" if args.console else None,
-            bounded_batches=True,
             compact_every=args.compact_every,
         )
         query.awaitTermination()

@@ -171,14 +171,11 @@ def emit_rows(rows: DataFrame, layout: ScoringLayout, batch_id: int, sink_format
 
 def score_batch_fn(layout: ScoringLayout, coords: DataFrame, params: RuleParams = RuleParams(),
                    sink_format: str | None = None, sink_options: dict[str, str] | None = None,
-                   bounded_batches: bool = False, compact_every: int | None = None):
+                   compact_every: int | None = None):
     """The ``foreachBatch`` function: score one micro-batch and write its partitions.
 
-    ``bounded_batches`` declares that the source caps each micro-batch (for
-    example Kafka's maxOffsetsPerTrigger) at a size one task can fold, so
-    whole cards are folded directly in one pass.  ``compact_every`` folds the
-    state of all earlier batches into the loaded snapshot every that many
-    batches, so each batch reads a bounded number of state partitions; only
+    ``compact_every`` folds the state of all earlier batches into the loaded
+    snapshot every that many batches, so each batch reads a bounded number of state partitions; only
     committed batches are folded, so a replayed batch still sees its own input state.
     """
 
@@ -188,8 +185,7 @@ def score_batch_fn(layout: ScoringLayout, coords: DataFrame, params: RuleParams
             compact_stream_state(spark, layout, batch_id - 1)
         state = state_before(spark, layout, batch_id)
         txns = typed_transactions(spread_scan(batch), KAFKA_COLUMNS)
-        scored = score_arrival_order(enrich_transactions(txns, state, coords), params,
-                                     bounded_input=bounded_batches)
+        scored = score_arrival_order(enrich_transactions(txns, state, coords), params)
         # The verdicts are written first and read back, so every later write of
         # this batch derives from one materialised result.
         target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, batch_id)
@@ -212,7 +208,6 @@ def start_stream_scoring(
     available_now: bool = True,
     sink_format: str | None = None,
     sink_options: dict[str, str] | None = None,
-    bounded_batches: bool = False,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start scoring the message stream.
@@ -225,7 +220,7 @@ def start_stream_scoring(
     if not path_exists(spark, layout.loaded_profiles):
         publish_starting_profiles(starting_profiles, layout)
     writer = messages.writeStream.foreachBatch(
-        score_batch_fn(layout, coords, params, sink_format, sink_options, bounded_batches, compact_every)
+        score_batch_fn(layout, coords, params, sink_format, sink_options, compact_every)
     ).option("checkpointLocation", layout.checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

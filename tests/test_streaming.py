@@ -68,10 +68,10 @@ def test_replayed_batch_leaves_outputs_unchanged(spark, tiny_dir, scratch):
     assert sorted(map(tuple, spark.read.parquet(layout.ledger).collect())) == sorted(map(tuple, before))
 
 
-def test_bounded_batches_give_the_same_verdicts(spark, tiny_dir, replay, scratch):
-    layout = SS.ScoringLayout(scratch + "/bounded")
+def test_compacted_state_gives_the_same_verdicts(spark, tiny_dir, replay, scratch):
+    layout = SS.ScoringLayout(scratch + "/compacted")
     q = SS.start_stream_scoring(replayed_message_stream(spark, replay), *_start(spark, tiny_dir), layout,
-                                bounded_batches=True, compact_every=2)
+                                compact_every=2)
     q.awaitTermination()
     got = {r.txn_id: r.status for r in SS.read_verdicts(spark, layout).collect()}
     assert got == _batch_verdicts(spark, tiny_dir)
