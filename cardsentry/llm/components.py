@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.storage import stored
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     """Row count and order-free checksum of an edge table."""
@@ -26,24 +28,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one node has very many edges.  Self-loops keep lone nodes; null ends are
     ignored.
     """
-    pairs = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna()
-    loops = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    cur = (
-        pairs.where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct().checkpoint()
-    )
+    pairs = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna(), "edges")
+    loops = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    cur = stored(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = _fingerprint(cur)
     while before[0]:
         both = cur.union(cur.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = large.checkpoint()
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = stored(large.distinct(), "larger-neighbours")
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")
         ).select("e.a", "e.b")
-        cur = small.where("a <> b").distinct().checkpoint()
+        cur = stored(small.where("a <> b").distinct(), "links")
         after = _fingerprint(cur)
         if after == before:
             break

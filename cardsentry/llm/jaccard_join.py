@@ -34,8 +34,8 @@ ship_with_tasks(__name__)
 TREES, LABEL = 16, 4
 # A text this close to a leader needs no leader of its own; one less close is tied to it all the same.
 NEAR_LEADER, TIED = 0.85, 0.4
-# Shingle sets compared with each other in one task.
-BLOCK = 256
+# Shingle sets in a block, and shingles of all its sets; one task compares two blocks.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 20
 
 
 def prefix_length(threshold: float, recall: float) -> int:
@@ -67,6 +67,7 @@ def _signatures(shingle: int):
                 "doc": pa.array([ids[i] for i in some], pa.int64()),
                 "digest_1": pa.array(digest[0]), "digest_2": pa.array(digest[1]),
                 "labels": pa.FixedSizeListArray.from_arrays(pa.array(labels), TREES).cast(pa.list_(pa.int64())),
+                "size": pa.array(count[some].astype(np.int64)),
             })
 
     return run
@@ -205,10 +206,10 @@ def similar_documents(
     without an id are left out, and other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
-    signed = stored(texts.mapInArrow(_signatures(shingle), "doc long, digest_1 long, digest_2 long, labels array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(_signatures(shingle), "doc long, digest_1 long, digest_2 long, labels array<long>, size long"), "signatures")
     digest = ["digest_1", "digest_2"]
     kept = stored(signed.groupBy(*digest).agg(
-        F.min("doc").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("labels").alias("labels")), "representatives")
+        F.min("doc").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("labels").alias("labels"), F.max("size").alias("size")), "representatives")
 
     cut = F.shiftright("label", 16 * (LABEL - prefix_length(threshold, recall)))
     places = kept.select("rep", F.posexplode("labels").alias("tree", "label")).select("rep", "tree", cut.alias("prefix"))
@@ -219,11 +220,14 @@ def similar_documents(
         .repartition("tree", "prefix").sortWithinPartitions("tree", "prefix", "doc")
         .mapInArrow(_walk, "a long, b long")
     )
-    clusters = connected_components(walk.distinct())
+    clusters = connected_components(walk)
 
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("long").alias("blocks"))
+    clusters = stored(clusters.join(kept.select(F.col("rep").alias("node"), "copies", "size"), "node"), "clusters")
+    # Few sets in a block when they are large, so that its memory is bounded.
+    sizes = clusters.groupBy("component").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("blocks"))
     members = (
-        clusters.join(sizes, "component").join(kept.select(F.col("rep").alias("node"), "copies"), "node")
+        clusters.join(sizes, "component")
         .select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "copies", "blocks")
         .withColumn("part", F.pmod(F.xxhash64("doc"), "blocks"))
     )
