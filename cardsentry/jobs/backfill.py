@@ -32,6 +32,10 @@ class BackfillLayout:
 
     root: str
 
+    @property
+    def recorded_input(self) -> str:
+        return f"{self.root}/recorded-input"
+
     @property
     def inputs(self) -> str:
         return f"{self.root}/typed"
@@ -73,6 +77,19 @@ def _state_before(spark: SparkSession, layout: BackfillLayout, slice_id: int) ->
     )
 
 
+def record_input(messages: DataFrame, layout: BackfillLayout, slice_seconds: int) -> None:
+    """Note which records and slice length a run has; refuse to resume it with others."""
+    spark = messages.sparkSession
+    found = messages.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.xxhash64(*messages.columns).cast("decimal(38,0)")), F.lit(0)).cast("string").alias("checksum"),
+    ).withColumn("slice_seconds", F.lit(slice_seconds)).first()
+    if not path_exists(spark, layout.recorded_input):
+        replace_table(spark.createDataFrame([found], "records long, checksum string, slice_seconds int"), layout.recorded_input)
+    elif tuple(read_table(spark, layout.recorded_input).first()) != tuple(found):
+        raise ValueError(f"{layout.root} holds a backfill of other records or another slice length; give this one its own name")
+
+
 def run_backfill(
     messages: DataFrame,
     starting_profiles: DataFrame,
@@ -88,8 +105,10 @@ def run_backfill(
     ``starting_profiles`` is the current profile per card before the range;
     ``coords`` holds usable (postcode, lat, lon).  With ``profile_table``, the
     final card state is appended to that versioned profile table as a new load.
+    A folder that holds a run over other records is refused with a ValueError.
     """
     spark = messages.sparkSession
+    record_input(messages, layout, slice_seconds)
     if not path_exists(spark, f"{layout.inputs}/_SUCCESS"):
         typed = typed_transactions(messages).withColumn(
             "slice_id",
