@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 GRAMS = 1 << 15
 # Triples next to each other overlap, so a text counts as at most this many independent ones.
 INDEPENDENT = 60.0
+# Triples that the whole corpus counts for in the letter statistics of each language.
+CORPUS_TRIPLES = 2000.0
 # Rows that a parent's shares count for in the smoothed shares of a suffix or host.
 PARENT_ROWS = 20.0
 
@@ -61,18 +63,30 @@ def _count(languages: list[str]):
     return run
 
 
+def letter_statistics(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log chance of every triple in each language, and its mean over the language's own triples.
+
+    A language with few texts leans on the whole corpus, one with many on itself.
+    """
+    corpus = counts.sum(0) + 0.5
+    size = counts.sum(1, keepdims=True)
+    table = np.log((counts + CORPUS_TRIPLES * corpus / corpus.sum()) / (size + CORPUS_TRIPLES))
+    return table, (counts * table).sum(1) / np.maximum(size[:, 0], 1.0)
+
+
 def _likelihoods(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table, usual = shared.value
         for rows, texts in text_slices(batches, names=("id", "declared", "suffix", "host")):
             owner, code = letter_triples(texts)
             n = np.bincount(owner, minlength=len(texts))
-            scale = np.minimum(n, INDEPENDENT) / np.maximum(n, 1)
-            like = np.stack([np.bincount(owner, row[code], len(texts)) * scale for row in table], axis=1)
+            mean = np.stack([np.bincount(owner, row[code], len(texts)) for row in table], axis=1) / np.maximum(n, 1)[:, None]
+            like = mean * np.minimum(n, INDEPENDENT)[:, None]
             names, kinds = ("id", "declared", "suffix", "host"), (pa.int64(), pa.string(), pa.string(), pa.string())
             yield pa.record_batch({
                 **{k: pa.array([r[i] for r in rows], kinds[i]) for i, k in enumerate(names)},
-                "letters": pa.array(n), "text": pa.array(like.tolist(), pa.list_(pa.float64())),
+                "letters": pa.array(n), "fit": pa.array((mean - usual).max(1), mask=n == 0),
+                "text": pa.array(like.tolist(), pa.list_(pa.float64())),
             })
 
     return run
@@ -88,37 +102,40 @@ def _total(a: Column) -> Column:
 
 def identify_language(
     docs: DataFrame, text: Column, declared: Column, suffix: Column, host: Column,
-    id_col: str = "doc_id", min_rows: int = 20,
+    id_col: str = "doc_id",
 ) -> DataFrame:
-    """Most likely language of every row: ``id_col``, language, confidence, letters.
+    """Most likely language of every row: ``id_col``, language, confidence, letters, fit.
 
     ``declared`` is the language that the markup or catalogue names; only its
-    part before a hyphen or underscore counts, in lower case.  The languages are those
-    declared by at least ``min_rows`` rows (by any, if none is so frequent), and
-    texts that declare them are what the letter statistics are counted on.  Null evidence
-    says nothing.  Rows without letters have a null language and confidence 0;
-    so has every row if nothing is declared anywhere.
+    part before a hyphen or underscore counts, in lower case.  The languages are all
+    that any row declares, and texts that declare them are what the letter statistics
+    are counted on.  Null evidence says nothing.  Rows without letters have a null
+    language and confidence 0; so has every row if nothing is declared anywhere.
+
+    ``confidence`` compares the known languages with each other only.  ``fit`` tells
+    whether the text is in any of them: its mean log likelihood per letter triple
+    less what is usual in a language's own texts, for the language where that is
+    highest.  It is near 0 for ordinary texts and null without letters.
     """
     spark = docs.sparkSession
     tag = F.lower(F.regexp_extract(F.trim(declared.cast("string")), r"^([A-Za-z]{2,8})", 1))
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.when(tag != "", tag).alias("declared"),
         suffix.cast("string").alias("suffix"), host.cast("string").alias("host"), text.cast("string").alias("text"))
-    tags = rows.where("declared is not null").groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
     # Language codes of two to eight letters: a short list in any corpus.
-    found = tags.where(F.col("n") >= min_rows).collect() or tags.collect()
-    languages = sorted(r["declared"] for r in found)
+    languages = sorted(r["declared"] for r in rows.where("declared is not null").select("declared").distinct().collect())
     if not languages:
         return rows.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
-                           F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\P{L}", "")).cast("long").alias("letters"))
+                           F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\P{L}", "")).cast("long").alias("letters"),
+                           F.lit(None).cast("double").alias("fit"))
     cells = rows.where(F.col("declared").isin(languages)).select("declared", "text").mapInArrow(
         _count(languages), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    counts = np.full((len(languages), GRAMS), 0.5)
+    counts = np.zeros((len(languages), GRAMS))
     table = cells.toArrow()  # at most GRAMS numbers for each language
     np.add.at(counts.reshape(-1), table["cell"].to_numpy(), table["n"].to_numpy())
-    shared = spark.sparkContext.broadcast(np.log(counts / counts.sum(1, keepdims=True)))
+    shared = spark.sparkContext.broadcast(letter_statistics(counts))
     seen = stored(rows.mapInArrow(
-        _likelihoods(shared), "id long, declared string, suffix string, host string, letters long, text array<double>"), "languages")
+        _likelihoods(shared), "id long, declared string, suffix string, host string, letters long, fit double, text array<double>"), "languages")
 
     names = F.array(*[F.lit(x) for x in languages])
     best = F.when(F.col("letters") > 0, F.array_position("text", F.array_max("text")).cast("int") - 1)
@@ -157,4 +174,4 @@ def identify_language(
         F.col("id").alias(id_col),
         F.when(F.col("letters") > 0, names[F.array_position("log", F.col("top")).cast("int") - 1]).alias("language"),
         F.when(F.col("letters") > 0, 1 / _total(F.transform("log", lambda x: F.exp(x - F.col("top"))))).otherwise(0.0).alias("confidence"),
-        "letters")
+        "letters", "fit")

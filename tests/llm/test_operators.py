@@ -176,6 +176,17 @@ def test_language_of_odd_rows(spark):
     assert identify_language(docs.limit(0), F.col("text"), F.col("lang"), none, none).count() == 0
 
 
+def test_rare_languages_are_identified(spark):
+    # Invented texts: two languages are declared by a few rows only.
+    texts = {"en": "the cat and this house with the other", "de": "der die und das ist nicht auch", "es": "el perro que los una para con"}
+    rows = [(i, texts["en"], "en") for i in range(60)] + [(60 + i, texts["de"], "de") for i in range(3)] + [(70, texts["es"], "es")]
+    rows += [(80, "und das ist auch nicht der", None), (81, "para los que con el perro", None), (82, "this house and the other cat", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    none = F.lit(None).cast("string")
+    got = {r.doc_id: r.language for r in identify_language(docs, F.col("text"), F.col("lang"), none, none).collect()}
+    assert got == {i: lang for i, _, lang in rows[:64]} | {80: "de", 81: "es", 82: "en"}
+
+
 def test_letters_written_apart_are_joined():
     plain, apart, dotted = (spell([t]) for t in ("so idiot", "so i d i o t", "so i.d.i.o.t"))
     cut = [w.letters[w.start[-1] : w.end[-1]].tolist() for w in (plain, apart, dotted)]
