@@ -4,8 +4,9 @@ Every line is parsed through a tree of fixed depth: first its number of tokens,
 then its leading tokens.  Tokens with a digit are variable fields and count as
 equal.  Below a leaf the rest of the line is cut into four stretches; a
 template is the leaf with all four, or, in a longer line, with any one of them
-left open as a variable field.  Lines meet by these keys alone, so a busy leaf
-is counted by partial aggregates and never gathered.
+left open as a variable field.  Lines of a few words and more also meet by their
+exact text, where fewer documents are proof enough.  Lines meet by these keys
+alone, so a busy leaf is counted by partial aggregates and never gathered.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ ship_with_tasks(__name__)
 LEADING, STRETCHES = 3, 4
 # A stretch may be open only in lines with at least this many tokens.
 OPEN_FROM = 12
+# Lines with at least this many tokens recur from two documents on if their text is the same.
+EXACT_FROM = 5
 
 # Every byte but ASCII white space belongs to a token.
 TOKEN_BYTES = np.arange(256, dtype=np.uint8)
@@ -35,14 +38,18 @@ TOKEN_BYTES[[0, 9, 10, 11, 12, 13, 32]] = 0
 
 
 def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Template keys of ``lines``: line index and key, five rows for a long line and one for a short."""
+    """Keys of ``lines``: line index and key, up to six rows for a line.
+
+    Odd keys stand for the exact text of a line with ``EXACT_FROM`` tokens or more, even ones for templates.
+    """
     found = split_words(lines, TOKEN_BYTES)
     count = np.bincount(found.doc, minlength=len(lines))
     some = np.flatnonzero(count)
     if not len(some):
         return some, np.zeros(0, np.uint64)
     digits = np.concatenate([[0], np.cumsum((found.raw >= 48) & (found.raw <= 57))])
-    tokens = np.where(digits[found.end] > digits[found.start], np.uint64(7), found.hashes)
+    variable = digits[found.end] > digits[found.start]
+    tokens = np.where(variable, np.uint64(7), found.hashes)
     n, first = count[some], (np.cumsum(count) - count)[some]
     leaf = n.astype(np.uint64)
     for i in range(LEADING):
@@ -50,15 +57,22 @@ def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         leaf[has] = mix(leaf[has] * np.uint64(BASE) + tokens[first[has] + i])
     place = np.arange(len(tokens)) - np.repeat(first, n)
     stretch = place * STRETCHES // np.repeat(n, n)
-    placed = mix(tokens + place.astype(np.uint64) * np.uint64(BASE))
+    shift = place.astype(np.uint64) * np.uint64(BASE)
+    placed = mix(tokens + shift)
     sums = np.stack([np.add.reduceat(np.where(stretch == s, placed, np.uint64(0)), first) for s in range(STRETCHES)])
     whole = sums.sum(0, dtype=np.uint64)
-    at, keys = [some], [mix(leaf ^ mix(whole))]
+    placed[variable] = mix(found.hashes[variable] + shift[variable])
+    exact = mix(np.add.reduceat(placed, first) + n.astype(np.uint64))
+    # Without variable fields the exact text says all that the template does.
+    fields, same = np.add.reduceat(variable.astype(np.int64), first) > 0, n >= EXACT_FROM
+    template = fields | ~same
+    at, keys = [some[template]], [mix(leaf ^ mix(whole))[template]]
     long = n >= OPEN_FROM
     for s in range(STRETCHES):
         at.append(some[long])
         keys.append(mix(leaf[long] ^ mix(whole[long] - sums[s][long] + np.uint64(s + 1))))
-    return np.concatenate(at), np.concatenate(keys)
+    even = np.concatenate(keys) & ~np.uint64(1)
+    return np.concatenate([*at, some[same]]), np.concatenate([even, exact[same] | np.uint64(1)])
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,29 +82,43 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line, keys = line_keys([x for s in split for x in s])
         owner = np.repeat(np.arange(len(texts)), size)[line]
         number = (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size))[line]
+        chars = np.array([len(x) + 1 for s in split for x in s])
+        part = (chars / np.repeat(np.add.reduceat(chars, np.cumsum(size) - size), size))[line]
         order = np.lexsort((number, keys, owner))
-        owner, keys, number = owner[order], keys[order], number[order]
+        owner, keys, number, part = owner[order], keys[order], number[order], part[order]
         new = np.ones(len(keys), bool)
         new[1:] = (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1])
         yield pa.record_batch({
             "doc": pa.array(np.array(ids, dtype=np.int64)[owner]), "line": pa.array(number.astype(np.int32)),
             "template": pa.array(keys.view(np.int64)), "new": pa.array(new),
+            "part": pa.array(part.astype(np.float32)),
         })
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to drop: one row per document with any, ``id_col`` and ``lines`` (0-based numbers).
 
-    A template recurs when at least ``min_docs`` documents hold it.  The document
-    with the smallest id keeps its lines of that template, so no wording is lost.
+    A template recurs when at least ``min_docs`` documents hold it, the exact text of
+    a line with ``EXACT_FROM`` tokens or more when two do.  The document with the
+    smallest id keeps its lines of that template, so no wording is lost.
+    Between two documents that share half of their text or more, lines held by fewer
+    than ``min_docs`` stay: these are copies, of which only fragments would be left.
     Blank lines have no template.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
-    rows = stored(texts.mapInArrow(_templates, "doc long, line int, template long, new boolean"), "templates")
-    seen = rows.groupBy("template").agg(F.count_if("new").alias("docs"), F.min("doc").alias("first"))
+    rows = stored(texts.mapInArrow(_templates, "doc long, line int, template long, new boolean, part float"), "templates")
+    seen = rows.groupBy("template").agg(
+        F.count_if("new").alias("docs"), F.min(F.struct("doc", "part")).alias("first"))
+    seen = seen.where((F.col("docs") >= min_docs) | ((F.col("docs") >= 2) & (F.col("template").bitwiseAND(1) == 1)))
+    # Lines in few documents are looked at for each pair of documents, the others all together.
+    other = F.when(F.col("docs") < min_docs, F.col("first.doc"))
+    pairs = rows.join(seen, "template").where("doc <> first.doc").groupBy("doc", other.alias("other")).agg(
+        F.collect_set("line").alias("lines"), F.sum("part").alias("here"), F.sum("first.part").alias("there"))
+    # With these parts of both texts shared, the shared text is less than half of all text in the two.
+    apart = 1 / F.col("here") + 1 / F.col("there") > 3
     return (
-        rows.join(seen.where(F.col("docs") >= min_docs), "template").where("doc <> first")
-        .groupBy("doc").agg(F.collect_set("line").alias("lines")).withColumnRenamed("doc", id_col)
+        pairs.where(F.col("other").isNull() | apart)
+        .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")).withColumnRenamed("doc", id_col)
     )
 
 

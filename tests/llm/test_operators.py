@@ -92,6 +92,15 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert got[6] == (None, 0) and got[7] == ("", 0)
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    # Made-up texts: 0 and 1 share one line, 2 and 3 are near copies.
+    own = [" ".join(f"{w}{x}" for w in "abcdefghijklmnopqrst") for x in "xyz"]
+    rows = [(0, f"{own[0]}\nread all about it here in 2020"), (1, f"{own[1]}\nread all about it here in 2020\nthe end"),
+            (2, f"{own[2]}\nfirst ending"), (3, f"{own[2]}\nsecond ending"), (4, f"{own[0][::-1]}\nread all about it here in 2021\nthe end")]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {1: f"{own[1]}\nthe end"}
+
+
 def test_plan_places_every_piece():
     rng = np.random.default_rng(3)
     lengths, counts = np.unique(rng.integers(1, 101, 5000), return_counts=True)
