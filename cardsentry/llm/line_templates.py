@@ -4,7 +4,8 @@ Every line is parsed through a tree of fixed depth: first its number of tokens,
 then its leading tokens.  Tokens with a digit are variable fields and count as
 equal.  Below a leaf the rest of the line is cut into four stretches; a
 template is the leaf with all four, or, in a longer line, with any one of them
-left open as a variable field.  Lines of a few words and more also meet by their
+left open as a variable field.  A template needs a word outside its variable
+fields: rows of numbers meet by their exact text only.  Lines of a few words and more also meet by their
 exact text, where fewer documents are proof enough.  Lines meet by these keys
 alone, so a busy leaf is counted by partial aggregates and never gathered.
 """
@@ -35,6 +36,8 @@ EXACT_FROM = 5
 # Every byte but ASCII white space belongs to a token.
 TOKEN_BYTES = np.arange(256, dtype=np.uint8)
 TOKEN_BYTES[[0, 9, 10, 11, 12, 13, 32]] = 0
+# Bytes of letters.
+LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
 def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +52,8 @@ def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return some, np.zeros(0, np.uint64)
     digits = np.concatenate([[0], np.cumsum((found.raw >= 48) & (found.raw <= 57))])
     variable = digits[found.end] > digits[found.start]
+    letters = np.concatenate([[0], np.cumsum(LETTERS[found.raw])])
+    word = ~variable & (letters[found.end] > letters[found.start])
     tokens = np.where(variable, np.uint64(7), found.hashes)
     n, first = count[some], (np.cumsum(count) - count)[some]
     leaf = n.astype(np.uint64)
@@ -65,10 +70,11 @@ def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     exact = mix(np.add.reduceat(placed, first) + n.astype(np.uint64))
     # Without variable fields the exact text says all that the template does.
     fields, same = np.add.reduceat(variable.astype(np.int64), first) > 0, n >= EXACT_FROM
-    template = fields | ~same
-    at, keys = [some[template]], [mix(leaf ^ mix(whole))[template]]
-    long = n >= OPEN_FROM
+    worded = np.add.reduceat(word.astype(np.int64), first) > 0
+    template = worded & (fields | ~same)
+    at, keys = [some[template], some[~worded & ~same]], [mix(leaf ^ mix(whole))[template], exact[~worded & ~same]]
     for s in range(STRETCHES):
+        long = (n >= OPEN_FROM) & (np.add.reduceat((word & ((stretch != s) | (place < LEADING))).astype(np.int64), first) > 0)
         at.append(some[long])
         keys.append(mix(leaf[long] ^ mix(whole[long] - sums[s][long] + np.uint64(s + 1))))
     even = np.concatenate(keys) & ~np.uint64(1)

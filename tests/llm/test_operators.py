@@ -101,6 +101,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert got == dict(rows) | {1: f"{own[1]}\nthe end"}
 
 
+def test_rows_of_numbers_recur_by_their_exact_text(spark):
+    # Made-up number tables, plain and with separators; the row "0 0 0" is the same in all.
+    rows = [(i, f"{i} {i * i} 7\n| {i} | {i + 1} |\n" + " ".join(str(i + j) for j in range(14)) + "\n0 0 0") for i in range(6)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t if i == 0 else t.removesuffix("\n0 0 0") for i, t in rows}
+
+
 def test_plan_places_every_piece():
     rng = np.random.default_rng(3)
     lengths, counts = np.unique(rng.integers(1, 101, 5000), return_counts=True)
