@@ -18,13 +18,16 @@ from cardsentry.sources.tables import read_table
 
 # Documents whose language is less certain than this are rejected.
 MIN_CONFIDENCE = 0.5
+# Texts this much less likely per letter triple (natural logarithm) than a language's own texts are in no known language.
+MIN_FIT = -5.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
+    """Keep documents in a known language and name it in ``lang``; texts without letters go."""
     found = identify_language(docs, text=F.col("text"), declared=F.col("lang"), suffix=F.lit(None), host=F.col("source"))
-    kept = found.where(F.col("confidence") >= MIN_CONFIDENCE).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = found.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("fit") >= MIN_FIT)) \
+        .groupBy("doc_id").agg(F.max_by("language", "confidence").alias("_language"))
+    return docs.join(kept, "doc_id").withColumn("lang", F.col("_language")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

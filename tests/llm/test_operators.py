@@ -23,6 +23,7 @@ from cardsentry.llm.preferences import preference_pairs
 from cardsentry.llm.toxicity import spell
 from cardsentry.llm.vector_search import top_products
 from cardsentry.llm.words import split_words
+from corpus_pipeline import known_language
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, digest string"
 
@@ -203,6 +204,18 @@ def test_rare_languages_are_identified(spark):
     assert got == {i: lang for i, _, lang in rows[:64]} | {80: "de", 81: "es", 82: "en"}
 
 
+def test_corpus_names_the_language_and_rejects_unknown_ones(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    german = docs.where("lang = 'de'").agg(F.min("doc_id")).first()[0]
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == german, "en").otherwise(F.col("lang")))
+    # Made up for the test: random letters, and Russian, which no row declares.
+    odd = ["".join(np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz    "), 900)), "Все люди рождаются свободными и равными. " * 5]
+    more = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], "doc_id long, text string")
+    got = {r.doc_id: r.lang for r in known_language(spark, docs.unionByName(more, allowMissingColumns=True), tiny_dir).collect()}
+    assert got[german] == "de"
+    assert len(got) == docs.count() and min(got) >= 0
+
+
 def test_letters_written_apart_are_joined():
     plain, apart, dotted = (spell([t]) for t in ("so idiot", "so i d i o t", "so i.d.i.o.t"))
     cut = [w.letters[w.start[-1] : w.end[-1]].tolist() for w in (plain, apart, dotted)]
