@@ -73,10 +73,24 @@ def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> di
 
 
 def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
-    """(times, configuration) that place every counted piece exactly once; lengths ascend."""
+    """(times, configuration) that place every counted piece exactly once; lengths ascend.
+
+    Where lengths are diverse, the last step fills sequences better with the pieces of
+    configurations that leave a gap; with few lengths such configurations are needed.
+    The shorter of both plans is returned.
+    """
+    solution = configurations(lengths, counts, capacity) if len(lengths) else {}
+    plan = _rounded(solution, lengths, counts, capacity, capacity)
+    if (sum(times for times, _ in plan) - 1) * capacity < int(lengths @ counts):  # no plan is shorter
+        return plan
+    return min(plan, _rounded(solution, lengths, counts, capacity, 0), key=lambda p: sum(times for times, _ in p))
+
+
+def _rounded(solution: dict[tuple[int, ...], float], lengths: np.ndarray, counts: np.ndarray,
+             capacity: int, least: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Plan from the configurations that fill at least ``least``, rounded down, and best-fit for the rest."""
     left = counts.astype(np.int64).copy()
     plan = []
-    solution = configurations(lengths, counts, capacity) if len(lengths) else {}
     covered = np.zeros(len(lengths))
     for config, times in solution.items():
         np.add.at(covered, list(config), times)
@@ -84,7 +98,7 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
     spare = counts / np.maximum(covered, counts)
     for config, amount in solution.items():
         times = int(amount * min(spare[i] for i in config))
-        if times and sum(int(lengths[i]) for i in config) == capacity:  # the last step does better with loose ones
+        if times and sum(int(lengths[i]) for i in config) >= least:
             plan.append((times, config))
             np.subtract.at(left, list(config), times)
     while left.any():

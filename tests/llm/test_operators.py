@@ -121,6 +121,11 @@ def test_plan_places_every_piece():
     assert sum(t for t, _ in plan) <= 1.01 * (lengths * counts).sum() / 100 + 1
 
 
+def test_plan_uses_sequences_with_a_gap():
+    plan = plan_sequences(np.array([900, 1100, 2000]), np.array([1200, 1200, 1200]), 4096)
+    assert sum(times for times, _ in plan) == 1200
+
+
 def test_packed_documents_decode_to_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
