@@ -69,21 +69,11 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     return given
 
 
-def mix_sources(
+def _planned(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
-    share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None,
-) -> DataFrame:
-    """Rows of ``docs`` that meet target weights, with ``epoch`` and ``tokens``.
-
-    ``levels`` names the tree's levels from the root down, each with a column
-    that places a row; null is a group of its own.  ``weights`` holds weights by
-    level and value.  ``share`` of all tokens is divided by ``leaf_budgets``.
-    Every leaf has an endless row order: all its rows in a random order drawn
-    from ``seed`` and the epoch number, epoch after epoch, up to ``epochs``.  The
-    longest run from its start within the budget is selected, so a larger budget
-    only adds rows.  A row is repeated if its leaf needs several epochs.  Rows
-    without tokens go with the first epoch.  ``tokens`` defaults to the number of words of column text.
-    """
+    share: float, epochs: int, seed: int, id_col: str, tokens: Column | None,
+) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with their leaf and tokens, and for every leaf its budget, whole epochs and the end of the last one."""
     names = [f"_level_{n}" for n in levels]
     size = word_count(F.col("text")) if tokens is None else tokens
     placed = docs.withColumns({f"_level_{n}": _group(c) for n, c in levels.items()} | {"_tokens": size.cast("long")})
@@ -108,14 +98,50 @@ def mix_sources(
     ).select("leaf", "at.slice", "at.open")
     inside = drawn.select("leaf", "slice", "id", "_tokens", "u").join(last, ["leaf", "slice"]).withColumn(
         "sum", F.sum("_tokens").over(Window.partitionBy("leaf", "slice").orderBy("u", "id")))
-    # The first row that no longer fits ends the leaf.
-    ends = stored(inside.where("sum > open").groupBy("leaf").agg(F.min(F.struct("slice", "u", "id")).alias("end")), "ends")
-    plan = plan.join(ends, "leaf", "left")
+    # The first row that no longer fits ends the leaf; it is taken if the sum is then closer to the budget.
+    over, under = F.col("sum") - F.col("open"), F.col("open") - F.col("sum") + F.col("_tokens")
+    ends = inside.where("sum > open").withColumn("taken", over < under).withColumn("unused", F.when(over < under, -over).otherwise(under)) \
+        .groupBy("leaf").agg(F.min(F.struct("slice", "u", "id", "taken", "unused")).alias("at"))
+    ends = stored(ends.select("leaf", F.struct("at.slice", "at.u", "at.id").alias("end"), F.col("at.taken").alias("end_taken"),
+                              F.col("at.unused").alias("end_unused")), "ends")
+    return placed, plan.join(ends, "leaf", "left")
+
+def unused_budgets(
+    docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
+    share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None,
+) -> DataFrame:
+    """What ``mix_sources`` leaves unused with the same arguments: the levels, budget and unused tokens of every leaf.
+
+    Levels are named as in the tree: "=" and the value, or empty for null.  A leaf
+    that exceeds its budget has a negative number.
+    """
+    _, plan = _planned(docs, levels, weights, share, epochs, seed, id_col, tokens)
+    rest = F.when(F.col("left") > 0, F.coalesce("end_unused", F.col("left") - F.col("tokens"))).otherwise(0.0)
+    return plan.select(*[F.col(f"_level_{n}").alias(n) for n in levels], "budget", rest.alias("unused"))
+
+
+def mix_sources(
+    docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
+    share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None,
+) -> DataFrame:
+    """Rows of ``docs`` that meet target weights, with ``epoch`` and ``tokens``.
 
+    ``levels`` names the tree's levels from the root down, each with a column
+    that places a row; null is a group of its own.  ``weights`` holds weights by
+    level and value.  ``share`` of all tokens is divided by ``leaf_budgets``.
+    Every leaf has an endless row order: all its rows in a random order drawn
+    from ``seed`` and the epoch number, epoch after epoch, up to ``epochs``.  The
+    run from its start that ends closest to the budget is selected, so a larger
+    budget only adds rows.  A row is repeated if its leaf needs several epochs.  Rows
+    without tokens go with the first epoch.  ``tokens`` defaults to the number of words of column text.
+    """
+    names = [f"_level_{n}" for n in levels]
+    placed, plan = _planned(docs, levels, weights, share, epochs, seed, id_col, tokens)
     u = F.xxhash64(F.lit(seed), "whole", F.col(id_col))
-    out = placed.join(plan.select(*names, "whole", "left", "end"), names)
+    out = placed.join(plan.select(*names, "whole", "left", "end", "end_taken"), names)
     here = F.struct(_slice(u).alias("slice"), u.alias("u"), F.col(id_col).alias("id"))
-    again = F.when((F.col("left") > 0) & (F.col("end").isNull() | (here < F.col("end"))), 1).otherwise(0)
+    inside = F.col("end").isNull() | (here < F.col("end")) | (F.col("end_taken") & (here == F.col("end")))
+    again = F.when((F.col("left") > 0) & inside, 1).otherwise(0)
     times = (F.col("whole") + again).cast("int")
     return out.withColumn("_times", F.when(F.col("_tokens") == 0, F.greatest(F.least(times, F.lit(1)), F.lit(1))).otherwise(times)) \
         .where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))) \

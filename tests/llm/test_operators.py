@@ -17,7 +17,7 @@ from cardsentry.llm.exact_copies import exact_copies
 from cardsentry.llm.jaccard_join import drop_near_copies, similar_documents
 from cardsentry.llm.language import identify_language
 from cardsentry.llm.line_templates import drop_recurring_lines
-from cardsentry.llm.mixing import mix_sources
+from cardsentry.llm.mixing import mix_sources, unused_budgets
 from cardsentry.llm.packing import pack, plan_sequences
 from cardsentry.llm.preferences import preference_pairs
 from cardsentry.llm.toxicity import spell
@@ -174,6 +174,15 @@ def test_mix_meets_weights_and_repeats_scarce_groups(spark):
     assert got.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
 
 
+def test_mix_ends_closest_to_the_budget(spark):
+    # Each group has one text of 10 words and a budget of 8 (a) or 3 (b).
+    docs = spark.createDataFrame([(1, "w " * 10, "a"), (2, "w " * 10, "b")], "doc_id long, text string, lang string")
+    args = docs, {"lang": F.col("lang")}, {"lang": {"a": 8.0, "b": 3.0}}, 0.55
+    assert [r.doc_id for r in mix_sources(*args).collect()] == [1]
+    left = {r.lang: (round(r.budget, 6), round(r.unused, 6)) for r in unused_budgets(*args).collect()}
+    assert left == {"=a": (8.0, -2.0), "=b": (3.0, 3.0)}
+
+
 def test_preferences_share_their_prompt(spark):
     # Invented chat turns.
     turns = "conv_id long, turn long, role string, text string"
