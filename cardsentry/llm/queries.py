@@ -10,9 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.llm.alignment import align_tokenizers
 from cardsentry.llm.exact_copies import exact_copies
+from cardsentry.llm.importance import importance_resample
 from cardsentry.llm.jaccard_join import similar_documents
 from cardsentry.llm.language import identify_language
+from cardsentry.llm.likelihood import text_likelihoods
 from cardsentry.llm.line_templates import recurring_lines
 from cardsentry.llm.mixing import mix_sources
 from cardsentry.llm.packing import pack
@@ -25,6 +28,9 @@ from cardsentry.sources.tables import read_table
 # File of the tokenizer whose tokens fill the packed sequences, within TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
 
+# Files of the two tokenizers that are aligned, within TOKENIZER_DIR.
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 # Weights of the corpus mix: collections in equal parts, English a little less than it has.
 MIX_WEIGHTS = {"lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 COLLECTIONS = 4
@@ -94,3 +100,21 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents whose words are most like the benchmark's, drawn with noise."""
+    return importance_resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = text_likelihoods(read_table(spark, data_dir, "documents"), learn=~held_out)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    paths = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *paths)
