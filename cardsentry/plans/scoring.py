@@ -9,7 +9,11 @@ from cardsentry.config import FRAUD, GENUINE
 from cardsentry.functions.keys import ledger_row_key as row_key_col
 from cardsentry.operators import profiles as P
 from cardsentry.operators import rules as R
-from cardsentry.plans.inputs import arrival, current_profiles, history, sequential, session, snapshot, typed
+from cardsentry.operators.backtest import judge_history, rule_hits
+from cardsentry.plans.inputs import arrival, coordinates, current_profiles, history, sequential, session, snapshot, typed
+from cardsentry.session import new_work_dir
+from cardsentry.sinks.tables import read_table, replace_table
+from cardsentry.sources import tables as S
 
 SCORED_COLUMNS = ["txn_id", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt"]
 
@@ -112,6 +116,18 @@ def route_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labelled frauds each rule catches, and how many genuine transactions it would block.
+
+    Every judged row is written to a table of its own first.
+    """
+    session(spark)
+    judged = judge_history(history(spark, data_dir), S.member_scores(spark, data_dir), coordinates(spark, data_dir))
+    root = new_work_dir(spark, "rule-backtest")
+    replace_table(judged, root)
+    return rule_hits(read_table(spark, root))
+
+
 def ledger_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deterministic ledger key of every transaction with an event time."""
     session(spark)
