@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.config import PROFILE_VERSIONS_KEPT, UclParams
@@ -123,9 +123,11 @@ def category_limits(history: DataFrame, terminals: DataFrame, params: UclParams
     )
 
 
-def build_profiles(history: DataFrame, scores: DataFrame, params: UclParams = UclParams()) -> DataFrame:
+def build_profiles(history: DataFrame, scores: DataFrame, params: UclParams = UclParams(), **more: Column) -> DataFrame:
     """Profiles rebuilt from history and member scores, one per card with genuine history.
 
+    ``more`` names further aggregates over the rows that the limit comes from.
+
     The limit comes from the n newest genuine amounts; the last place, time and
     member come from the newest genuine row; the score is the member's score.
     """
@@ -137,6 +139,7 @@ def build_profiles(history: DataFrame, scores: DataFrame, params: UclParams = Uc
             F.avg(F.col("amount").cast("double")).alias("_mean"),
             F.stddev_pop(F.col("amount").cast("double")).alias("_std"),
             F.min(F.struct("_rn", "member_id", "postcode", "transaction_dt")).alias("_newest"),
+            *[column.alias(name) for name, column in more.items()],
         )
     )
     member_score = scores.select("member_id", F.col("score").cast("double").alias("score"))
@@ -148,9 +151,10 @@ def build_profiles(history: DataFrame, scores: DataFrame, params: UclParams = Uc
             F.col("_newest.postcode").alias("last_postcode"),
             F.col("_newest.transaction_dt").alias("last_transaction_dt"),
             "n_amounts",
+            *more,
         )
         .join(member_score, "member_id", "left")
-        .select("card_id", "member_id", "ucl", "score", "last_postcode", "last_transaction_dt", "n_amounts")
+        .select("card_id", "member_id", "ucl", "score", "last_postcode", "last_transaction_dt", "n_amounts", *more)
     )
 
 
