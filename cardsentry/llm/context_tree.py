@@ -150,22 +150,38 @@ def short_contexts(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return start, slope
 
 
-def run_chances(runs: DataFrame) -> DataFrame:
-    """log10 probability of every run's last byte after the bytes before it: (run, chance).
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Binary values that hold the parts of ``values`` from each of ``first`` on."""
+    offsets = np.append(first, len(values)).astype(np.int32) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-    ``runs`` has each run once, with how often it was seen (n, may be 0).
+
+def unpacked(contexts: np.ndarray, following: list[bytes], chances: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and their chances, from the columns of ``context_chances``."""
+    sizes = np.fromiter(map(len, following), np.int64, len(following))
+    runs = np.repeat(contexts, sizes) << 8 | np.frombuffer(b"".join(following), np.uint8)
+    return runs, np.frombuffer(b"".join(chances), np.float32)
+
+
+def context_chances(runs: DataFrame) -> DataFrame:
+    """log10 probabilities of the bytes after each context: (context, following, chances).
+
+    ``runs`` has each run once, with how often it was seen (n, may be 0).  A
+    context's row has the last bytes of its runs and their 32-bit values.
     """
     if runs.isEmpty():
-        return runs.select("run", F.lit(0.0).alias("chance"))
+        return runs.select(F.col("run").alias("context"), F.lit(b"").alias("following"), F.lit(b"").alias("chances"))
     start, slope = short_contexts(runs)
 
     def chances(table: pa.Table) -> pa.Table:
         keys, counts = _sorted_group(table)
         deep, _, _ = mix_depths(keys, counts)
         pair = keys >> 8 * DEPTH << 8 | keys & 255
-        return pa.table({"run": keys, "chance": np.log10(start[:, pair] + slope[:, pair] * deep).sum(0)})
+        values = np.log10(start[:, pair] + slope[:, pair] * deep).sum(0).astype(np.float32)
+        first = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+        return pa.table({"context": keys[first] >> 8, "following": _packed((keys & 255).astype(np.uint8), first), "chances": _packed(values, first)})
 
-    return _by_pair(runs).groupBy("pair").applyInArrow(chances, "run long, chance double")
+    return _by_pair(runs).groupBy("pair").applyInArrow(chances, "context long, following binary, chances binary")
 
 
 def text_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

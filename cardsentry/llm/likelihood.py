@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.batches import text_slices
-from cardsentry.llm.context_tree import END, run_chances, text_runs
+from cardsentry.llm.context_tree import END, context_chances, text_runs, unpacked
 from cardsentry.llm.storage import stored
 from cardsentry.tasks import ship_with_tasks
 
@@ -37,7 +37,7 @@ HELD_RUNS = 4_000_000
 # Added to every word's count.
 SMOOTHING = 0.1
 
-PARTS = "block long, doc_id long, learn boolean, body binary, word binary, run long, n long"
+PARTS = pa.schema({"block": pa.int64(), "texts": pa.binary(), "word": pa.binary(), "run": pa.int64(), "leads": pa.bool_(), "n": pa.int64()})
 
 
 def _merged(runs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,29 +70,36 @@ class Block:
         if self.size or self.words:
             yield {"word": list(self.words), "n": list(self.words.values())}
             runs, counts = _merged(self.runs, self.counts)
-            yield {"run": runs, "n": counts}
+            yield {"run": runs, "n": counts, "leads": np.diff(runs >> 8, prepend=-1) != 0}
 
 
-def _batch(schema: pa.Schema, block: int, columns: dict) -> pa.RecordBatch:
+def _packed(table: pa.Table) -> bytes:
+    """A table as compressed bytes; many small rows travel as one."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _batch(block: int, columns: dict) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
     columns = columns | {"block": np.full(n, block)}
-    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema)
+    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in PARTS], PARTS)
 
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every text in its block, in lower case with single blanks, then the block's words and runs."""
-    long, binary = pa.int64(), pa.binary()
-    schema = pa.schema({"block": long, "doc_id": long, "learn": pa.bool_(), "body": binary, "word": binary, "run": long, "n": long})
+    """Every slice of texts in its block, in lower case with single blanks, then the block's words and runs."""
     number, block = TaskContext.get().partitionId() << 32, Block()
     for keys, texts in text_slices(batches, ("doc_id", "learn"), size=SLICE):
         ids, learn = map(list, zip(*keys, strict=True))
         bodies = [b" ".join((t or b"").lower().split()) for t in texts]
-        yield _batch(schema, number, {"doc_id": ids, "learn": learn, "body": bodies})
+        table = pa.table({"doc_id": pa.array(ids, pa.int64()), "learn": pa.array(learn), "body": pa.array(bodies, pa.binary())})
+        yield _batch(number, {"texts": [_packed(table)]})
         block.add(bodies, learn)
         if block.size > BLOCK:
-            yield from (_batch(schema, number, columns) for columns in block.rows())
+            yield from (_batch(number, columns) for columns in block.rows())
             number, block = number + 1, Block()
-    yield from (_batch(schema, number, columns) for columns in block.rows())
+    yield from (_batch(number, columns) for columns in block.rows())
 
 
 def _score(unknown: float):
@@ -109,21 +116,22 @@ def _score(unknown: float):
                     block, words, parts, order = blocks[lo], {}, [], None
                 found = rows.filter(pc.is_valid(rows["word"]))
                 words.update(zip(found["word"].to_pylist(), found["value"].to_pylist(), strict=True))
-                found = rows.filter(pc.is_valid(rows["run"]))
+                found = rows.filter(pc.is_valid(rows["context"]))
                 if len(found):
-                    parts.append((found["run"].to_numpy(), found["value"].to_numpy()))
-                texts = rows.filter(pc.is_valid(rows["body"]))
+                    parts.append(unpacked(found["context"].to_numpy(), found["following"].to_pylist(), found["chances"].to_pylist()))
+                texts = rows.filter(pc.is_valid(rows["texts"]))
                 if len(texts) and order is None:
                     runs, values = map(np.concatenate, zip(*parts, strict=True))
                     order = np.argsort(runs)
                     runs, values, parts = runs[order], values[order], []
-                for keys, bodies in text_slices(iter([texts]), ("doc_id", "learn"), "body", SLICE):
+                for packed in texts["texts"].to_pylist():
+                    table = pa.ipc.open_stream(packed).read_all()
+                    bodies = table["body"].to_pylist()
                     asked, sizes = text_runs(bodies)
-                    scores = np.add.reduceat(values[np.searchsorted(runs, asked)], np.cumsum(sizes) - sizes)
+                    scores = np.add.reduceat(values[np.searchsorted(runs, asked)], np.cumsum(sizes) - sizes, dtype=np.float64)
                     base = [np.array([words[w] for w in (*b.split(), END)]) for b in bodies]
-                    ids, learn = zip(*keys, strict=True)
                     yield pa.record_batch({
-                        "doc_id": pa.array(ids, pa.int64()), "learn": pa.array(learn, pa.bool_()),
+                        "doc_id": table["doc_id"].combine_chunks(), "learn": table["learn"].combine_chunks(),
                         "n_tokens": pa.array(map(len, base), pa.int64()), "n_known": pa.array([int((b > unknown).sum()) for b in base], pa.int64()),
                         "base_score": pa.array([b.sum() for b in base], pa.float64()), "score": pa.array(scores)})
 
@@ -143,7 +151,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.col(text_col).cast("string").cast("binary").alias("text"))
-    parts = stored(rows.mapInArrow(_deal, PARTS), "likelihood-blocks")
+    parts = stored(rows.mapInArrow(_deal, "block long, texts binary, word binary, run long, leads boolean, n long"), "likelihood-blocks")
 
     asked_words = parts.where("word is not null").select("block", "word", "n")
     words = asked_words.groupBy("word").agg(F.sum("n").alias("n"))
@@ -152,14 +160,14 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", tex
     value = F.log10((F.col("n") + SMOOTHING) / F.lit(room))
     unknown = docs.sparkSession.range(1).select(F.log10((F.lit(0) + F.lit(SMOOTHING)) / F.lit(room))).first()[0]
 
-    asked_runs = parts.where("run is not null").select("block", "run", "n")
-    runs = stored(asked_runs.groupBy("run").agg(F.sum("n").alias("n")), "likelihood-runs")
+    runs = stored(parts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")), "likelihood-runs")
 
     known = asked_words.drop("n").join(words.select("word", value.alias("value")), "word")
-    chances = asked_runs.drop("n").join(run_chances(runs).withColumnRenamed("chance", "value"), "run")
-    texts = parts.where("body is not null").select("block", "doc_id", "learn", "body")
+    asked_contexts = parts.where("leads").select("block", F.shiftright("run", 8).alias("context"))
+    chances = asked_contexts.join(context_chances(runs), "context")
+    texts = parts.where("texts is not null").select("block", "texts")
     together = texts.unionByName(known, allowMissingColumns=True).unionByName(chances, allowMissingColumns=True)
-    dealt = together.repartition("block").sortWithinPartitions("block", F.col("body").isNotNull())
+    dealt = together.repartition("block").sortWithinPartitions("block", F.col("texts").isNotNull())
     return dealt.mapInArrow(
         _score(unknown), "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
     ).withColumn("train_tokens", F.lit(total.tokens).cast("long"))
