@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.batches import text_slices
 from cardsentry.llm.context_tree import END, context_chances, text_runs, unpacked
 from cardsentry.llm.storage import stored
+from cardsentry.llm.words import BASE
 from cardsentry.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -73,6 +74,26 @@ class Block:
             yield {"run": runs, "n": counts, "leads": np.diff(runs >> 8, prepend=-1) != 0}
 
 
+class Lookup:
+    """Values by sorted keys.  Most keys are found by their hash, the others by binary search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys, values
+        bits = max(1, (4 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.places = np.zeros(1 << bits, np.int32)
+        self.places[self.slots(keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(BASE) >> self.shift).view(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.places[self.slots(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.searchsorted(self.keys, keys[other])
+        return self.values[at]
+
+
 def _packed(table: pa.Table) -> bytes:
     """A table as compressed bytes; many small rows travel as one."""
     out = pa.BufferOutputStream()
@@ -106,29 +127,29 @@ def _score(unknown: float):
     """Sum up the values of each text's words and runs.  Every block's values come before its texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, words, parts, order = None, {}, [], None
+        block, words, parts, chances = None, {}, [], None
         for batch in batches:
             blocks = batch["block"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
             for lo, hi in zip(cuts, cuts[1:]):
                 rows = batch.slice(lo, hi - lo)
                 if blocks[lo] != block:
-                    block, words, parts, order = blocks[lo], {}, [], None
+                    block, words, parts, chances = blocks[lo], {}, [], None
                 found = rows.filter(pc.is_valid(rows["word"]))
                 words.update(zip(found["word"].to_pylist(), found["value"].to_pylist(), strict=True))
                 found = rows.filter(pc.is_valid(rows["context"]))
                 if len(found):
                     parts.append(unpacked(found["context"].to_numpy(), found["following"].to_pylist(), found["chances"].to_pylist()))
                 texts = rows.filter(pc.is_valid(rows["texts"]))
-                if len(texts) and order is None:
+                if len(texts) and chances is None:
                     runs, values = map(np.concatenate, zip(*parts, strict=True))
                     order = np.argsort(runs)
-                    runs, values, parts = runs[order], values[order], []
+                    chances, parts = Lookup(runs[order], values[order]), []
                 for packed in texts["texts"].to_pylist():
                     table = pa.ipc.open_stream(packed).read_all()
                     bodies = table["body"].to_pylist()
                     asked, sizes = text_runs(bodies)
-                    scores = np.add.reduceat(values[np.searchsorted(runs, asked)], np.cumsum(sizes) - sizes, dtype=np.float64)
+                    scores = np.add.reduceat(chances[asked], np.cumsum(sizes) - sizes, dtype=np.float64)
                     base = [np.array([words[w] for w in (*b.split(), END)]) for b in bodies]
                     yield pa.record_batch({
                         "doc_id": table["doc_id"].combine_chunks(), "learn": table["learn"].combine_chunks(),
