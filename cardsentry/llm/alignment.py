@@ -27,11 +27,13 @@ from cardsentry.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Characters aligned at once; each slice lists its distinct pairs of tokens once.
-SLICE = 1 << 21
+SLICE = 1 << 19
 # Tokens after which a long document goes on as another stretch, from the next common end.
 STRETCH = 1024
 # Distinct words a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
+# New words tokenized at once; the tokenizer's own results take far more memory than their ids.
+LEARNED = 4096
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 PARTS = pa.schema({
@@ -117,8 +119,9 @@ class TwoTokenizers:
             self.forget()
         split = [self.words(t) if t else [] for t in texts]
         new = {w: None for words in split for w in words if w not in self.known}
-        if new:
-            self.learn(list(new))
+        words = list(new)
+        for lo in range(0, len(words), LEARNED):
+            self.learn(words[lo : lo + LEARNED])
         found = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
         return [p if self.exact[p].all() else p[:0] for p in found]
 
