@@ -72,27 +72,27 @@ def _last_rows(n: int):
     return run
 
 
-def _judge(params: UclParams, carried: dict[int, tuple[str, list]]):
+def _judge(n: int, sigmas: float, carried: dict[int, tuple[str, list]]):
     """Add each row's limit and its newest earlier genuine place and time; rows without a past go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         card, rows = carried.get(TaskContext.get().partitionId(), (None, None))
-        recent = _Recent(params.n, card, None if rows is None else np.array(rows).reshape(4, -1))
+        recent = _Recent(n, card, None if rows is None else np.array(rows).reshape(4, -1))
         for batch in batches:
             if not batch.num_rows:
                 continue
             known, since, until = recent.take(batch)
             judged = np.flatnonzero(until > since)
             since, until = since[judged], until[judged]
-            at = until[:, None] - 1 - np.arange(params.n)
+            at = until[:, None] - 1 - np.arange(n)
             real = at >= since[:, None]
-            amounts, n = np.where(real, known[0][at * real], 0.0), real.sum(1)
-            mean = amounts.sum(1) / n
-            spread = np.sqrt((np.where(real, amounts - mean[:, None], 0.0) ** 2).sum(1) / n)
+            amounts, seen = np.where(real, known[0][at * real], 0.0), real.sum(1)
+            mean = amounts.sum(1) / seen
+            spread = np.sqrt((np.where(real, amounts - mean[:, None], 0.0) ** 2).sum(1) / seen)
             _, seconds, lat, lon = known[:, until - 1] if len(judged) else np.zeros((4, 0))
             kept = batch.take(pa.array(judged))
             places = [pa.array(v, mask=np.isnan(v)) for v in (lat, lon)]
-            yield pa.record_batch([*kept.columns, pa.array(mean + params.k * spread), pa.array(seconds), *places],
+            yield pa.record_batch([*kept.columns, pa.array(mean + sigmas * spread), pa.array(seconds), *places],
                                   names=[*kept.schema.names, "ucl", "last_seconds", "last_lat", "last_lon"])
 
     return run
@@ -117,7 +117,7 @@ def with_card_past(rows: DataFrame, params: UclParams = UclParams()) -> DataFram
         held = np.hstack([held, own])[:, -params.n :] if r.first == r.last == card else own
         card = r.last
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields)
-    return ranged.mapInArrow(_judge(params, carried), f"{types}, ucl double, last_seconds double, last_lat double, last_lon double")
+    return ranged.mapInArrow(_judge(params.n, params.k, carried), f"{types}, ucl double, last_seconds double, last_lat double, last_lon double")
 
 
 def judge_history(history: DataFrame, scores: DataFrame, coords: DataFrame, rules: RuleParams = RuleParams(),
