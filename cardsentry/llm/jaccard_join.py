@@ -11,11 +11,15 @@
    loosely resembles are tied to each other.  Two texts at the threshold resemble
    a common leader, so they end up together without listing pairs.
 4. The components of these ties are compared exactly, on whole shingle sets, in
-   blocks.  Only link counts and a spanning tree of the links leave a block.
+   blocks of texts of similar length.  A block travels as the shingles that most
+   of its texts have, plus what each text differs in, and only blocks whose set
+   sizes can reach the threshold meet.  Link counts and a spanning tree of the
+   links are all that leaves a comparison.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +40,8 @@ TREES, LABEL = 16, 4
 NEAR_LEADER, TIED = 0.85, 0.4
 # Shingle sets in a block, and shingles of all its sets; one task compares two blocks.
 BLOCK, BLOCK_SHINGLES = 256, 1 << 20
+# Bits of the filter that holds back texts outside all clusters, kept as bitmaps of 2**BITMAP bits: 8 MB at most.
+FILTER_BITS, BITMAP = 1 << 26, 15
 
 
 def prefix_length(threshold: float, recall: float) -> int:
@@ -137,12 +143,12 @@ def _sets(shingle: int):
     """Shingle set of each text, as sorted 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, names=("doc", "cluster", "copies", "part")):
+        for rows, texts in text_slices(batches, names=("doc", "cluster", "copies", "block")):
             grams, owner = shingles(split_words(texts), len(texts), shingle)
             ends = np.searchsorted(owner, np.arange(len(texts) + 1))
             sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.record_batch({
-                **{k: pa.array([r[i] for r in rows], pa.int64()) for i, k in enumerate(("doc", "cluster", "copies", "part"))},
+                **{k: pa.array([r[i] for r in rows], pa.int64()) for i, k in enumerate(("doc", "cluster", "copies", "block"))},
                 "grams": pa.array(sets, pa.binary()),
             })
 
@@ -168,17 +174,38 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _pack(key: tuple, table: pa.Table) -> pa.Table:
+    """One row for a block: its majority shingles, and each text's difference from them."""
+    docs, at = np.unique(table["doc"].to_numpy(), return_index=True)
+    sets = [np.frombuffer(table["grams"][int(i)].as_py(), dtype=np.uint64) for i in at]
+    grams, count = np.unique(np.concatenate(sets), return_counts=True)
+    common = grams[count * 2 > len(sets)]
+    size = [len(s) for s in sets]
+    return pa.table({
+        "cluster": [key[0].as_py()], "block": [key[1].as_py()], "low": [min(size)], "high": [max(size)],
+        "docs": [docs.tolist()], "copies": [table["copies"].to_numpy()[at].tolist()], "common": [common.tobytes()],
+        "differs": [[np.setxor1d(s, common, assume_unique=True).tobytes() for s in sets]],
+    })
+
+
+def _unpack(block: dict) -> list[np.ndarray]:
+    """Shingle sets of a block."""
+    common = np.frombuffer(block["common"], dtype=np.uint64)
+    return [np.setxor1d(common, np.frombuffer(d, dtype=np.uint64), assume_unique=True) for d in block["differs"]]
+
+
 def _compare(threshold: float):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        first, second = key[1].as_py(), key[2].as_py()
-        ids, at = np.unique(table["doc"].to_numpy(), return_index=True)
-        part, copies = table["part"].to_numpy()[at], table["copies"].to_numpy()[at]
-        sets = [np.frombuffer(table["grams"][int(i)].as_py(), dtype=np.uint64) for i in at]
+        blocks = table.select(["docs", "copies", "common", "differs"]).to_pylist()
+        ids = np.array([d for b in blocks for d in b["docs"]], dtype=np.int64)
+        copies = np.array([c for b in blocks for c in b["copies"]], dtype=np.int64)
+        part = np.repeat(np.arange(len(blocks)), [len(b["docs"]) for b in blocks])
+        sets = [s for b in blocks for s in _unpack(b)]
         size = np.array([len(s) for s in sets], dtype=np.float64)
         common = shared_counts(sets).astype(np.float64)
         linked = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-9
         np.fill_diagonal(linked, False)
-        if first != second:  # pairs inside one block belong to that block's own comparison
+        if len(blocks) > 1:  # pairs inside one block belong to that block's own comparison
             linked &= part[:, None] != part[None, :]
         root = np.arange(len(ids))
         while True:
@@ -192,6 +219,20 @@ def _compare(threshold: float):
     return run
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``; none that is there gets lost.
+
+    The filter's size is fixed.  With very many keys it fills up and lets more rows through.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bitmap, place = F.shiftright(bit, BITMAP), bit.bitwiseAND((1 << BITMAP) - 1)
+    bits = wanted.select(bitmap.alias("_bitmap"), place.alias("_place")).groupBy("_bitmap").agg(
+        F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), place.bitwiseAND(7).cast("int") + 1)
+    return rows.join(F.broadcast(bits), bitmap == F.col("_bitmap")).where(byte.bitwiseAND(mask) > 0).select(*rows.columns)
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     threshold: float = 0.8, shingle: int = 5, recall: float = 0.999,
@@ -223,22 +264,25 @@ def similar_documents(
     clusters = connected_components(walk)
 
     clusters = stored(clusters.join(kept.select(F.col("rep").alias("node"), "copies", "size"), "node"), "clusters")
-    # Few sets in a block when they are large, so that its memory is bounded.
-    sizes = clusters.groupBy("component").agg(
+    # Texts of one band have similar lengths.  Few sets are in a block when they are large, so that its memory is bounded.
+    clusters = clusters.withColumn("band", F.floor(F.log("size") / -math.log(threshold)) if threshold < 1 else F.col("size"))
+    bands = clusters.groupBy("component", "band").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("blocks"))
-    members = (
-        clusters.join(sizes, "component")
-        .select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "copies", "blocks")
-        .withColumn("part", F.pmod(F.xxhash64("doc"), "blocks"))
-    )
-    sets = members.join(texts, "doc").select("doc", "cluster", "copies", "part", "text").mapInArrow(
-        _sets(shingle), "doc long, cluster long, copies long, part long, grams binary")
-    # Every block meets every block of its cluster once.
-    meets = sets.join(sizes.withColumnRenamed("component", "cluster"), "cluster").withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = clusters.join(bands, ["component", "band"]).select(
+        F.col("node").alias("doc"), F.col("component").alias("cluster"), "copies",
+        (F.shiftleft(F.col("band").cast("long"), 32) + F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
+    sets = members.join(possibly_in(texts, clusters.select(F.col("node").alias("doc")), "doc"), "doc").select(
+        "doc", "cluster", "copies", "block", "text").mapInArrow(_sets(shingle), "doc long, cluster long, copies long, block long, grams binary")
+    blocks = stored(sets.groupBy("cluster", "block").applyInArrow(
+        _pack, "cluster long, block long, low long, high long, docs array<long>, copies array<long>, common binary, differs array<binary>"), "blocks")
+    # Every block meets itself, and once each block of its cluster that can hold a set of similar size.
+    one = blocks.select("cluster", F.col("block").alias("i"), F.col("low").alias("low_i"), F.col("high").alias("high_i"))
+    two = blocks.select("cluster", F.col("block").alias("j"), F.col("low").alias("low_j"), F.col("high").alias("high_j"))
+    reach = (F.col("high_i") >= F.col("low_j") * threshold - 1e-9) & (F.col("high_j") >= F.col("low_i") * threshold - 1e-9)
+    meets = one.join(two, "cluster").where((F.col("i") <= F.col("j")) & reach).select(
+        "cluster", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
     found = stored(
-        meets.select("doc", "cluster", "copies", "part", "grams",
-                     F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        blocks.drop("low", "high").join(meets, ["cluster", "block"])
         .groupBy("cluster", "i", "j").applyInArrow(_compare(threshold), "a long, b long, links long"), "links")
 
     classes = connected_components(found.select("a", "b"))

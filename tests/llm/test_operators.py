@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.llm import queries
+from cardsentry.llm import jaccard_join, queries
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.exact_copies import exact_copies
 from cardsentry.llm.jaccard_join import drop_near_copies, similar_documents
@@ -72,6 +72,26 @@ def test_similar_documents_equal_all_pairs(spark, small_dir):
     assert {r.doc_id: r.links for r in similar_documents(docs).collect()} == links
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    # Made-up variants of one text: some words changed, others cut off, so that sizes and similarities differ.
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    rng, base = np.random.default_rng(6), [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(90):
+        words = list(base)
+        for at in rng.integers(0, 200, i % 5):
+            words[at] = f"new{i}x{at}"
+        texts.append(" ".join(words[: 200 - int(rng.integers(0, 70))]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [[j for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)] for a in sets]
+    group = list(range(len(sets)))
+    for _ in sets:
+        group = [min(group[j] for j in near) for near in links]
+    rows = [*enumerate(texts), (None, texts[0])]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in got} == {i: (group[i], len(near) - 1) for i, near in enumerate(links)}
+
+
 def test_near_copies_keep_one(spark):
     docs, _ = made_up_docs(spark)
     kept = sorted(r.doc_id for r in drop_near_copies(docs).collect())
