@@ -302,4 +302,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Options are those of ``similar_documents``.  Rows without an id stay.
     """
     gone = similar_documents(docs, id_col, text_col, **options).where(F.col("class_id") != F.col(id_col)).select(id_col)
-    return docs.join(gone.distinct(), id_col, "left_anti").select(*docs.columns)
+    return docs.join(gone.distinct(), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -63,6 +63,16 @@ def _count(languages: list[str]):
     return run
 
 
+# Two-letter language codes of ISO 639-1.
+CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn
+ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os
+pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw
+ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
+
+
 def letter_statistics(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log chance of every triple in each language, and its mean over the language's own triples.
 
@@ -107,8 +117,9 @@ def identify_language(
     """Most likely language of every row: ``id_col``, language, confidence, letters, fit.
 
     ``declared`` is the language that the markup or catalogue names; only its
-    part before a hyphen or underscore counts, in lower case.  The languages are all
-    that any row declares, and texts that declare them are what the letter statistics
+    part before a hyphen or underscore counts, in lower case, and only if it is a registered
+    two-letter code: pages can declare any word.  The languages are all such codes
+    that any row declares, however rare, and texts that declare them are what the letter statistics
     are counted on.  Null evidence says nothing.  Rows without letters have a null
     language and confidence 0; so has every row if nothing is declared anywhere.
 
@@ -120,9 +131,9 @@ def identify_language(
     spark = docs.sparkSession
     tag = F.lower(F.regexp_extract(F.trim(declared.cast("string")), r"^([A-Za-z]{2,8})", 1))
     rows = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.when(tag != "", tag).alias("declared"),
+        F.col(id_col).cast("long").alias("id"), F.when(tag.isin(CODES), tag).alias("declared"),
         suffix.cast("string").alias("suffix"), host.cast("string").alias("host"), text.cast("string").alias("text"))
-    # Language codes of two to eight letters: a short list in any corpus.
+    # At most as many as there are registered codes.
     languages = sorted(r["declared"] for r in rows.where("declared is not null").select("declared").distinct().collect())
     if not languages:
         return rows.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),

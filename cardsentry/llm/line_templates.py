@@ -133,12 +133,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, id_col: str = "doc_
 
     Rows that lose nothing keep their text as it was, also null or empty ones and
     rows without an id.  A document made of recurring lines alone becomes empty.
+    Other columns stay as they are; one named ``dropped_lines`` is replaced.
     """
-    drop = recurring_lines(docs, min_docs, id_col, text_col).withColumnsRenamed({id_col: "_doc", "lines": "_lines"})
-    lines = F.split(F.col(text_col), "\n", -1)
-    left = F.filter(lines, lambda line, i: ~F.array_contains("_lines", i))
-    joined = docs.join(drop, docs[id_col] == drop["_doc"], "left")
+    drop = recurring_lines(docs, min_docs, id_col, text_col).select(F.col(id_col).alias("drop_from"), F.col("lines").alias("drop_lines"))
+    gone = drop["drop_lines"]
+    lines = F.split(docs[text_col], "\n", -1)
+    left = F.filter(lines, lambda line, i: ~F.array_contains(gone, i))
+    joined = docs.join(drop, docs[id_col] == drop["drop_from"], "left")
     return joined.select(
-        *[F.when(F.col("_lines").isNull(), docs[c]).otherwise(F.array_join(left, "\n")).alias(c) if c == text_col else docs[c]
-          for c in docs.columns],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("dropped_lines"))
+        *[F.when(gone.isNull(), docs[text_col]).otherwise(F.array_join(left, "\n")).alias(c) if c == text_col else docs[f"`{c}`"]
+          for c in docs.columns if c.lower() != "dropped_lines"],
+        F.coalesce(F.size(gone), F.lit(0)).alias("dropped_lines"))

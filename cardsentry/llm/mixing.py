@@ -73,11 +73,14 @@ def _planned(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
     share: float, epochs: int, seed: int, id_col: str, tokens: Column | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with their leaf and tokens, and for every leaf its budget, whole epochs and the end of the last one."""
+    """Rows of ``docs`` with their leaf and tokens, and for every leaf its budget, whole epochs and the end of the last one."""
     names = [f"_level_{n}" for n in levels]
     size = word_count(F.col("text")) if tokens is None else tokens
-    placed = docs.withColumns({f"_level_{n}": _group(c) for n, c in levels.items()} | {"_tokens": size.cast("long")})
-    rows = stored(placed.select(F.col(id_col).alias("id"), *names, "_tokens"), "mixing")
+    # The caller's columns get numbers for names, so that none clashes with those of the plan.
+    placed = docs.select(
+        F.col(id_col).alias("id"), *[_group(c).alias(f"_level_{n}") for n, c in levels.items()], size.cast("long").alias("_tokens"),
+        *[F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(docs.columns)])
+    rows = stored(placed.select("id", *names, "_tokens"), "mixing")
     leaves = stored(rows.groupBy(*names).agg(F.sum("_tokens").alias("tokens")), "leaves")
     total = (leaves.agg(F.sum("tokens")).first()[0] or 0) * share
     budgets = leaf_budgets(leaves, names, {f"_level_{k}": v for k, v in weights.items()}, total, epochs)
@@ -106,6 +109,7 @@ def _planned(
                               F.col("at.unused").alias("end_unused")), "ends")
     return placed, plan.join(ends, "leaf", "left")
 
+
 def unused_budgets(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
     share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None,
@@ -122,7 +126,7 @@ def unused_budgets(
 
 def mix_sources(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
-    share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None,
+    share: float = 0.8, epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None, report: bool = True,
 ) -> DataFrame:
     """Rows of ``docs`` that meet target weights, with ``epoch`` and ``tokens``.
 
@@ -134,15 +138,21 @@ def mix_sources(
     run from its start that ends closest to the budget is selected, so a larger
     budget only adds rows.  A row is repeated if its leaf needs several epochs.  Rows
     without tokens go with the first epoch.  ``tokens`` defaults to the number of words of column text.
+
+    Columns of ``docs`` keep their names and values, whatever they are called, but
+    ``epoch`` and ``tokens`` take the place of columns with these names.  Without
+    ``report`` these two are not added.
     """
     names = [f"_level_{n}" for n in levels]
     placed, plan = _planned(docs, levels, weights, share, epochs, seed, id_col, tokens)
-    u = F.xxhash64(F.lit(seed), "whole", F.col(id_col))
+    u = F.xxhash64(F.lit(seed), "whole", "id")
     out = placed.join(plan.select(*names, "whole", "left", "end", "end_taken"), names)
-    here = F.struct(_slice(u).alias("slice"), u.alias("u"), F.col(id_col).alias("id"))
+    here = F.struct(_slice(u).alias("slice"), u.alias("u"), F.col("id"))
     inside = F.col("end").isNull() | (here < F.col("end")) | (F.col("end_taken") & (here == F.col("end")))
     again = F.when((F.col("left") > 0) & inside, 1).otherwise(0)
     times = (F.col("whole") + again).cast("int")
+    added = [F.col("epoch"), F.col("_tokens").alias("tokens")] if report else []
+    own = [F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns) if not report or c.lower() not in ("epoch", "tokens")]
     return out.withColumn("_times", F.when(F.col("_tokens") == 0, F.greatest(F.least(times, F.lit(1)), F.lit(1))).otherwise(times)) \
         .where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))) \
-        .select(*[docs[c] for c in docs.columns], "epoch", F.col("_tokens").alias("tokens"))
+        .select(*own, *added)

@@ -77,13 +77,14 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
 
     Where lengths are diverse, the last step fills sequences better with the pieces of
     configurations that leave a gap; with few lengths such configurations are needed.
-    The shorter of both plans is returned.
+    Plain best-fit filling is tried as well, and the shortest plan is returned.
     """
     solution = configurations(lengths, counts, capacity) if len(lengths) else {}
     plan = _rounded(solution, lengths, counts, capacity, capacity)
     if (sum(times for times, _ in plan) - 1) * capacity < int(lengths @ counts):  # no plan is shorter
         return plan
-    return min(plan, _rounded(solution, lengths, counts, capacity, 0), key=lambda p: sum(times for times, _ in p))
+    others = _rounded(solution, lengths, counts, capacity, 0), _rounded({}, lengths, counts, capacity, 0)
+    return min(plan, *others, key=lambda p: sum(times for times, _ in p))
 
 
 def _rounded(solution: dict[tuple[int, ...], float], lengths: np.ndarray, counts: np.ndarray,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.batches import slices, text_slices
-from cardsentry.llm.labelled import held_out, training_texts
+from cardsentry.llm.labelled import held_out, share_of_ones, training_texts
 from cardsentry.llm.words import split_words
 from cardsentry.tasks import ship_with_tasks
 
@@ -154,12 +154,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, s
     """Chance that each text is of good quality: ``id_col``, held_out, score, predicted.
 
     The model learns from at most about ``sample`` labelled texts outside the
-    held-out rows (labels: ``id_col``, quality 0 or 1).  Every whole text is
+    held-out rows (labels: ``id_col``, quality 0 or 1; rows with other values are ignored).  Every whole text is
     scored, also null or empty ones, which count as texts without words.
     """
     rows = training_texts(docs, labels, "quality", sample, id_col=id_col, text_col=text_col).orderBy("doc_id").collect()
-    share = labels.where(~held_out(F.col(id_col))).agg(F.avg("quality")).first()[0]
-    model = fit([r["text"] for r in rows], np.array([r["label"] for r in rows]), 0.5 if share is None else float(share))
+    model = fit([r["text"] for r in rows], np.array([r["label"] for r in rows]), share_of_ones(labels, "quality", id_col))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(_score(model), "doc long, score double").select(
         F.col("doc").alias(id_col), held_out(F.col("doc")).alias("held_out"), "score",

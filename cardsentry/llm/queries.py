@@ -43,10 +43,10 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pack(pieces)
 
 
-def mixed_documents(docs: DataFrame, epochs: int) -> DataFrame:
-    """Documents selected by weights on collection, language and source."""
+def mixed_documents(docs: DataFrame, epochs: int, report: bool = True) -> DataFrame:
+    """Documents selected by weights on collection, language and source; ``report`` adds epoch and tokens."""
     levels = {"collection": F.pmod(F.crc32(F.col("source").cast("binary")), F.lit(COLLECTIONS)), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels, MIX_WEIGHTS, epochs=epochs)
+    return mix_sources(docs, levels, MIX_WEIGHTS, epochs=epochs, report=report)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

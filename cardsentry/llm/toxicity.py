@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.batches import slices, text_slices
-from cardsentry.llm.labelled import held_out, training_texts
+from cardsentry.llm.labelled import held_out, share_of_ones, training_texts
 from cardsentry.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -176,10 +176,15 @@ def _line(margin: np.ndarray, label: np.ndarray, prior: float) -> tuple[float, f
 
 
 def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Machine:
-    """Learn from texts labelled 1 (toxic somewhere) or 0."""
+    """Learn from texts labelled 1 (toxic somewhere) or 0.
+
+    Every text gets ``prior`` if a class is missing, if the clean texts have no
+    words, or if the toxic ones have none of their own.
+    """
     rng = np.random.default_rng(seed)
+    unknown = Machine(np.zeros(TRIPLES), 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3))))
     if len(texts) == 0 or labels.min() == labels.max():
-        return Machine(np.zeros(TRIPLES), 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3))))
+        return unknown
     known: dict[bytes, int] = {}
     which, doc = [], []
     for a, b in slices(texts):
@@ -196,6 +201,8 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, seed: int = 0) -> Ma
     # Words never seen in a clean text, by the number of toxic texts with them.
     pairs = np.unique(np.stack([which[toxic_doc], doc[toxic_doc]]), axis=1)
     spread = np.bincount(pairs[0], minlength=len(known)) * ~clean
+    if not clean.any() or not spread.any():
+        return unknown
     common = np.argsort(-spread, kind="stable")[: LANDMARKS // 2]
     common = common[spread[common] > 0]
     sampled = rng.permutation(np.flatnonzero(clean))
@@ -273,12 +280,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     """Chance that each text is toxic: ``id_col``, held_out, score, predicted.
 
     The machine learns from at most about ``sample`` labelled texts outside the
-    held-out rows (labels: ``id_col``, toxic 0 or 1).  Every whole text is
+    held-out rows (labels: ``id_col``, toxic 0 or 1; rows with other values are ignored).  Every whole text is
     scored; null, empty and wordless ones get the lowest score.
     """
     rows = training_texts(docs, labels, "toxic", sample, id_col=id_col, text_col=text_col).orderBy("doc_id").collect()
-    share = labels.where(~held_out(F.col(id_col))).agg(F.avg("toxic")).first()[0]
-    model = fit([r["text"] for r in rows], np.array([r["label"] for r in rows]), 0.5 if share is None else float(share))
+    model = fit([r["text"] for r in rows], np.array([r["label"] for r in rows]), share_of_ones(labels, "toxic", id_col))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(_score(model), "doc long, score double").select(
         F.col("doc").alias(id_col), held_out(F.col("doc")).alias("held_out"), "score",

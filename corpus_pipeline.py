@@ -26,16 +26,20 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Keep documents in a known language and name it in ``lang``; texts without letters go."""
     found = identify_language(docs, text=F.col("text"), declared=F.col("lang"), suffix=F.lit(None), host=F.col("source"))
     kept = found.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("fit") >= MIN_FIT)) \
-        .groupBy("doc_id").agg(F.max_by("language", "confidence").alias("_language"))
-    return docs.join(kept, "doc_id").withColumn("lang", F.col("_language")).select(*docs.columns)
+        .groupBy("doc_id").agg(F.max_by("language", "confidence").alias("language"))
+    return docs.join(kept, docs["doc_id"] == kept["doc_id"]).select(
+        *[kept["language"].alias(c) if c == "lang" else docs[f"`{c}`"] for c in docs.columns])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that recur across documents; documents made of such lines alone go."""
-    left = drop_recurring_lines(docs)
-    left = left.where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.when(F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
-        .select(*docs.columns)
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    left = drop_recurring_lines(docs.select("doc_id", "text", F.struct(*rest).alias("rest")))
+    cut = F.col("dropped_lines") > 0
+    left = left.where(~cut | F.col("text").rlike(r"\S"))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+           "n_chars": F.when(cut, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))}
+    return left.select(*[new[c].alias(c) if c in new else F.col("rest").getField(c).alias(c) for c in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Choose documents by the corpus mix, each at most once."""
-    return mixed_documents(docs, epochs=1).select(*docs.columns)
+    return mixed_documents(docs, epochs=1, report=False)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
