@@ -32,6 +32,18 @@ def test_profile_loads_are_incremental_and_idempotent(spark, tiny_dir, scratch):
     assert per_card <= 5
 
 
+def test_profile_files_may_arrive_in_any_order(spark, tiny_dir, scratch):
+    rows = S.lookup_rows(spark, tiny_dir)
+    files = [r[0] for r in rows.select("load_file", "loaded_at").distinct().orderBy(F.desc("loaded_at")).collect()]
+    assert len(files) > 1
+    for f in files:
+        L.load_profile_files(spark, rows.where(F.col("load_file") == f), scratch + "/profiles")
+    cols = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
+    stored = L.current_profiles(spark, scratch + "/profiles").select(*cols)
+    want = P.latest_profiles(P.parse_profiles(rows)).select(*cols)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
 def test_history_load_round_trip(spark, tiny_dir, scratch):
     from cardsentry.operators import history as H
 
