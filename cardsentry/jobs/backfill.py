@@ -106,22 +106,26 @@ def run_backfill(
     ``coords`` holds usable (postcode, lat, lon).  With ``profile_table``, the
     final card state is appended to that versioned profile table as a new load.
     A folder that holds a run over other records is refused with a ValueError.
+    Without records there are no verdicts, and the profile table stays as it is.
     """
     spark = messages.sparkSession
     record_input(messages, layout, slice_seconds)
+    typed = typed_transactions(messages).withColumn(
+        "slice_id",
+        F.coalesce(F.floor(F.unix_seconds("transaction_dt") / F.lit(slice_seconds)).cast("long"),
+                   F.lit(_NO_TIME_SLICE).cast("long")),
+    )
     if not path_exists(spark, f"{layout.inputs}/_SUCCESS"):
-        typed = typed_transactions(messages).withColumn(
-            "slice_id",
-            F.coalesce(F.floor(F.unix_seconds("transaction_dt") / F.lit(slice_seconds)).cast("long"),
-                       F.lit(_NO_TIME_SLICE).cast("long")),
-        )
         typed.write.mode("overwrite").partitionBy("slice_id").parquet(layout.inputs)
     if not path_exists(spark, layout.loaded_profiles):
         cols = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
         replace_table(starting_profiles.select(*cols), layout.loaded_profiles)
-    inputs = spark.read.parquet(layout.inputs)
+    inputs = spark.read.schema(typed.schema).parquet(layout.inputs)
     # One small row per slice (its id and size) comes back to drive the loop.
     sizes = {r[0]: r[1] for r in inputs.groupBy("slice_id").count().collect()}
+    if not sizes:
+        nothing = enrich_transactions(inputs.drop("slice_id"), read_table(spark, layout.loaded_profiles), coords)
+        return score_snapshot(nothing, params).select(*VERDICT_COLUMNS)
     max_chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for slice_id in sorted(sizes):
         if path_exists(spark, layout.done(slice_id)):

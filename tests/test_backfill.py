@@ -1,11 +1,15 @@
-"""A backfill folder belongs to one set of records."""
+"""Backfill folders belong to one set of records; an empty topic gives empty results."""
 
 from __future__ import annotations
 
 import pytest
 
-from cardsentry.jobs.backfill import BackfillLayout, record_input
+from cardsentry.jobs.backfill import BackfillLayout, record_input, run_backfill
+from cardsentry.operators.profiles import latest_profiles, parse_profiles
+from cardsentry.plans.inputs import coordinates
 from cardsentry.sources.tables import read_table
+from cardsentry.streaming.late import start_late_rows
+from cardsentry.streaming.source import replayed_message_stream, write_replay_slices
 
 
 def test_a_run_resumes_only_with_its_own_input(spark, tiny_dir, scratch):
@@ -15,3 +19,17 @@ def test_a_run_resumes_only_with_its_own_input(spark, tiny_dir, scratch):
     for other, seconds in ((messages.limit(5), 3600), (messages, 60), (messages.limit(0), 3600)):
         with pytest.raises(ValueError, match="its own name"):
             record_input(other, layout, seconds)
+
+
+def test_an_empty_topic_has_no_verdicts(spark, tiny_dir, scratch):
+    messages = read_table(spark, tiny_dir, "card_messages").limit(0)
+    profiles = latest_profiles(parse_profiles(read_table(spark, tiny_dir, "lookup_rows")))
+    got = run_backfill(messages, profiles, coordinates(spark, tiny_dir), BackfillLayout(f"{scratch}/none"))
+    assert got.count() == 0 and "status" in got.columns
+
+
+def test_an_empty_topic_has_no_late_rows(spark, tiny_dir, scratch):
+    assert write_replay_slices(read_table(spark, tiny_dir, "card_messages").limit(0), f"{scratch}/replay") == 0
+    query = start_late_rows(replayed_message_stream(spark, f"{scratch}/replay"), f"{scratch}/out", f"{scratch}/ckpt", "1 hour")
+    query.awaitTermination()
+    assert query.exception() is None
