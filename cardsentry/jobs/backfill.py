@@ -97,7 +97,6 @@ def run_backfill(
     layout: BackfillLayout,
     slice_seconds: int = 86_400,
     params: RuleParams = RuleParams(),
-    rows_per_chunk: int = 1_000_000,
     profile_table: str | None = None,
 ) -> DataFrame:
     """Score every record slice by slice (resuming finished work) and return all verdicts.
@@ -121,22 +120,18 @@ def run_backfill(
         cols = ["card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
         replace_table(starting_profiles.select(*cols), layout.loaded_profiles)
     inputs = spark.read.schema(typed.schema).parquet(layout.inputs)
-    # One small row per slice (its id and size) comes back to drive the loop.
-    sizes = {r[0]: r[1] for r in inputs.groupBy("slice_id").count().collect()}
-    if not sizes:
+    # One number per slice comes back to drive the loop.
+    slices = sorted(r[0] for r in inputs.select("slice_id").distinct().collect())
+    if not slices:
         nothing = enrich_transactions(inputs.drop("slice_id"), read_table(spark, layout.loaded_profiles), coords)
         return score_snapshot(nothing, params).select(*VERDICT_COLUMNS)
-    max_chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for slice_id in sorted(sizes):
+    for slice_id in slices:
         if path_exists(spark, layout.done(slice_id)):
             continue
         state = _state_before(spark, layout, slice_id)
         rows = inputs.where(F.col("slice_id") == slice_id).drop("slice_id")
         enriched = enrich_transactions(rows, state, coords)
-        # A slice within the per-task bound is folded card by card directly.
-        small = sizes[slice_id] <= rows_per_chunk
-        scored = score_snapshot(enriched, params) if slice_id == _NO_TIME_SLICE else \
-            score_sequential(enriched, params, num_chunks=max_chunks, bounded_input=small)
+        scored = score_snapshot(enriched, params) if slice_id == _NO_TIME_SLICE else score_sequential(enriched, params)
         target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, slice_id)
         verdicts = spark.read.parquet(target)
         write_batch_partition(scored_ledger_rows(verdicts), layout.ledger, slice_id)
@@ -152,6 +147,6 @@ def run_backfill(
         # The state the last slice handed on becomes one new load of the profile table.
         from cardsentry.jobs.loads import append_profile_versions
 
-        final = _state_before(spark, layout, max(sizes) + 1)
+        final = _state_before(spark, layout, slices[-1] + 1)
         append_profile_versions(spark, profile_table, final, f"backfill-{layout.root.rstrip('/').split('/')[-1]}")
     return spark.read.parquet(layout.verdicts).select(*VERDICT_COLUMNS)

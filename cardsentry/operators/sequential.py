@@ -6,33 +6,26 @@ gives the right answer.  The fold is exact and keeps every task bounded even
 when one card carries a large share of all rows:
 
 1. Rows are range-partitioned on (card, order key), so a busy card is cut into
-   contiguous pieces on several partitions.  Within a partition, every card
-   segment except the first starts in that partition, so it is folded exactly
-   from the card's profile state.  Only the first segment may continue a card
-   from the previous partition; it is folded assuming its first candidate row
-   (one the amount and score rules let through) is genuine.
-2. One summary row per partition (its first card, first candidate and the
-   state its last segment hands on) is walked in partition order, in one small
-   task, to find the true state each first segment starts from.  A first
-   segment is "dirty" when that state makes its first candidate impossibly far.
-3. A final pass over the partitions, with the per-partition table broadcast,
-   fills in the starting state of first segments and refolds dirty ones.  Only
-   when a dirty segment fills its whole partition can its refold change what
-   the next partition sees; then step 2 runs again with the correction.
-
-Inputs known to be small (a backfill slice, a capped micro-batch) skip all
-this: whole cards are hashed to partitions and folded directly.
+   contiguous pieces on several partitions.  Within a partition, every card but
+   the first starts there, so it is folded from its profile.  The first one may
+   continue from the previous partition; it is folded assuming that its first
+   candidate (a row the amount and score rules let through) is genuine.
+2. The edges of each partition, one row, are walked in partition order to find
+   the true state each first card starts from.  It is "dirty" when that state
+   puts its first candidate impossibly far away.
+3. Rows before a first candidate get the true state, and dirty pieces are folded
+   again.  Only a dirty piece that fills its whole partition can change what the
+   next partition sees; then step 2 runs again with the correction.
+
+Within a task, whole batches are judged at once: see :func:`_genuine`.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,318 +38,195 @@ ship_with_tasks(__name__)
 
 _KM_PER_DEGREE = NAUTICAL_MILES_PER_DEGREE * STATUTE_MILES_PER_NAUTICAL_MILE * KM_PER_STATUTE_MILE
 
-# State columns: postcode, epoch seconds, latitude, longitude of the last genuine row.
-_STATE = ["pc", "dt", "lat", "lon"]
+# A state is (postcode, epoch seconds, latitude, longitude): a row's own, and the one it is scored against.
+OWN = ["postcode", "_dt", "lat", "lon"]
+LAST = ["last_postcode", "_last_dt", "last_lat", "last_lon"]
+_MARKS = T.StructType().add("_piece", "integer").add("_lead", "boolean").add("_moves", "boolean")
 # Marks "no card seen yet" in a partition; a null card id is a real group key.
 _NO_CARD = object()
 
 
-def _fires(state, dt, lat, lon, max_speed):
-    """Does the speed rule fire for a row at (dt, lat, lon) against ``state``?"""
-    _, sdt, slat, slon = state
-    if math.isnan(sdt) or math.isnan(dt):
-        return False
-    hours = abs(dt - sdt) / 3600.0
-    if hours == 0.0:
-        return False
-    if math.isnan(slat) or math.isnan(slon) or math.isnan(lat) or math.isnan(lon):
-        return False
-    if slat == lat and slon == lon:
-        return False
-    p1, p2 = math.radians(slat), math.radians(lat)
-    c = math.sin(p1) * math.sin(p2) + math.cos(p1) * math.cos(p2) * math.cos(math.radians(slon - lon))
-    km = math.degrees(math.acos(max(-1.0, min(1.0, c)))) * _KM_PER_DEGREE
-    return km / hours > max_speed
-
-
-def _np(col, dtype=float):
-    """Arrow column as a numpy array, nulls as NaN (floats) or False (booleans)."""
-    if dtype is bool:
-        return np.asarray(col.fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)
-    return np.asarray(pa.compute.cast(col, pa.float64()).to_numpy(zero_copy_only=False), dtype=float)
-
-
-def _masked(values: np.ndarray) -> pa.Array:
-    return pa.array(values, mask=np.isnan(values))
-
-
-def _row_inputs(rb):
-    cand = _np(rb.column("_cand"), bool)
-    dt, lat, lon, pc = (_np(rb.column(c)) for c in ("_dt", "_lat", "_lon", "_pc"))
-    return cand, dt, lat, lon, pc
-
-
-def _direct_fold(max_speed):
-    """Per partition holding whole cards: fold each card from its profile state."""
-
-    def run(batches):
-        card = _NO_CARD
-        state = None
-        for rb in batches:
-            n = rb.num_rows
-            cards = rb.column("card_id").to_pylist()
-            cand, dt, lat, lon, pc = _row_inputs(rb)
-            start = [_np(rb.column(f"p_{s}")) for s in _STATE]
-            st = np.full((4, n), np.nan)
-            for i in range(n):
-                if cards[i] != card:
-                    card = cards[i]
-                    state = tuple(start[k][i] for k in range(4))
-                st[:, i] = state
-                if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                    state = (pc[i], dt[i], lat[i], lon[i])
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + [_masked(st[k]) for k in range(4)],
-                                             names=list(rb.schema.names) + [f"_st_{s}" for s in _STATE])
+def _too_far(before: np.ndarray, rows: np.ndarray, max_speed: float) -> np.ndarray:
+    """Whether the speed rule fires for each column of ``rows`` (4 x n) against the states ``before`` (4 x n or 4 x 1)."""
+    (_, t1, lat1, lon1), (_, t2, lat2, lon2) = before, rows
+    with np.errstate(all="ignore"):  # unknown values and equal times never fire
+        hours = np.abs(t2 - t1) / 3600.0
+        p1, p2 = np.radians(lat1), np.radians(lat2)
+        cos_arc = np.sin(p1) * np.sin(p2) + np.cos(p1) * np.cos(p2) * np.cos(np.radians(lon1 - lon2))
+        km = np.degrees(np.arccos(np.clip(cos_arc, -1.0, 1.0))) * _KM_PER_DEGREE
+        return ((lat1 != lat2) | (lon1 != lon2)) & (hours > 0) & (km / hours > max_speed)
 
-    return run
 
+def _genuine(rows: np.ndarray, start: np.ndarray, head: np.ndarray, max_speed: float) -> np.ndarray:
+    """Which candidates are genuine, given the state each card starts from and its first candidate (``head``).
 
-def _segment_fold(max_speed):
-    """Per range partition: fold every card segment; the first one speculatively."""
+    Every candidate is compared with the one before it, as if that were genuine.
+    This is wrong only behind a candidate that is too far away.  There, the older
+    state is compared with growing blocks of the next candidates until one is
+    within reach, and from that one on the first comparison holds again.
+    """
+    before = np.where(head, start, np.roll(rows, 1, axis=1))
+    genuine = ~_too_far(before, rows, max_speed)
+    ends = np.append(np.flatnonzero(head), len(head))
+    judged = 0
+    for i in np.flatnonzero(~genuine):
+        if i < judged:
+            continue
+        judged, end, width = i + 1, ends[np.searchsorted(ends, i, side="right")], 8
+        while judged < end:
+            near = ~_too_far(before[:, i:i + 1], rows[:, judged:min(judged + width, end)], max_speed)
+            skipped = int(near.argmax()) if near.any() else len(near)
+            genuine[judged:judged + skipped] = False
+            judged += skipped
+            if skipped < len(near):
+                genuine[judged] = True
+                judged += 1
+                break
+            width *= 2
+    return genuine
+
+
+def _columns(rb: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """Columns as rows of one float array, nulls as NaN."""
+    return np.vstack([rb.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False) for c in names])
+
+
+def _fold(max_speed: float, assume_first: bool):
+    """Fold a partition's cards: each row's ``LAST`` columns become the state it is scored against.
+
+    With ``assume_first``, the first card's state is unknown up to its first
+    candidate: those rows are marked ``_lead`` and keep their profile.  ``_piece``
+    numbers the cards of a partition, ``_moves`` marks genuine rows.
+    """
 
     def run(batches):
-        part = TaskContext.get().partitionId()
-        seq, seg, card, state = 0, -1, _NO_CARD, None
+        card, piece, state, unknown = _NO_CARD, -1, None, assume_first
         for rb in batches:
             n = rb.num_rows
-            cards = rb.column("card_id").to_pylist()
-            cand, dt, lat, lon, pc = _row_inputs(rb)
-            start = [_np(rb.column(f"p_{s}")) for s in _STATE]
-            segs = np.zeros(n, dtype=np.int32)
-            lead = np.zeros(n, dtype=bool)
-            first = np.zeros(n, dtype=bool)
-            known = np.zeros(n, dtype=bool)
-            st = np.full((4, n), np.nan)
-            after = np.full((4, n), np.nan)
-            for i in range(n):
-                if cards[i] != card:
-                    card, seg = cards[i], seg + 1
-                    # Later segments start here, from the profile; the first may continue a card.
-                    state = None if seg == 0 else tuple(start[k][i] for k in range(4))
-                segs[i] = seg
-                if state is None:
-                    lead[i] = True
-                    if cand[i]:
-                        first[i] = True
-                        state = (pc[i], dt[i], lat[i], lon[i])
-                else:
-                    st[:, i] = state
-                    if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                        state = (pc[i], dt[i], lat[i], lon[i])
-                if state is not None:
-                    known[i] = True
-                    after[:, i] = state
-            extra = [pa.array(np.full(n, part, dtype=np.int32)), pa.array(np.arange(seq, seq + n, dtype=np.int64)),
-                     pa.array(segs), pa.array(lead), pa.array(first), pa.array(known)]
-            extra += [_masked(st[k]) for k in range(4)] + [_masked(after[k]) for k in range(4)]
-            seq += n
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + extra, names=list(rb.schema.names) + _SPEC_EXTRA)
-
-    return run
-
-
-_SPEC_EXTRA = (["_part", "_seq", "_seg", "_lead", "_first", "_known"] + [f"_st_{s}" for s in _STATE]
-               + [f"_after_{s}" for s in _STATE])
-
-
-def _f(v) -> float:
-    return math.nan if v is None or pd.isna(v) else float(v)
-
-
-def _same(a, b) -> bool:
-    return all((math.isnan(x) and math.isnan(y)) or x == y for x, y in zip(a, b))
-
-
-def _chain(max_speed):
-    """Walk the per-partition summaries in order: each first segment's incoming state."""
-
-    def run(pdfs):
-        parts = list(pdfs)
-        pdf = pd.concat(parts, ignore_index=True).sort_values("part_id") if parts else None
-        carry_card, carry = _NO_CARD, None
-        rows = []
-        for r in ([] if pdf is None else pdf.itertuples(index=False)):
-            profile = tuple(_f(getattr(r, f"fp_{s}")) for s in _STATE)
-            continues = carry is not None and carry_card == r.first_card
-            incoming = carry if continues else profile
-            fc = (_f(r.fc_dt), _f(r.fc_lat), _f(r.fc_lon))
-            dirty = bool(r.has_first) and _fires(incoming, *fc, max_speed)
-            spec_out = tuple(_f(getattr(r, f"la_{s}")) for s in _STATE)
-            single = int(r.last_seg) == 0
-            if not single:
-                out = spec_out
-            elif not bool(r.last_known):
-                out = incoming
-            elif not dirty:
-                out = spec_out
+            if n == 0:
+                continue
+            cards = rb.column("card_id")
+            codes = cards.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            firsts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            of_card = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, n)))
+            own, profile = _columns(rb, OWN), _columns(rb, LAST)
+            start = profile[:, firsts]
+            if cards[0].as_py() == card:
+                start[:, 0] = state
             else:
-                ov_in = tuple(_f(getattr(r, f"ovi_{s}")) for s in _STATE)
-                out = tuple(_f(getattr(r, f"ovo_{s}")) for s in _STATE) if bool(r.has_ov) and _same(ov_in, incoming) \
-                    else spec_out
-            rows.append((int(r.part_id), dirty, single and dirty, *incoming, *out))
-            carry_card, carry = r.last_card, out
-        yield pd.DataFrame(rows, columns=["part_id", "dirty", "check", *[f"in_{s}" for s in _STATE],
-                                          *[f"assumed_{s}" for s in _STATE]])
+                piece += 1
+                if piece == 0 and assume_first:
+                    start[:, 0] = np.nan
+            at = np.flatnonzero(rb.column("_cand").fill_null(False).to_numpy(zero_copy_only=False))
+            head = np.append(True, of_card[at][1:] != of_card[at][:-1])[:len(at)]
+            moves = np.zeros(n, dtype=bool)
+            moves[at] = _genuine(own[:, at], start[:, of_card[at]], head, max_speed)
+            newest = np.maximum.accumulate(np.where(moves, np.arange(n), -1))
+            before = np.append(-1, newest[:-1])
+            moved = before >= firsts[of_card]
+            last = np.where(moved, own[:, before], start[:, of_card])
+            lead = (of_card + piece == 0) & ~moved & unknown
+            last = np.where(lead, profile, last)
+            card, piece = cards[n - 1].as_py(), piece + len(firsts) - 1
+            moved = newest[-1] >= firsts[-1]
+            state, unknown = (own[:, newest[-1]] if moved else start[:, -1]), unknown and not moved
+            new = dict(zip(LAST, (pa.array(v, mask=np.isnan(v)) for v in last)))
+            marks = [pa.array((of_card + piece - len(firsts) + 1).astype(np.int32)), pa.array(lead), pa.array(moves)]
+            yield pa.RecordBatch.from_arrays([new.get(c, rb.column(c)) for c in rb.schema.names] + marks,
+                                             names=rb.schema.names + _MARKS.names)
 
     return run
 
 
-def _fill(max_speed, names):
-    """Final pass: starting state for first segments; dirty ones folded again from it."""
-
-    def run(batches):
-        state = None
-        for rb in batches:
-            n = rb.num_rows
-            cand, dt, lat, lon, pc = _row_inputs(rb)
-            segs = rb.column("_seg").to_numpy(zero_copy_only=False)
-            lead = _np(rb.column("_lead"), bool)
-            dirty = _np(rb.column("dirty"), bool)
-            inc = [_np(rb.column(f"in_{s}")) for s in _STATE]
-            st = np.vstack([_np(rb.column(f"_st_{s}")) for s in _STATE])
-            after = np.vstack([_np(rb.column(f"_after_{s}")) for s in _STATE])
-            for i in range(n):
-                if segs[i] != 0:
-                    continue
-                if not dirty[i]:
-                    if lead[i]:
-                        st[:, i] = [inc[k][i] for k in range(4)]
-                    continue
-                if state is None:
-                    state = tuple(inc[k][i] for k in range(4))
-                st[:, i] = state
-                if cand[i] and not _fires(state, dt[i], lat[i], lon[i], max_speed):
-                    state = (pc[i], dt[i], lat[i], lon[i])
-                after[:, i] = state
-            cols = {f"_st_{s}": _masked(st[k]) for k, s in enumerate(_STATE)}
-            cols.update({f"_after_{s}": _masked(after[k]) for k, s in enumerate(_STATE)})
-            yield pa.RecordBatch.from_arrays([cols[c] if c in cols else rb.column(c) for c in names], names=names)
-
-    return run
+def _edges(folded: DataFrame) -> list[Row]:
+    """One row per partition, in order: its first card, profile and first candidate, and its last card and state."""
+    after = [F.when(F.col("_moves"), F.col(own)).when(~F.col("_lead"), F.col(last)) for own, last in zip(OWN, LAST)]
+    known = F.col("_moves") | ~F.col("_lead")
+    return folded.groupBy("_part").agg(
+        F.min(F.struct("_seq", "card_id", F.array(*LAST).alias("state"))).alias("first"),
+        F.min(F.when(F.col("_lead") & F.col("_moves"), F.struct("_seq", F.array(*OWN).alias("state")))).alias("candidate"),
+        F.max(F.struct("_seq", "card_id", "_piece", known.alias("known"), F.array(*after).alias("state"))).alias("last"),
+    ).orderBy("_part").collect()
 
 
-def _state_struct(prefix: str) -> list[T.StructField]:
-    return [T.StructField(f"{prefix}{s}", T.DoubleType(), True) for s in _STATE]
+def _true_starts(edges: list[Row], refolded: dict, max_speed: float) -> tuple[dict, list[int]]:
+    """(state, dirty) of each partition's first card, and the partitions whose last state needs a fold from there.
 
-
-def fold_verdict_states(
-    rows: DataFrame,
-    order: tuple[str, str],
-    num_chunks: int | None = None,
-    params: RuleParams = RuleParams(),
-    bounded_input: bool = False,
-) -> DataFrame:
-    """Attach to every row the state it is scored against under sequential feedback.
+    ``refolded`` holds last states by (partition, starting state).
+    """
+    starts, missing = {}, []
+    card, state = _NO_CARD, None
+    for e in edges:
+        start = state if e["first"].card_id == card else tuple(e["first"].state)
+        dirty = e.candidate is not None and bool(
+            _too_far(*(np.array(s, dtype=float)[:, None] for s in (start, e.candidate.state)), max_speed)[0])
+        starts[e._part] = (start, dirty)
+        card, state = e["last"].card_id, tuple(e["last"].state)
+        if e["last"]._piece == 0:
+            if not e["last"].known:
+                state = start
+            elif dirty and (e._part, start) in refolded:
+                state = refolded[e._part, start]
+            elif dirty:
+                missing.append(e._part)
+    return starts, missing
+
+
+def fold_verdict_states(rows: DataFrame, order: tuple[str, str], num_chunks: int | None = None,
+                        params: RuleParams = RuleParams()) -> DataFrame:
+    """Replace each row's profile state by the state it is scored against under sequential feedback.
 
     ``rows`` holds one row per transaction with ``card_id``, the candidate flag
-    ``_cand``, its own ``_dt`` (epoch seconds), ``_lat``, ``_lon``, ``_pc`` and
-    the card's starting state ``p_pc``, ``p_dt``, ``p_lat``, ``p_lon``.  ``order``
-    names two non-null long columns giving the scoring order within a card.
-    The result adds ``_st_pc``, ``_st_dt``, ``_st_lat`` and ``_st_lon``.
-
-    ``bounded_input`` declares that the whole input is small enough for one
-    task (a backfill slice, say); whole cards are then folded directly.
+    ``_cand``, its own state (``OWN``) and its card's starting state (``LAST``),
+    all as doubles.  ``order`` names two non-null long columns giving the scoring
+    order within a card.
     """
     spark = rows.sparkSession
     n_chunks = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_speed = params.max_speed_kmh
-    o1, o2 = order
-    fold_in = rows.withColumn("_o1", F.col(o1).cast("long")).withColumn("_o2", F.col(o2).cast("long"))
-    if bounded_input:
-        # The caller guarantees the whole input fits one task, so no card can
-        # exceed that: whole cards per partition, folded from their profile state.
-        whole = fold_in.repartition(n_chunks, "card_id").sortWithinPartitions("card_id", "_o1", "_o2")
-        schema = T.StructType(whole.schema.fields + _state_struct("_st_"))
-        return whole.mapInArrow(_direct_fold(max_speed), schema).drop("_o1", "_o2")
     # Range partitioning samples its input before shuffling it, which would
     # evaluate the parse and joins upstream twice.  The input is deterministic,
     # so it is persisted for the two passes (a lost block is recomputed
-    # identically) and released once the segment pass is checkpointed.
-    fold_in = fold_in.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = fold_in.repartitionByRange(n_chunks, "card_id", "_o1", "_o2").sortWithinPartitions(
-        "card_id", "_o1", "_o2")
-    spec_schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField("_part", T.IntegerType(), False), T.StructField("_seq", T.LongType(), False),
-           T.StructField("_seg", T.IntegerType(), False), T.StructField("_lead", T.BooleanType(), False),
-           T.StructField("_first", T.BooleanType(), False), T.StructField("_known", T.BooleanType(), False)]
-        + _state_struct("_st_") + _state_struct("_after_")
-    )
-    # Partition ids are part of the result (they tie segments to neighbours),
-    # so the pass is checkpointed to the shared folder: a lost executor cannot
-    # re-cut the ranges.  Its partitions stay in range order when read back.
-    spec = ranged.mapInArrow(_segment_fold(max_speed), spec_schema).checkpoint(eager=True)
-    fold_in.unpersist()
-
-    # One row per non-empty partition.
-    summary = spec.groupBy("_part").agg(
-        F.min(F.struct("_seq", "card_id", "p_pc", "p_dt", "p_lat", "p_lon")).alias("_f"),
-        F.min(F.when(F.col("_first"), F.struct("_seq", "_dt", "_lat", "_lon"))).alias("_fc"),
-        F.max(F.struct("_seq", "card_id", "_seg", "_known", *[f"_after_{s}" for s in _STATE])).alias("_l"),
-    ).select(
-        F.col("_part").alias("part_id"), F.col("_f.card_id").alias("first_card"),
-        *[F.col(f"_f.p_{s}").alias(f"fp_{s}") for s in _STATE],
-        F.col("_fc").isNotNull().alias("has_first"),
-        F.col("_fc._dt").alias("fc_dt"), F.col("_fc._lat").alias("fc_lat"), F.col("_fc._lon").alias("fc_lon"),
-        F.col("_l.card_id").alias("last_card"), F.col("_l._seg").alias("last_seg"),
-        F.col("_l._known").alias("last_known"), *[F.col(f"_l._after_{s}").alias(f"la_{s}") for s in _STATE],
-    ).checkpoint(eager=True)
-
-    chain_schema = T.StructType(
-        [T.StructField("part_id", T.IntegerType()), T.StructField("dirty", T.BooleanType()),
-         T.StructField("check", T.BooleanType())] + _state_struct("in_") + _state_struct("assumed_"))
-    ov_schema = T.StructType([T.StructField("part_id", T.IntegerType())] + _state_struct("ovi_") + _state_struct("ovo_"))
-    overrides = spark.createDataFrame([], ov_schema)
-    names = spec.columns + ["dirty", *[f"in_{s}" for s in _STATE]]
-    fill_schema = T.StructType(spec_schema.fields + [T.StructField("dirty", T.BooleanType())] + _state_struct("in_"))
-
-    def fill(chain: DataFrame) -> DataFrame:
-        # Rows after a partition's first segment are final already.  Clean first
-        # segments only need their lead rows' starting state (a column
-        # expression); only dirty ones are folded again in Python.  The
-        # per-partition table has at most one row per partition: it is broadcast.
-        side = F.broadcast(chain.select(F.col("part_id").alias("_part"), "dirty", *[f"in_{s}" for s in _STATE]))
-        first = spec.where(F.col("_seg") == 0).join(side, "_part", "left").select(*names)
-        clean = first.where(~F.col("dirty"))
-        for s in _STATE:
-            clean = clean.withColumn(f"_st_{s}", F.when(F.col("_lead"), F.col(f"in_{s}")).otherwise(F.col(f"_st_{s}")))
-        redone = first.where(F.col("dirty")).mapInArrow(_fill(max_speed, names), fill_schema)
-        rest = spec.where(F.col("_seg") != 0).select(
-            *spec.columns, F.lit(False).alias("dirty"), *[F.lit(None).cast("double").alias(f"in_{s}") for s in _STATE])
-        return rest.unionByName(clean).unionByName(redone)
-
+    # identically) and released once the first fold is checkpointed.
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(n_chunks, "card_id", *order).sortWithinPartitions("card_id", *order)
+    ranged = ranged.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    schema = T.StructType(ranged.schema.fields + _MARKS.fields)
+    # Partition ids tie pieces to their neighbours, so the fold is checkpointed to
+    # the shared folder: a lost executor cannot cut the ranges anew.
+    folded = ranged.mapInArrow(_fold(params.max_speed_kmh, True), schema).checkpoint(eager=True)
+    kept.unpersist()
+
+    def fold_again(starts: dict) -> DataFrame:
+        """First cards of the given partitions, folded from their true starting state."""
+        pieces = folded.where(F.col("_piece") == 0).drop(*_MARKS.names)
+        return with_starts(pieces, starts, F.lit(True)).mapInArrow(_fold(params.max_speed_kmh, False), schema)
+
+    def with_starts(df: DataFrame, starts: dict, where) -> DataFrame:
+        # At most one row per partition, so it is broadcast.
+        side = spark.createDataFrame([(p, *s) for p, (s, _) in starts.items()],
+                                     "_at int, " + ", ".join(f"_in{c} double" for c in LAST))
+        joined = df.join(F.broadcast(side), F.col("_part") == F.col("_at"))
+        return joined.withColumns({c: F.when(where, F.col(f"_in{c}")).otherwise(F.col(c)) for c in LAST}).select(*df.columns)
+
+    edges, refolded = _edges(folded), {}
     # Every round settles at least the first partition that is still open, so this ends.
     while True:
-        inputs = summary.join(F.broadcast(overrides.withColumn("has_ov", F.lit(True))), "part_id", "left")
-        inputs = inputs.withColumn("has_ov", F.coalesce("has_ov", F.lit(False)))
-        chain = inputs.coalesce(1).mapInPandas(_chain(max_speed), chain_schema).checkpoint(eager=True)
-        checks = chain.where("check")
-        if checks.isEmpty():
+        starts, missing = _true_starts(edges, refolded, params.max_speed_kmh)
+        if not missing:
             break
-        # A dirty first segment that fills its partition: refold it to see what it hands on.
-        parts = checks.select(F.col("part_id").alias("_part"))
-        refolded = fill(chain).join(F.broadcast(parts), "_part", "left_semi")
-        truth = refolded.groupBy(F.col("_part").alias("part_id")).agg(
-            F.max(F.struct("_seq", *[f"_after_{s}" for s in _STATE])).alias("_t"))
-        cmp = truth.join(checks, "part_id")
-        differs = F.lit(False)
-        for s in _STATE:
-            differs = differs | ~F.col(f"_t._after_{s}").eqNullSafe(F.col(f"assumed_{s}"))
-        wrong = cmp.where(differs).select(
-            "part_id", *[F.col(f"in_{s}").alias(f"ovi_{s}") for s in _STATE],
-            *[F.col(f"_t._after_{s}").alias(f"ovo_{s}") for s in _STATE])
-        if wrong.isEmpty():
-            break
-        overrides = overrides.join(wrong.select("part_id"), "part_id", "left_anti").unionByName(wrong).checkpoint(
-            eager=True)
+        for e in _edges(fold_again({p: starts[p] for p in missing})):
+            refolded[e._part, starts[e._part][0]] = tuple(e["last"].state)
 
-    helper = ["_part", "_seq", "_seg", "_lead", "_first", "_known", "dirty", "_o1", "_o2",
-              *[f"in_{s}" for s in _STATE], *[f"_after_{s}" for s in _STATE]]
-    return fill(chain).drop(*helper)
+    dirty = {p: s for p, s in starts.items() if s[1]}
+    out = with_starts(folded, starts, F.col("_lead"))
+    if dirty:
+        clean = ~F.col("_part").isin(*dirty) | (F.col("_piece") > 0)
+        out = out.where(clean).unionByName(fold_again(dirty))
+    return out.select(*rows.columns)
 
 
 def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: RuleParams = RuleParams(),
-                        num_chunks: int | None = None, bounded_input: bool = False) -> DataFrame:
+                        num_chunks: int | None = None) -> DataFrame:
     """Sequential verdicts for profiled transactions with coordinates attached.
 
     ``enriched`` carries the lookup_profile columns (profile state in
@@ -369,36 +239,23 @@ def score_with_feedback(enriched: DataFrame, order: tuple[str, str], params: Rul
         enriched.withColumn("over_ucl", over_ucl(F.col("amount"), F.col("ucl")))
         .withColumn("low_score", low_score(F.col("score"), params))
         .withColumn("is_error", unusable(F.col("amount"), F.col("transaction_dt"), F.col("malformed")))
-        .withColumn("_cand", ~F.col("is_error") & ~F.col("over_ucl") & ~F.col("low_score"))
     )
     # Every row goes through the fold: rows of cards that can never be genuine
     # (unknown, low score, malformed) are never candidates and keep the profile
     # state, and one pass avoids evaluating the parse and joins twice.
-    fold_rows = df.select(
-        "*",
-        F.unix_seconds("transaction_dt").cast("double").alias("_dt"),
-        F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("postcode").cast("double").alias("_pc"),
-        F.col("last_postcode").cast("double").alias("p_pc"),
-        F.unix_seconds("last_transaction_dt").cast("double").alias("p_dt"),
-        F.col("last_lat").alias("p_lat"), F.col("last_lon").alias("p_lon"),
-    )
-    time_cols = [c for c, t in fold_rows.dtypes if t.startswith("timestamp")]
-    fold_rows = fold_rows.select(
-        *[F.unix_micros(c).alias(c) if c in time_cols else F.col(c) for c in fold_rows.columns]
-    )
-    folded = fold_verdict_states(fold_rows, order, num_chunks, params, bounded_input=bounded_input)
-    folded = folded.select(
-        *[F.timestamp_micros(c).alias(c) if c in time_cols else F.col(c) for c in folded.columns]
-    )
-    folded = (
-        folded.withColumn("last_postcode", F.col("_st_pc").cast("int"))
-        .withColumn("last_transaction_dt", F.timestamp_seconds(F.col("_st_dt").cast("long")))
-        .withColumn("last_lat", F.col("_st_lat"))
-        .withColumn("last_lon", F.col("_st_lon"))
-        .drop("_dt", "_lat", "_lon", "_pc", "p_pc", "p_dt", "p_lat", "p_lon", "_st_pc", "_st_dt", "_st_lat",
-              "_st_lon")
-    )
+    times = [c for c, t in df.dtypes if t.startswith("timestamp") and c != "last_transaction_dt"]
+    types = {c: t for c, t in df.dtypes if c in OWN + LAST}
+    fold_rows = df.withColumns({
+        "_cand": ~F.col("is_error") & ~F.col("over_ucl") & ~F.col("low_score"),
+        "_dt": F.unix_seconds("transaction_dt").cast("double"),
+        "_last_dt": F.unix_seconds("last_transaction_dt").cast("double"),
+        **{c: F.col(c).cast("double") for c in types},
+    }).drop("last_transaction_dt").withColumns({c: F.unix_micros(c) for c in times})
+    folded = fold_verdict_states(fold_rows, order, num_chunks, params).withColumns({
+        "last_transaction_dt": F.timestamp_seconds(F.col("_last_dt").cast("long")),
+        **{c: F.timestamp_micros(c) for c in times},
+        **{c: F.col(c).cast(t) for c, t in types.items()},
+    })
     out = with_movement(folded.select(*df.columns)).withColumn("too_fast", too_fast(F.col("speed"), params))
     return out.withColumn(
-        "status", verdict(F.col("is_error"), F.col("over_ucl"), F.col("low_score"), F.col("too_fast"))
-    ).drop("_cand")
+        "status", verdict(F.col("is_error"), F.col("over_ucl"), F.col("low_score"), F.col("too_fast")))

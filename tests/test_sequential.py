@@ -30,19 +30,13 @@ def expected(enriched):
     }
 
 
-@pytest.mark.parametrize("chunks", [1, 8, 61])
+@pytest.mark.parametrize("chunks", [1, 8, 61, 400])
 def test_event_order_matches_brute_force(enriched, expected, chunks):
     got = {r.txn_id: r.status for r in SC.score_sequential(enriched, num_chunks=chunks).select("txn_id", "status")
            .collect()}
     assert got == expected["event"]
 
 
-def test_bounded_input_fold_matches_brute_force(enriched, expected):
-    got = {r.txn_id: r.status for r in SC.score_sequential(enriched, num_chunks=5, bounded_input=True)
-           .select("txn_id", "status").collect()}
-    assert got == expected["event"]
-
-
 def test_arrival_order_matches_brute_force(enriched, expected):
     got = {r.txn_id: r.status for r in SC.score_arrival_order(enriched, num_chunks=23).select("txn_id", "status")
            .collect()}
