@@ -1,11 +1,11 @@
 """Backfill: sequential scoring of a bounded range of stored messages in time slices.
 
 Records are cut into slices of event time.  Slices are scored one after the
-other; each is folded card by card in (transaction_dt, txn_id) order starting
-from the state the previous slices left, and hands on its own state as new
-profile versions.  The verdicts equal one sequential run over all records,
-whatever the slice length.  Every slice's outputs are written before a marker
-file; a restarted backfill skips slices that have a marker.
+other; each is folded in (transaction_dt, txn_id) order per card, starts from
+the profiles the slice before it left, and hands on its own.  The verdicts equal
+one sequential run over all records, whatever the slice length.  Every slice's
+outputs are written before a marker file; a restarted backfill skips slices that
+have a marker.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from cardsentry.operators.ledger import scored_ledger_rows
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.operators.scoring import enrich_transactions, score_sequential, score_snapshot
 from cardsentry.sinks.tables import mark_done, path_exists, read_table, replace_table, write_batch_partition
-from cardsentry.streaming.scoring import STATE_SCHEMA
 
 VERDICT_COLUMNS = ["txn_id", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt", "status"]
 _NO_TIME_SLICE = 1 << 40
@@ -60,21 +59,22 @@ class BackfillLayout:
         return f"{self.root}/done/slice={slice_id}"
 
 
-# Slice number of the profiles a run starts from: below every slice, also of days before 1970.
-BEFORE_ALL_SLICES = -(1 << 62)
+def _state_after(spark: SparkSession, layout: BackfillLayout, slice_id: int | None) -> DataFrame:
+    """Profile per card as slice ``slice_id`` left it; the loaded profiles before the first slice."""
+    if slice_id is None:
+        return read_table(spark, layout.loaded_profiles)
+    return spark.read.parquet(f"{layout.state}/batch_id={slice_id}")
 
 
-def _state_before(spark: SparkSession, layout: BackfillLayout, slice_id: int) -> DataFrame:
-    loaded = read_table(spark, layout.loaded_profiles).withColumn("batch_id", F.lit(BEFORE_ALL_SLICES).cast("long"))
-    cols = ["score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
-    parts = [loaded.select("card_id", *cols, "batch_id")]
-    if path_exists(spark, layout.state):
-        sliced = spark.read.schema(STATE_SCHEMA).option("basePath", layout.state).parquet(layout.state)
-        parts.append(sliced.where(F.col("batch_id") < slice_id).select("card_id", *cols, "batch_id"))
-    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return both.groupBy("card_id").agg(F.max(F.struct("batch_id", *cols)).alias("_s")).select(
-        "card_id", *[F.col(f"_s.{c}").alias(c) for c in cols]
-    )
+def _moved(state: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All profiles, those of cards with GENUINE verdicts at the place and time of the newest one."""
+    last = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(
+        F.max(F.struct("transaction_dt", "txn_id", "postcode")).alias("_g"))
+    moved = F.col("_g").isNotNull()
+    return state.join(last, "card_id", "left").withColumns({
+        "last_postcode": F.when(moved, F.col("_g.postcode")).otherwise(F.col("last_postcode")),
+        "last_transaction_dt": F.when(moved, F.col("_g.transaction_dt")).otherwise(F.col("last_transaction_dt")),
+    }).select(*state.columns)
 
 
 def record_input(messages: DataFrame, layout: BackfillLayout, slice_seconds: int) -> None:
@@ -125,28 +125,23 @@ def run_backfill(
     if not slices:
         nothing = enrich_transactions(inputs.drop("slice_id"), read_table(spark, layout.loaded_profiles), coords)
         return score_snapshot(nothing, params).select(*VERDICT_COLUMNS)
+    before = None
     for slice_id in slices:
-        if path_exists(spark, layout.done(slice_id)):
-            continue
-        state = _state_before(spark, layout, slice_id)
-        rows = inputs.where(F.col("slice_id") == slice_id).drop("slice_id")
-        enriched = enrich_transactions(rows, state, coords)
-        scored = score_snapshot(enriched, params) if slice_id == _NO_TIME_SLICE else score_sequential(enriched, params)
-        target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, slice_id)
-        verdicts = spark.read.parquet(target)
-        write_batch_partition(scored_ledger_rows(verdicts), layout.ledger, slice_id)
-        last = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(
-            F.max(F.struct("transaction_dt", "txn_id", "postcode")).alias("_g")
-        ).select("card_id", F.col("_g.postcode").alias("last_postcode"),
-                 F.col("_g.transaction_dt").alias("last_transaction_dt"))
-        advanced = last.join(state.select("card_id", "score", "ucl", "malformed"), "card_id").select(
-            "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed")
-        write_batch_partition(advanced, layout.state, slice_id)
-        mark_done(spark, layout.done(slice_id))
+        if not path_exists(spark, layout.done(slice_id)):
+            state = _state_after(spark, layout, before)
+            rows = inputs.where(F.col("slice_id") == slice_id).drop("slice_id")
+            enriched = enrich_transactions(rows, state, coords)
+            scored = score_snapshot(enriched, params) if slice_id == _NO_TIME_SLICE else score_sequential(enriched, params)
+            target = write_batch_partition(scored.select(*VERDICT_COLUMNS), layout.verdicts, slice_id)
+            verdicts = spark.read.parquet(target)
+            write_batch_partition(scored_ledger_rows(verdicts), layout.ledger, slice_id)
+            write_batch_partition(_moved(state, verdicts), layout.state, slice_id)
+            mark_done(spark, layout.done(slice_id))
+        before = slice_id
     if profile_table is not None:
         # The state the last slice handed on becomes one new load of the profile table.
         from cardsentry.jobs.loads import append_profile_versions
 
-        final = _state_before(spark, layout, slices[-1] + 1)
+        final = _state_after(spark, layout, slices[-1])
         append_profile_versions(spark, profile_table, final, f"backfill-{layout.root.rstrip('/').split('/')[-1]}")
     return spark.read.parquet(layout.verdicts).select(*VERDICT_COLUMNS)

@@ -142,11 +142,12 @@ def _edges(folded: DataFrame) -> list[Row]:
     """One row per partition, in order: its first card, profile and first candidate, and its last card and state."""
     after = [F.when(F.col("_moves"), F.col(own)).when(~F.col("_lead"), F.col(last)) for own, last in zip(OWN, LAST)]
     known = F.col("_moves") | ~F.col("_lead")
-    return folded.groupBy("_part").agg(
+    edges = folded.groupBy("_part").agg(
         F.min(F.struct("_seq", "card_id", F.array(*LAST).alias("state"))).alias("first"),
         F.min(F.when(F.col("_lead") & F.col("_moves"), F.struct("_seq", F.array(*OWN).alias("state")))).alias("candidate"),
         F.max(F.struct("_seq", "card_id", "_piece", known.alias("known"), F.array(*after).alias("state"))).alias("last"),
-    ).orderBy("_part").collect()
+    ).collect()
+    return sorted(edges, key=lambda e: e._part)
 
 
 def _true_starts(edges: list[Row], refolded: dict, max_speed: float) -> tuple[dict, list[int]]:

@@ -1,13 +1,21 @@
-"""Backfill folders belong to one set of records; an empty topic gives empty results."""
+"""Backfill equals one sequential run, resumes where it stopped and keeps to its own records."""
 
 from __future__ import annotations
 
+import datetime as dt
+from unittest.mock import DEFAULT, Mock, patch
+
 import pytest
+from pyspark.sql import functions as F
 
-from cardsentry.jobs.backfill import BackfillLayout, record_input, run_backfill
+from builders import T0, gazetteer, lookup, messages, payload, profile_row
+from cardsentry.jobs import loads
+from cardsentry.jobs.backfill import VERDICT_COLUMNS, BackfillLayout, record_input, run_backfill
+from cardsentry.operators.messages import typed_transactions
 from cardsentry.operators.profiles import latest_profiles, parse_profiles
-from cardsentry.plans.inputs import coordinates
-from cardsentry.sources.tables import read_table
+from cardsentry.operators.scoring import enrich_transactions, gazetteer_coordinates, score_sequential
+from cardsentry.plans.inputs import coordinates, current_profiles
+from cardsentry.sources.tables import card_messages, read_table
 from cardsentry.streaming.late import start_late_rows
 from cardsentry.streaming.source import replayed_message_stream, write_replay_slices
 
@@ -33,3 +41,35 @@ def test_an_empty_topic_has_no_late_rows(spark, tiny_dir, scratch):
     query = start_late_rows(replayed_message_stream(spark, f"{scratch}/replay"), f"{scratch}/out", f"{scratch}/ckpt", "1 hour")
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_slices_equal_one_sequential_run(spark, tiny_dir, scratch):
+    topic, coords = card_messages(spark, tiny_dir), coordinates(spark, tiny_dir)
+    profiles, layout = current_profiles(spark, tiny_dir), BackfillLayout(f"{scratch}/sliced")
+    enriched = enrich_transactions(typed_transactions(topic), profiles, coords)
+    whole = score_sequential(enriched, num_chunks=3).select(*VERDICT_COLUMNS).checkpoint()
+    stored = f"{scratch}/profiles"
+    loads.append_profile_versions(spark, stored, profiles, "start")
+    got = run_backfill(topic, profiles, coords, layout, 7 * 86_400, profile_table=stored)
+    assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
+    assert spark.read.parquet(layout.ledger).count() == whole.where("status != 'error'").count()
+    # Each card's stored profile ends at its newest genuine transaction.
+    newest = whole.where("status = 'GENUINE'").groupBy("card_id").agg(F.max(F.struct("transaction_dt", "txn_id", "postcode")).alias("g"))
+    want = {r.card_id: (r.g.postcode, r.g.transaction_dt) for r in newest.collect()}
+    ended = {r.card_id: (r.last_postcode, r.last_transaction_dt) for r in loads.current_profiles(spark, stored).collect()}
+    assert want and want == {c: ended[c] for c in want}
+
+
+def test_stopped_run_resumes_after_its_last_slice(spark, scratch):
+    # Made-up records of one card, one a day: near, too far away for the time since, near.
+    card, day = "5000000000000001", dt.timedelta(days=1)
+    values = [payload(card, 10, 10001, T0), payload(card, 10, 90001, T0 + day / 12), payload(card, 10, 90001, T0 + day)]
+    profiles = latest_profiles(parse_profiles(lookup(spark, [profile_row(card)])))
+    args = messages(spark, values), profiles, gazetteer_coordinates(gazetteer(spark)), BackfillLayout(f"{scratch}/stopped")
+    stopping = Mock(wraps=score_sequential, side_effect=[DEFAULT, RuntimeError("stopped")])
+    with patch("cardsentry.jobs.backfill.score_sequential", stopping), pytest.raises(RuntimeError, match="stopped"):
+        run_backfill(*args, slice_seconds=3600)
+    with patch("cardsentry.jobs.backfill.score_sequential", Mock(wraps=score_sequential)) as resumed:
+        got = {r.txn_id: r.status for r in run_backfill(*args, slice_seconds=3600).collect()}
+    assert resumed.call_count == 2
+    assert got == {0: "GENUINE", 1: "FRAUD", 2: "GENUINE"}
