@@ -4,15 +4,17 @@
     python -m cardsentry.jobs.cli load-profiles    --files PATH --tables ROOT
     python -m cardsentry.jobs.cli load-gazetteer   --files PATH --tables ROOT
     python -m cardsentry.jobs.cli ingest-scores    --jdbc-url URL --jdbc-table TABLE --tables ROOT
-    python -m cardsentry.jobs.cli score-live       --kafka HOST:PORT --topic TOPIC --tables ROOT [--console]
+    python -m cardsentry.jobs.cli score-live       --kafka HOST:PORT --topic TOPIC --tables ROOT [--start first] [--console]
+    python -m cardsentry.jobs.cli score-live       --messages PATH --tables ROOT [--start 0:1200,1:980] [--once]
     python -m cardsentry.jobs.cli backfill         --messages PATH --tables ROOT --name RUN [--slice-hours 24]
     python -m cardsentry.jobs.cli compact-profiles --tables ROOT
     python -m cardsentry.jobs.cli refresh-profiles --tables ROOT --name LOAD_NAME
     python -m cardsentry.jobs.cli quarantine       --messages PATH --tables ROOT
 
 ``--files PATH`` names raw export files (CSV); ``--tables ROOT`` is the shared
-folder of stored tables.  Profiles and the gazetteer must be loaded before
-scoring.  The checkpoint folder comes from ``spark.checkpoint.dir``.
+folder of stored tables.  ``score-live`` reads Kafka or a folder that stored topic
+records are added to; ``--start`` counts for its first start only.  Profiles and
+the gazetteer must be loaded before scoring.  The checkpoint folder comes from ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.session import configure
+from cardsentry.streaming.source import NEWEST, kafka_message_stream, parse_start, stored_stream_from
 
 TABLES = ("ledger", "history_aside", "profiles", "gazetteer", "member_scores", "live", "backfill",
           "message_aside")
@@ -48,9 +51,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--ranges", type=int, default=8)
     p.add_argument("--tables", required=True)
     p = sub.add_parser("score-live")
-    p.add_argument("--kafka", required=True)
-    p.add_argument("--topic", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="Kafka servers")
+    source.add_argument("--messages", help="stored topic records (Parquet)")
+    p.add_argument("--topic", help="Kafka topic")
     p.add_argument("--tables", required=True)
+    p.add_argument("--start", type=parse_start, default=NEWEST,
+                   help="where the first start begins: first, newest or partition:offset pairs")
+    p.add_argument("--once", action="store_true", help="end when all present records are scored")
     p.add_argument("--console", action="store_true", help="also print every verdict batch")
     p.add_argument("--max-offsets", type=int, default=1_000_000, help="records per micro-batch at most")
     p.add_argument("--compact-every", type=int, default=100, help="fold stream state every this many batches")
@@ -71,7 +79,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "score-live" and args.kafka and not args.topic:
+        parser.error("--kafka needs --topic")
     spark = configure(SparkSession.builder.appName(f"cardsentry-{args.command}").getOrCreate())
     t = table_paths(args.tables)
     from cardsentry.jobs import loads
@@ -93,14 +104,17 @@ def main(argv: list[str] | None = None) -> None:
                       t["member_scores"])
     elif args.command == "score-live":
         from cardsentry.streaming import scoring as live
-        from cardsentry.streaming.source import kafka_message_stream
 
+        if args.kafka:
+            messages = kafka_message_stream(spark, args.kafka, args.topic, args.start, args.max_offsets)
+        else:
+            messages = stored_stream_from(spark, args.messages, args.start, f"{t['live']}/start")
         query = live.start_stream_scoring(
-            kafka_message_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets),
+            messages,
             loads.current_profiles(spark, t["profiles"]),
             loads.stored_coordinates(spark, t["gazetteer"]),
             live.ScoringLayout(t["live"]),
-            available_now=False,
+            available_now=args.once,
             sink_format="console" if args.console else None,
             compact_every=args.compact_every,
         )
