@@ -95,10 +95,10 @@ def profile_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles rebuilt from history and member scores, appended to a profile table as one load."""
+    """Profiles rebuilt from history and member scores, appended to the stored profile table as one load."""
     session(spark)
     built = P.build_profiles(history(spark, data_dir), S.member_scores(spark, data_dir)).checkpoint()
-    loads.append_profile_versions(spark, new_work_dir(spark, "profiles"), built.withColumn("malformed", F.lit(False)), "build")
+    loads.append_profile_versions(spark, stored_profile_table(spark, data_dir), built.withColumn("malformed", F.lit(False)), "build")
     return built
 
 

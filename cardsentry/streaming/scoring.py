@@ -40,6 +40,9 @@ STATE_SCHEMA = T.StructType([
     T.StructField("last_postcode", T.IntegerType()),
     T.StructField("last_transaction_dt", T.TimestampType()),
     T.StructField("malformed", T.BooleanType()),
+    # The record that moved the profile; null for loaded profiles.
+    T.StructField("moved_at", T.TimestampType()),
+    T.StructField("txn_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 VERDICT_WINDOW = "10 minutes"
@@ -105,12 +108,13 @@ def state_before(spark: SparkSession, layout: ScoringLayout, batch_id: int) -> D
     # One number: the last batch the snapshot folds in.
     through = loaded.agg(F.max("through_batch")).first()[0]
     through = -1 if through is None else int(through)
-    loaded = loaded.withColumn("batch_id", F.lit(-1).cast("long"))
+    loaded = loaded.withColumns({"batch_id": F.lit(-1).cast("long"), "moved_at": F.lit(None).cast("timestamp"),
+                                 "txn_id": F.lit(None).cast("long")})
     streamed = read_batches_before(spark, layout.stream_profiles, batch_id, STATE_SCHEMA).where(
         F.col("batch_id") > F.lit(through))
     both = loaded.select(*STATE_SCHEMA.names).unionByName(streamed.select(*STATE_SCHEMA.names))
     cols = ["score", "ucl", "last_postcode", "last_transaction_dt", "malformed"]
-    return both.groupBy("card_id").agg(F.max(F.struct("batch_id", *cols)).alias("_s")).select(
+    return both.groupBy("card_id").agg(F.max(F.struct("batch_id", "moved_at", "txn_id", *cols)).alias("_s")).select(
         "card_id", *[F.col(f"_s.{c}").alias(c) for c in cols]
     )
 
@@ -126,14 +130,12 @@ def compact_stream_state(spark: SparkSession, layout: ScoringLayout, through_bat
 
 
 def advanced_state(verdicts: DataFrame, state: DataFrame) -> DataFrame:
-    """New profile versions: each card's last GENUINE row in arrival order moves its place and time."""
-    last = verdicts.where(F.col("status") == GENUINE).groupBy("card_id").agg(
-        F.max(F.struct("kafka_ts", "txn_id", "postcode", "transaction_dt")).alias("_g")
-    ).select("card_id", F.col("_g.postcode").alias("last_postcode"),
-             F.col("_g.transaction_dt").alias("last_transaction_dt"))
-    keep = state.select("card_id", "score", "ucl", "malformed")
-    return last.join(keep, "card_id").select(
-        "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed"
+    """New profile versions: each GENUINE row moves its card's place and time."""
+    moved = verdicts.where(F.col("status") == GENUINE).select(
+        "card_id", F.col("postcode").alias("last_postcode"), F.col("transaction_dt").alias("last_transaction_dt"),
+        F.col("kafka_ts").alias("moved_at"), "txn_id")
+    return moved.join(state.select("card_id", "score", "ucl", "malformed"), "card_id").select(
+        "card_id", "score", "ucl", "last_postcode", "last_transaction_dt", "malformed", "moved_at", "txn_id"
     )
 
 

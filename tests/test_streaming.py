@@ -54,6 +54,8 @@ def test_stream_scoring_equals_batch_and_survives_restart(spark, tiny_dir, repla
     assert batches >= 4
     ledger = spark.read.parquet(layout.ledger)
     assert ledger.count() == sum(1 for s in first.values() if s != "error")
+    versions = spark.read.parquet(layout.stream_profiles)
+    assert {r.txn_id for r in versions.collect()} == {i for i, s in first.items() if s == "GENUINE"}
 
 
 def test_replayed_batch_leaves_outputs_unchanged(spark, tiny_dir, scratch):
