@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,28 +23,22 @@ ship_with_tasks(__name__)
 
 def _local_previous(key: str, values: list[str]):
     def run(batches):
-        part = TaskContext.get().partitionId()
-        last_key, last_vals, pos = None, None, 0
+        part, pos, last = TaskContext.get().partitionId(), 0, None
         for rb in batches:
             n = rb.num_rows
-            keys = rb.column(key).to_pylist()
-            cols = [rb.column(v).to_pylist() for v in values]
-            prev = [[None] * n for _ in values]
-            head = np.zeros(n, dtype=bool)
-            for i in range(n):
-                if pos == 0:
-                    head[i] = True
-                elif keys[i] == last_key:
-                    for j in range(len(values)):
-                        prev[j][i] = last_vals[j]
-                last_key = keys[i]
-                last_vals = [c[i] for c in cols]
-                pos += 1
-            arrays = list(rb.columns) + [
-                pa.array(prev[j], type=rb.schema.field(v).type) for j, v in enumerate(values)
-            ] + [pa.array(head), pa.array(np.full(n, part, dtype=np.int32)), pa.array(np.arange(pos - n, pos))]
-            names = list(rb.schema.names) + [f"prev_{v}" for v in values] + ["_head", "_part", "_pos"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if n == 0:
+                continue
+            columns = {c: rb.column(c) for c in (key, *values)}
+            last = last or {c: pa.nulls(1, v.type) for c, v in columns.items()}
+            # Every column moved down by one row, behind the last row of the batch before.
+            above = {c: pa.concat_arrays([last[c], v.slice(0, n - 1)]) for c, v in columns.items()}
+            same = pc.fill_null(pc.equal(above[key], columns[key]), False)
+            at = np.arange(pos, pos + n)
+            arrays = [pc.if_else(same, above[v], pa.scalar(None, above[v].type)) for v in values]
+            arrays += [pa.array(at == 0), pa.array(np.full(n, part, dtype=np.int32)), pa.array(at)]
+            names = [f"prev_{v}" for v in values] + ["_head", "_part", "_pos"]
+            last, pos = {c: v.slice(n - 1) for c, v in columns.items()}, pos + n
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + arrays, names=list(rb.schema.names) + names)
 
     return run
 
