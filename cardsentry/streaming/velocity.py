@@ -62,16 +62,20 @@ def velocity_alerts(partials: DataFrame, limits: DataFrame, params: VelocityPara
 
 def start_velocity_alerts(messages: DataFrame, limits: DataFrame, root: str, checkpoint: str,
                           params: VelocityParams = VelocityParams(), available_now: bool = True) -> StreamingQuery:
-    """Stream alerts into ``root``/alerts and partial sums into ``root``/hours; producer retries count once."""
+    """Stream alerts into ``root``/alerts and partial sums into ``root``/hours.
+
+    Producer retries count once; ``root``/first-copies holds the records that count.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = write_batch_partition(hourly_sums(typed_transactions(batch)), f"{root}/hours", batch_id)
+        kept = keep_first_copies(batch, f"{root}/first-copies", batch_id)
+        own = write_batch_partition(hourly_sums(typed_transactions(kept)), f"{root}/hours", batch_id)
         touched = spark.read.parquet(own).select("card_id", "hour_start")
         so_far = spark.read.parquet(f"{root}/hours").where(F.col("batch_id") <= batch_id)
         write_batch_partition(
             velocity_alerts(so_far.join(touched, ["card_id", "hour_start"], "left_semi"), limits, params),
             f"{root}/alerts", batch_id)
 
-    w = keep_first_copies(messages).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
