@@ -29,7 +29,9 @@ def start_late_rows(messages: DataFrame, root: str, checkpoint: str, delay: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = typed_transactions(spread_scan(batch), ("kafka_ts", "kafka_partition", "kafka_offset"))
+        # Kept for the two writes below, so payloads are parsed once.
+        typed = typed_transactions(spread_scan(batch), ("kafka_ts", "kafka_partition", "kafka_offset")).select(
+            "txn_id", "kafka_partition", "kafka_offset", "kafka_ts", "card_id", "transaction_dt").persist()
         seen = read_batches_before(spark, f"{root}/progress", batch_id, PROGRESS_SCHEMA)
         # One scalar: the largest event time of all earlier batches.
         seen_max = seen.agg(F.max("max_event_time")).first()[0]
@@ -43,6 +45,7 @@ def start_late_rows(messages: DataFrame, root: str, checkpoint: str, delay: str
         write_batch_partition(late, f"{root}/late", batch_id)
         write_batch_partition(typed.agg(F.max("transaction_dt").alias("max_event_time")), f"{root}/progress",
                               batch_id)
+        typed.unpersist()
 
     w = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
