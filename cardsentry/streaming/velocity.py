@@ -18,7 +18,7 @@ from cardsentry.config import GENUINE
 from cardsentry.operators.messages import typed_transactions
 from cardsentry.sinks.tables import write_batch_partition
 from cardsentry.streaming.dedup import keep_first_copies
-from cardsentry.streaming.windows import spend_rows
+from cardsentry.streaming.windows import hourly_sums
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,6 @@ class VelocityParams:
     min_txns: int = 3
 
 
-def hourly_sums(rows: DataFrame) -> DataFrame:
-    """Row count and amount sum per card and UTC hour."""
-    return spend_rows(rows).groupBy("card_id", F.date_trunc("hour", "transaction_dt").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("total_amount"))
-
-
 def hourly_limits(history: DataFrame, params: VelocityParams = VelocityParams()) -> DataFrame:
     """Limits on count and spend per hour from each card's genuine history; repeated exports count once."""
     genuine = history.where(F.col("status") == GENUINE).drop("row_id").distinct()
