@@ -40,12 +40,15 @@ def score_snapshot(enriched: DataFrame, params: RuleParams = RuleParams()) -> Da
 
 
 def score_sequential(enriched: DataFrame, params: RuleParams = RuleParams(),
-                     num_chunks: int | None = None) -> DataFrame:
-    """Score each card's rows in (transaction_dt, txn_id) order, null times last, with feedback."""
+                     num_chunks: int | None = None, whole_cards: bool = False) -> DataFrame:
+    """Score each card's rows in (transaction_dt, txn_id) order, null times last, with feedback.
+
+    ``whole_cards`` saves passes where every card's rows fit a task.
+    """
     keyed = enriched.withColumn(
         "_order_time", F.coalesce(F.unix_seconds("transaction_dt"), F.lit(_LAST).cast("long"))
     )
-    return score_with_feedback(keyed, ("_order_time", "txn_id"), params, num_chunks).drop("_order_time")
+    return score_with_feedback(keyed, ("_order_time", "txn_id"), params, num_chunks, whole_cards).drop("_order_time")
 
 
 def score_arrival_order(enriched: DataFrame, params: RuleParams = RuleParams(),

@@ -73,3 +73,18 @@ def test_stopped_run_resumes_after_its_last_slice(spark, scratch):
         got = {r.txn_id: r.status for r in run_backfill(*args, slice_seconds=3600).collect()}
     assert resumed.call_count == 2
     assert got == {0: "GENUINE", 1: "FRAUD", 2: "GENUINE"}
+
+
+@pytest.mark.parametrize("most", [3, 2])
+def test_a_slice_has_the_partitions_its_rows_need_and_cuts_busy_cards(spark, scratch, most):
+    # Made-up records: three of one card on one day, the second too far away for the time since, and one of no known card.
+    card, hour = "5000000000000001", dt.timedelta(hours=1)
+    values = [payload(card, 10, 10001, T0), payload(card, 10, 90001, T0 + hour), payload(card, 10, 10002, T0 + 2 * hour),
+              payload("7", 10, 10001, T0)]
+    profiles = latest_profiles(parse_profiles(lookup(spark, [profile_row(card)])))
+    scoring = Mock(wraps=score_sequential)
+    with patch.multiple("cardsentry.jobs.backfill", score_sequential=scoring, TASK_ROWS=2, WHOLE_CARD_ROWS=most):
+        got = run_backfill(messages(spark, values), profiles, gazetteer_coordinates(gazetteer(spark)),
+                           BackfillLayout(f"{scratch}/busy"))
+    assert {r.txn_id: r.status for r in got.collect()} == {0: "GENUINE", 1: "FRAUD", 2: "GENUINE", 3: "FRAUD"}
+    assert [(c.args[2], c.kwargs) for c in scoring.call_args_list] == [(2, {"whole_cards": most == 3})]

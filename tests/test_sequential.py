@@ -37,6 +37,12 @@ def test_event_order_matches_brute_force(enriched, expected, chunks):
     assert got == expected["event"]
 
 
+@pytest.mark.parametrize("chunks", [1, 7])
+def test_whole_cards_match_brute_force(enriched, expected, chunks):
+    scored = SC.score_sequential(enriched, num_chunks=chunks, whole_cards=True)
+    assert {r.txn_id: r.status for r in scored.select("txn_id", "status").collect()} == expected["event"]
+
+
 def test_arrival_order_matches_brute_force(enriched, expected):
     got = {r.txn_id: r.status for r in SC.score_arrival_order(enriched, num_chunks=23).select("txn_id", "status")
            .collect()}
